@@ -14,9 +14,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clientele.functions.status import RECENCY_STATUSES
+from clientele.operators import explore as explore_ops
 from clientele.operators import metrics as metrics_ops
 from clientele.operators import product as product_ops
+from clientele.operators import profile as profile_ops
+from clientele.operators import quality as quality_ops
+from clientele.operators.clean import build_silver
+from clientele.operators.clean import valid_orders as keep_valid_orders
+from clientele.operators.metrics import build_gold
 from clientele.plans.layers import all_layers, overview_of
+from clientele.sources.files import bronze_from_sources, read_sources
 
 # Reporting day of the bundled source extracts: their calendar ends mid-2026, so
 # statuses are counted to 2026-07-01. Pass `as_of` to report on another day.
@@ -46,9 +54,7 @@ def silver_customers_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw order rows with an amount of zero or more."""
-    from clientele.operators.clean import valid_orders as keep_valid
-
-    return keep_valid(_layers(spark, source_dir)["bronze_orders"])
+    return keep_valid_orders(_layers(spark, source_dir)["bronze_orders"])
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,3 +131,274 @@ def spend_segments(spark: SparkSession, source_dir: str, thresholds=None) -> Dat
     t = _layers(spark, source_dir)
     kwargs = {} if thresholds is None else {"thresholds": thresholds}
     return product_ops.spend_segments(t["silver_customers_dedup"], t["gold_customer_orders"], **kwargs)
+
+
+# Search and browse ------------------------------------------------------------
+
+# Example inputs of the search page, used when a report is run without arguments.
+EXAMPLE_TERM = "inbox"
+EXAMPLE_PATTERN = r"@(inbox|postbox)\."
+EXAMPLE_SEGMENTS = ("VIP", "HIGH_VALUE")
+EXAMPLE_STATUSES = ("ACTIVE", "DORMANT")
+EXAMPLE_CUSTOMER = "C0000000008"
+
+
+def search_customers(spark: SparkSession, source_dir: str, term: str = EXAMPLE_TERM) -> DataFrame:
+    """Customers whose id, names or e-mail contain the term, case-insensitively."""
+    return explore_ops.search_customers(_overview(spark, source_dir), term)
+
+
+def search_customers_regex(spark: SparkSession, source_dir: str, pattern: str = EXAMPLE_PATTERN) -> DataFrame:
+    """Customers whose id, names or e-mail match a regular expression."""
+    return explore_ops.search_customers(_overview(spark, source_dir), pattern, regex=True)
+
+
+def filter_customers(
+    spark: SparkSession,
+    source_dir: str,
+    segments=EXAMPLE_SEGMENTS,
+    statuses=EXAMPLE_STATUSES,
+    status_col: str = "customer_activity_status",
+) -> DataFrame:
+    """Customers in the given segments and activity statuses."""
+    return explore_ops.filter_customers(_overview(spark, source_dir), segments, statuses, status_col)
+
+
+def customer_profile(spark: SparkSession, source_dir: str, customer_id: str = EXAMPLE_CUSTOMER) -> DataFrame:
+    """One customer's product row with a display label."""
+    return explore_ops.customer_profile(_overview(spark, source_dir), customer_id)
+
+
+def rank_by_spend(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+    """Customers ranked by total spend, highest first; all of them unless k is given."""
+    return explore_ops.rank_by_spend(_overview(spark, source_dir), k)
+
+
+def preview_customer_overview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The first n product rows by customer id."""
+    return explore_ops.preview(_overview(spark, source_dir), n)
+
+
+def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct segments and activity statuses offered as filter choices."""
+    return explore_ops.facet_values(_overview(spark, source_dir))
+
+
+def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per value segment, every segment listed."""
+    return explore_ops.segment_distribution(_overview(spark, source_dir))
+
+
+def activity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per documented activity status, every status listed."""
+    return explore_ops.activity_distribution(_overview(spark, source_dir))
+
+
+def coded_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per 30/90-day recency status, every status listed."""
+    coded = overview_of(_layers(spark, source_dir), DEFAULT_AS_OF, status_rule="coded")
+    return explore_ops.label_distribution(coded, "customer_status", RECENCY_STATUSES)
+
+
+def segment_activity_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and their share for every segment and activity status pair."""
+    return explore_ops.segment_activity_matrix(_overview(spark, source_dir))
+
+
+def match_summary(
+    spark: SparkSession,
+    source_dir: str,
+    term: str = EXAMPLE_TERM,
+    segments=EXAMPLE_SEGMENTS,
+    statuses=(),
+) -> DataFrame:
+    """How many customers match a search and filters, out of how many."""
+    return explore_ops.match_summary(_overview(spark, source_dir), term, segments, statuses)
+
+
+def customer_search_list(
+    spark: SparkSession,
+    source_dir: str,
+    term: str = "mail",
+    segments=(),
+    statuses=("ACTIVE",),
+    k: int | None = 20,
+) -> DataFrame:
+    """The search page's list: matching customers ranked by spend, top k."""
+    return explore_ops.customer_search_list(_overview(spark, source_dir), term, segments, statuses, k)
+
+
+# Profiling of the raw sources -------------------------------------------------
+
+
+def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_sources(spark, source_dir)
+
+
+def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and columns of each raw source."""
+    return profile_ops.profile_shape(_sources(spark, source_dir))
+
+
+def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values per column of each raw source."""
+    return profile_ops.profile_nulls(_sources(spark, source_dir))
+
+
+def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full-row repeats per raw source."""
+    return profile_ops.profile_duplicates(_sources(spark, source_dir))
+
+
+def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared column types of each raw source."""
+    return profile_ops.profile_types(_sources(spark, source_dir))
+
+
+def profile_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown enumeration values and negative amounts per raw source column."""
+    return profile_ops.profile_invalid_values(_sources(spark, source_dir))
+
+
+def profile_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows with and without a parent, per reference between raw sources."""
+    return profile_ops.profile_relationships(_sources(spark, source_dir))
+
+
+def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct values per column of each raw source."""
+    return profile_ops.approx_distinct_profile(_sources(spark, source_dir))
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shape, types, missing values and repeats of every raw source in one report."""
+    return profile_ops.profile_sources(_sources(spark, source_dir))
+
+
+# Integrity and quality ----------------------------------------------------------
+
+
+def duplicate_customer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw account ids held by more than one row, with their row counts."""
+    return quality_ops.duplicate_keys(_sources(spark, source_dir)["customers"], ["customer_id"])
+
+
+def duplicate_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order ids held by more than one row, with their row counts."""
+    return quality_ops.duplicate_keys(_sources(spark, source_dir)["customer_orders"], ["order_id"])
+
+
+def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest valid order versions whose customer id matches no account."""
+    t = _layers(spark, source_dir)
+    return quality_ops.orphans(t["silver_orders"], t["silver_customers_dedup"], "customer_id").select(
+        *t["silver_orders"].columns
+    )
+
+
+def orphan_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket rows whose customer id matches no account."""
+    t = _layers(spark, source_dir)
+    return quality_ops.orphans(t["silver_customer_support"], t["silver_customers_dedup"], "customer_id").select(
+        *t["silver_customer_support"].columns
+    )
+
+
+def orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web event rows whose customer id matches no account."""
+    t = _layers(spark, source_dir)
+    return quality_ops.orphans(t["silver_web_events"], t["silver_customers_dedup"], "customer_id").select(
+        *t["silver_web_events"].columns
+    )
+
+
+def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment rows whose order id matches no order kept in silver orders."""
+    t = _layers(spark, source_dir)
+    return quality_ops.orphans(t["silver_payments"], t["silver_orders"], "order_id").select(
+        *t["silver_payments"].columns
+    )
+
+
+def integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five integrity counts over the silver tables."""
+    return quality_ops.integrity_summary(_layers(spark, source_dir))
+
+
+def _check(family: str, spark: SparkSession, source_dir: str) -> DataFrame:
+    sources = _sources(spark, source_dir)
+    tables = bronze_from_sources(sources)
+    tables.update(build_silver(tables))
+    tables.update(build_gold(tables))
+    tables["customer_overview"] = overview_of(tables, DEFAULT_AS_OF)
+    return quality_ops.check_family(family, tables, sources)
+
+
+def check_non_empty(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bronze table has rows."""
+    return _check("non_empty", spark, source_dir)
+
+
+def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze equals source; deduplicated accounts within bronze; product equals accounts."""
+    return _check("row_count", spark, source_dir)
+
+
+def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Required columns exist on bronze customers and on the product."""
+    return _check("columns", spark, source_dir)
+
+
+def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Grain keys of five tables have no repeated value."""
+    return _check("unique", spark, source_dir)
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account id and phone, product id and activity status are never null."""
+    return _check("not_null", spark, source_dir)
+
+
+def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Enumerations take only allowed values."""
+    return _check("accepted_values", spark, source_dir)
+
+
+def check_no_cancelled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No active order is CANCELLED."""
+    return _check("excluded_values", spark, source_dir)
+
+
+def check_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts and counts are not negative."""
+    return _check("non_negative", spark, source_dir)
+
+
+def check_lowercase_email(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every non-null account e-mail is lower case."""
+    return _check("lowercase", spark, source_dir)
+
+
+def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, tickets and web events name a known account."""
+    return _check("foreign_key", spark, source_dir)
+
+
+def check_average_ratio(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean order value agrees with spend / orders within 0.01."""
+    return _check("ratio", spark, source_dir)
+
+
+def check_total_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ticket and event totals equal the sums of their parts."""
+    return _check("sum", spark, source_dir)
+
+
+def check_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No first order date is after the last."""
+    return _check("ordered", spark, source_dir)
+
+
+def check_no_orders_zero_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without orders have zero spend and zero average."""
+    return _check("implies", spark, source_dir)
