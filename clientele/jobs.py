@@ -402,3 +402,25 @@ def check_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_no_orders_zero_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers without orders have zero spend and zero average."""
     return _check("implies", spark, source_dir)
+
+
+# Exports ----------------------------------------------------------------------
+
+
+def export_customer_overview_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the product as a headed CSV folder and return it read back with the
+    product's column types. Without `out_dir`, a new folder under the run's work
+    folder is used."""
+    from clientele.plans.refresh import export_csv
+    from clientele.session import work_path
+
+    return export_csv(_overview(spark, source_dir), out_dir or work_path(spark, "customer_overview_csv"))
+
+
+def csv_round_trip_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the raw account table as headed CSV and read it back with its declared
+    schema; every value, padding and leading zero survives."""
+    from clientele.plans.refresh import export_csv
+    from clientele.session import work_path
+
+    return export_csv(_sources(spark, source_dir)["customers"], out_dir or work_path(spark, "customers_csv"))

@@ -1,8 +1,9 @@
 """Where jobs keep intermediate results: the cluster's checkpoint folder.
 
 Jobs never pick a machine-local folder themselves. They read `spark.checkpoint.dir`
-from the session (a shared file system path on a cluster); only tests and local
-runs set one of their own when it is unset.
+from the session (a shared file system path on a cluster), falling back to the
+session's table warehouse for files they write; only tests and local runs set a
+checkpoint folder of their own when it is unset.
 """
 
 from __future__ import annotations
@@ -34,9 +35,27 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+def work_root(spark: SparkSession) -> str:
+    """Shared folder for a run's own files: the checkpoint folder when configured,
+    else a folder inside the session's table warehouse."""
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_clientele_work")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint folder for one run's files."""
-    return os.path.join(require_checkpoint_dir(spark), "clientele", f"{name}-{uuid.uuid4().hex}")
+    """A new, unique folder path for one run's files (see `work_root`)."""
+    return os.path.join(work_root(spark), "clientele", f"{name}-{uuid.uuid4().hex}")
+
+
+def ensure_database(spark: SparkSession, name: str) -> str:
+    """Create the database `name` when the catalog lacks it, with its tables stored
+    in a new folder under `work_root`; an existing database is used as it is."""
+    if not spark.catalog.databaseExists(name):
+        location = work_path(spark, f"db-{name}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
+    return name
 
 
 def materialize(df: DataFrame) -> DataFrame:

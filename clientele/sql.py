@@ -25,9 +25,17 @@ def reference_sql_names() -> list[str]:
     )
 
 
+def layer_prelude() -> str:
+    """`WITH` and the layer definitions, ready for a final SELECT to follow."""
+    body = "\n".join(line for line in _read("layers.sql").splitlines() if not line.lstrip().startswith("--"))
+    return f"WITH {body}\n"
+
+
+def query_body(name: str) -> str:
+    """The final SELECT of one query."""
+    return _read(name + ".sql")
+
+
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL of one query: the layer definitions, then its SELECT."""
-    prelude = "\n".join(
-        line for line in _read("layers.sql").splitlines() if not line.lstrip().startswith("--")
-    )
-    return f"WITH {prelude}\n{_read(name + '.sql')}"
+    return layer_prelude() + query_body(name)
