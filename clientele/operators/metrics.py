@@ -69,7 +69,7 @@ def order_metrics(active_orders: DataFrame) -> DataFrame:
     )
 
 
-def _per_id(df: DataFrame, id_col: str, date_col: str, flags: Mapping[str, object]) -> DataFrame:
+def id_facts(df: DataFrame, id_col: str, date_col: str, flags: Mapping[str, object]) -> DataFrame:
     """First aggregation step: one row per (customer_id, id) with the id's first and
     last date and, for each flag, whether any of its rows matched."""
     return (
@@ -83,7 +83,7 @@ def _per_id(df: DataFrame, id_col: str, date_col: str, flags: Mapping[str, objec
     )
 
 
-def _per_customer(per_id: DataFrame, id_col: str, total: str, first: str, last: str, flags) -> DataFrame:
+def customer_totals(per_id: DataFrame, id_col: str, total: str, first: str, last: str, flags) -> DataFrame:
     """Second aggregation step: distinct ids, date range and flagged ids per customer.
     A null id keeps its dates but is not counted."""
     has_id = F.col(id_col).isNotNull()
@@ -101,8 +101,8 @@ def support_metrics(tickets: DataFrame) -> DataFrame:
     under both, so the three need not add up to the total; unknown or null statuses
     count only in the total."""
     flags = {name: F.col("ticket_status") == status for status, name in TICKET_STATUS_COLUMNS.items()}
-    per_ticket = _per_id(tickets, "ticket_id", "ticket_date", flags)
-    return _per_customer(
+    per_ticket = id_facts(tickets, "ticket_id", "ticket_date", flags)
+    return customer_totals(
         per_ticket, "ticket_id", "ticket_counts", "first_ticket_date", "last_ticket_date", flags
     ).select(
         "customer_id",
@@ -122,8 +122,8 @@ def engagement_metrics(events: DataFrame) -> DataFrame:
     fixed whatever values occur."""
     flags = {name: F.col("event_type") == value for value, name in EVENT_TYPE_COLUMNS.items()}
     flags.update({name: F.col("channel") == value for value, name in CHANNEL_COLUMNS.items()})
-    per_event = _per_id(events, "event_id", "event_date", flags)
-    return _per_customer(
+    per_event = id_facts(events, "event_id", "event_date", flags)
+    return customer_totals(
         per_event, "event_id", "web_events", "first_event_date", "last_event_date", flags
     ).select(
         "customer_id",
@@ -158,8 +158,8 @@ def engagement_pivot(events: DataFrame, types: list[str] | None = None, channels
     flags.update({f"{c.lower()}_channel_events": F.col("channel") == c for c in channels})
     if len(flags) != len(types) + len(channels):
         raise ValueError("event types and channels give clashing column names")
-    per_event = _per_id(events, "event_id", "event_date", flags)
-    return _per_customer(per_event, "event_id", "web_events", "first_event_date", "last_event_date", flags)
+    per_event = id_facts(events, "event_id", "event_date", flags)
+    return customer_totals(per_event, "event_id", "web_events", "first_event_date", "last_event_date", flags)
 
 
 def build_gold(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
