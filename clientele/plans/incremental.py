@@ -256,8 +256,7 @@ class OverviewStore:
             valid = clean.valid_orders(orders)
             # An order may move between customers across versions: both the stored
             # owner and the new one are affected.
-            stored = read_orders(spark, self.path("orders"))
-            affected.append(stored.join(valid.select("order_id").distinct(), "order_id", "left_semi").select("customer_id"))
+            affected.append(previous_owners(read_orders(spark, self.path("orders")), valid))
             affected.append(valid.select("customer_id"))
         if tickets is not None:
             affected.append(tickets.select("customer_id"))
@@ -331,6 +330,13 @@ def replace_rows(
     merge_keyed(spark, path, schema, ["customer_id"], batch, resolve, buckets)
 
 
+def previous_owners(stored_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """customer_id of the stored versions of the orders in `new_orders`; the null
+    order id is one order, like in the latest-version rule."""
+    ids = new_orders.select(F.col("order_id").alias("_oid")).distinct()
+    return stored_orders.join(ids, stored_orders["order_id"].eqNullSafe(ids["_oid"]), "left_semi").select("customer_id")
+
+
 def _matching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on customer_id where a null id matches a null id (the
     deduplicated accounts hold one row for all null ids)."""

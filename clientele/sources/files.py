@@ -12,7 +12,7 @@ from clientele.sources.schemas import BRONZE_SOURCES, SOURCE_SCHEMAS
 # CSV dialect shared by every reader and writer here: a header row, double quotes
 # doubled inside quoted values, blanks kept as they are, and only an empty field
 # meaning null (so the text NA, or a quoted empty string, is a value).
-_CSV_READ = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -24,7 +24,7 @@ _CSV_READ = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-_CSV_WRITE = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -51,7 +51,7 @@ def read_csv(
     `multiline=True` allows line breaks inside quoted values, at the price of reading
     each file in a single task, so it is off by default.
     """
-    reader = spark.read.options(**_CSV_READ).option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
@@ -59,7 +59,7 @@ def read_csv(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def source_path(source_dir: str, name: str, fmt: str) -> str:
