@@ -32,8 +32,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    # An empty string would read back as null; quote it so it stays a value.
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
@@ -58,7 +56,11 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged."""
+    """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged.
+
+    The one value that does not survive is empty text, which reads back as null,
+    since an empty field means null.
+    """
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
