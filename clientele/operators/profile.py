@@ -185,17 +185,25 @@ def profile_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-null values per column (HyperLogLog++ with relative
-    standard deviation `rsd`), with the table's exact row count. The sketches are
-    merged across tasks, so the cost is one scan with no shuffle of rows."""
+    standard deviation `rsd`, compared as text), with the table's exact row count.
+
+    Each row is turned into one (column, value) pair per column and a sketch is kept
+    per column: tasks build partial sketches that are merged after the shuffle, so
+    no row moves between tasks and one sketch per column is small whatever the
+    number of columns.
+    """
     parts = []
     for name, df in tables.items():
-        measures = {c: F.approx_count_distinct(c, rsd) for c in df.columns}
-        agg = df.agg(F.count(F.lit(1)).alias("n_rows"), *[m.cast("long").alias(c) for c, m in measures.items()])
-        parts.append(
-            agg.unpivot(["n_rows"], list(measures), "column_name", "approx_distinct").select(
-                F.lit(name).alias("table_name"), "column_name", "approx_distinct", "n_rows"
-            )
+        pairs = F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
+        ).alias("p")
+        sketches = (
+            df.select(pairs)
+            .select("p.*")
+            .groupBy("column_name")
+            .agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"), F.count(F.lit(1)).alias("n_rows"))
         )
+        parts.append(sketches.select(F.lit(name).alias("table_name"), "column_name", "approx_distinct", "n_rows"))
     return _union(parts)
 
 
