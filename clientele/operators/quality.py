@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.status import ACTIVITY_STATUSES, SEGMENTS
+from clientele.session import run_concurrently
 from clientele.sources.schemas import BRONZE_SOURCES
 
 RESULT_COLUMNS = ("check", "table_name", "column_name", "violations", "passed")
@@ -337,6 +338,21 @@ def quality_suite(
     return report.select("check", layer.alias("layer"), "table_name", "column_name", "violations", "passed")
 
 
+def run_quality_suite(
+    tables: Mapping[str, DataFrame],
+    sources: Mapping[str, DataFrame] | None = None,
+    families: Sequence[str] = CHECK_FAMILIES,
+    max_workers: int = 8,
+) -> DataFrame:
+    """Evaluate `quality_suite` now, one Spark job per kind of check submitted side
+    by side, and return the report (one row per check) as a small DataFrame."""
+    jobs = {f: (lambda f=f: quality_suite(tables, sources, [f]).collect()) for f in families}
+    results = run_concurrently(jobs, max_workers)
+    spark = next(iter(tables.values())).sparkSession
+    schema = "check string, layer string, table_name string, column_name string, violations bigint, passed boolean"
+    return spark.createDataFrame([tuple(r) for f in families for r in results[f]], schema)
+
+
 def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Five integrity counts over silver tables, without a verdict."""
     dedup = tables["silver_customers_dedup"]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import clean, metrics, product, quality
 from clientele.operators.product import resolve_as_of
+from clientele.session import run_concurrently
 from clientele.sources.files import (
     read_csv,
     read_source,
@@ -51,38 +52,56 @@ def load_bronze(spark: SparkSession, source_dir: str, database: str | None = Non
 
     Each source is read with its declared schema (ids, phones and enumerations as
     text, dates as DATE, amounts as DOUBLE; only an empty CSV field is null).
-    Repeats, padding and bad values are kept.
+    Repeats, padding and bad values are kept. The five loads run as concurrent jobs.
     """
-    stored = {}
-    for table, source in BRONZE_SOURCES.items():
-        stored[table] = save_table(read_source(spark, source_dir, source, fmt), table, database)
-    return _report(spark, stored)
+    tasks = {
+        table: (lambda table=table, source=source: save_table(read_source(spark, source_dir, source, fmt), table, database))
+        for table, source in BRONZE_SOURCES.items()
+    }
+    return _report(spark, run_concurrently(tasks))
 
 
 def build_silver(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Write the seven silver tables from the bronze tables; report row counts."""
+    """Write the seven silver tables from the bronze tables; report row counts.
+
+    Tables that depend on each other are written in order (accounts before their
+    deduplication, latest orders before active orders); the independent chains run
+    as concurrent jobs."""
     bronze = {t: read_table(spark, t, database) for t in BRONZE_SOURCES}
-    s = {}
-    s["silver_customers"] = save_table(clean.standardise_customers(bronze["bronze_customers"]), "silver_customers", database)
-    s["silver_customers_dedup"] = save_table(
-        clean.dedup_customers(s["silver_customers"]), "silver_customers_dedup", database
-    )
-    s["silver_orders"] = save_table(clean.latest_orders(bronze["bronze_orders"]), "silver_orders", database)
-    s["silver_orders_active"] = save_table(clean.active_orders(s["silver_orders"]), "silver_orders_active", database)
-    s["silver_payments"] = save_table(clean.standardise_payments(bronze["bronze_payments"]), "silver_payments", database)
-    s["silver_customer_support"] = save_table(
-        clean.standardise_tickets(bronze["bronze_customer_support"]), "silver_customer_support", database
-    )
-    s["silver_web_events"] = save_table(
-        clean.standardise_web_events(bronze["bronze_web_events"]), "silver_web_events", database
-    )
-    return _report(spark, {t: s[t] for t in SILVER_TABLES})
+
+    def accounts():
+        stored = save_table(clean.standardise_customers(bronze["bronze_customers"]), "silver_customers", database)
+        dedup = save_table(clean.dedup_customers(stored), "silver_customers_dedup", database)
+        return {"silver_customers": stored, "silver_customers_dedup": dedup}
+
+    def orders():
+        stored = save_table(clean.latest_orders(bronze["bronze_orders"]), "silver_orders", database)
+        active = save_table(clean.active_orders(stored), "silver_orders_active", database)
+        return {"silver_orders": stored, "silver_orders_active": active}
+
+    def single(name, df):
+        return lambda: {name: save_table(df, name, database)}
+
+    chains = {
+        "accounts": accounts,
+        "orders": orders,
+        "payments": single("silver_payments", clean.standardise_payments(bronze["bronze_payments"])),
+        "tickets": single("silver_customer_support", clean.standardise_tickets(bronze["bronze_customer_support"])),
+        "events": single("silver_web_events", clean.standardise_web_events(bronze["bronze_web_events"])),
+    }
+    written: dict[str, DataFrame] = {}
+    for result in run_concurrently(chains).values():
+        written.update(result)
+    return _report(spark, {t: written[t] for t in SILVER_TABLES})
 
 
 def build_gold(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """Write the three gold tables from the silver tables; report row counts."""
+    """Write the three gold tables from the silver tables, as concurrent jobs; report
+    row counts."""
     silver = {t: read_table(spark, t, database) for t in SILVER_TABLES}
-    gold = {name: save_table(df, name, database) for name, df in metrics.build_gold(silver).items()}
+    plans = metrics.build_gold(silver)
+    tasks = {name: (lambda name=name, df=df: save_table(df, name, database)) for name, df in plans.items()}
+    gold = run_concurrently(tasks)
     return _report(spark, {t: gold[t] for t in GOLD_TABLES})
 
 
@@ -117,12 +136,13 @@ def quality_suite(
     source_dir: str | None = None,
     fmt: str = "csv",
 ) -> DataFrame:
-    """The 41 checks over the stored tables. With `source_dir`, bronze row counts are
-    compared with the source files; without, with themselves."""
+    """The 41 checks over the stored tables, evaluated now (one concurrent job per
+    kind of check). With `source_dir`, bronze row counts are compared with the
+    source files; without, with themselves."""
     sources = None
     if source_dir is not None:
         sources = {name: read_source(spark, source_dir, name, fmt) for name in SOURCE_SCHEMAS}
-    return quality.quality_suite(stored_tables(spark, database), sources)
+    return quality.run_quality_suite(stored_tables(spark, database), sources)
 
 
 def table_inventory(spark: SparkSession, database: str | None = None) -> DataFrame:
@@ -152,8 +172,7 @@ def refresh(
     build_silver(spark, database).collect()
     build_gold(spark, database).collect()
     build_customer_overview(spark, database, day)
-    report = quality_suite(spark, database, source_dir, fmt)
-    return spark.createDataFrame(report.collect(), report.schema)
+    return quality_suite(spark, database, source_dir, fmt)
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:

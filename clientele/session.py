@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, or None when none is configured."""
@@ -71,3 +76,14 @@ def materialize(df: DataFrame) -> DataFrame:
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.count()
     return cached
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent Spark actions from several threads at once and return their
+    results by name. Spark schedules the jobs side by side, which keeps a cluster
+    busy when each job alone is small; an exception in any task is raised."""
+    if len(tasks) <= 1 or max_workers <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
