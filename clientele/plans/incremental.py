@@ -93,6 +93,25 @@ def merge_keyed(
     )
 
 
+def read_touched(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    batch: DataFrame,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Stored live rows of the buckets that the keys of `batch` fall in; only those
+    bucket folders are read."""
+    touched = [r[0] for r in batch.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
+    full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+    try:
+        stored = spark.read.schema(full).parquet(path).where(F.col(BUCKET).isin(touched))
+    except AnalysisException:
+        stored = spark.createDataFrame([], full)
+    return stored.where(F.col(LIVE)).select(*[f.name for f in schema.fields])
+
+
 def _keep_latest_resolver(keys: Sequence[str], order_by: Callable[[], list]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
         rows = stored.where(F.col(LIVE)).drop(LIVE).unionByName(batch)
@@ -163,23 +182,98 @@ def facts_schema(id_col: str, flags: Sequence[str]) -> T.StructType:
     )
 
 
+def combine_facts(rows: DataFrame, id_col: str, flags: Sequence[str]) -> DataFrame:
+    """Fold facts of the same (customer, id): dates widen and flags only switch on,
+    so the combination is order-free and idempotent."""
+    return rows.groupBy("customer_id", id_col).agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), *[F.max(f).alias(f) for f in flags]
+    )
+
+
 def merge_facts(
     spark: SparkSession, path: str, id_col: str, flags: Sequence[str], batch_facts: DataFrame, buckets: int
 ) -> None:
-    """Merge per-(customer, id) facts: dates widen and flags only switch on, so the
-    combination is order-free and idempotent."""
+    """Merge per-(customer, id) facts into the facts table at `path`."""
 
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.drop(LIVE).unionByName(batch)
-        return (
-            rows.groupBy("customer_id", id_col)
-            .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), *[F.max(f).alias(f) for f in flags])
-            .withColumn(LIVE, F.lit(True))
-        )
+        rows = stored.where(F.col(LIVE)).drop(LIVE).unionByName(batch)
+        return combine_facts(rows, id_col, flags).withColumn(LIVE, F.lit(True))
 
     merge_keyed(spark, path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts, resolve, buckets)
 
 
+def facts_delta(
+    stored_facts: DataFrame, batch_facts: DataFrame, id_col: str, flags: Sequence[str], total: str, first: str, last: str
+) -> DataFrame:
+    """Per customer, what merging `batch_facts` into the stored facts adds to the
+    customer's totals: new non-null ids, flags switched on, and the batch's date
+    range. `stored_facts` needs to hold only the stored facts of the batch's pairs."""
+    pairs = batch_facts.select("customer_id", id_col).distinct()
+    pair_match = (stored_facts["customer_id"] == pairs["customer_id"]) & stored_facts[id_col].eqNullSafe(pairs[id_col])
+    old = stored_facts.join(pairs, pair_match, "left_semi")
+    new = combine_facts(old.unionByName(batch_facts), id_col, flags)
+    before = old.select(
+        F.col("customer_id").alias("_c"),
+        F.col(id_col).alias("_i"),
+        F.lit(1).alias("_had"),
+        *[F.col(f).alias(f"_was_{f}") for f in flags],
+    )
+    joined = new.join(before, (new["customer_id"] == before["_c"]) & new[id_col].eqNullSafe(before["_i"]), "left")
+    has_id = F.col(id_col).isNotNull()
+    return joined.groupBy("customer_id").agg(
+        F.sum(F.when(has_id & F.col("_had").isNull(), 1).otherwise(0)).cast("long").alias(total),
+        F.min("_first").alias(first),
+        F.max("_last").alias(last),
+        *[
+            F.sum(F.when(has_id, F.col(f) - F.coalesce(F.col(f"_was_{f}"), F.lit(0))).otherwise(0)).cast("long").alias(f)
+            for f in flags
+        ],
+    )
+
+
+def apply_delta(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    delta: DataFrame,
+    epoch: int,
+    total: str,
+    first: str,
+    last: str,
+    flags: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Add a per-customer delta to the totals table at `path` (keyed by customer_id,
+    with a last-applied `_epoch` per row). A row that has already taken this epoch
+    is left alone, so applying the same epoch twice changes nothing."""
+    names = [f.name for f in schema.fields]
+    full = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType())])
+    incoming = delta.withColumn("_epoch", F.lit(epoch).cast("long"))
+
+    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        live = stored.where(F.col(LIVE))
+        old = live.select(*[F.col(c).alias(f"_old_{c}") for c in [*names, "_epoch"]])
+        joined = batch.join(old, batch["customer_id"] == old["_old_customer_id"], "left")
+        done = F.col("_old__epoch").isNotNull() & (F.col("_old__epoch") >= F.lit(epoch))
+        fresh = F.col("_old_customer_id").isNull()
+
+        def pick(col: str, combined):
+            return F.when(done, F.col(f"_old_{col}")).when(fresh, F.col(col)).otherwise(combined)
+
+        cols = {"customer_id": F.col("customer_id")}
+        cols[total] = pick(total, F.col(f"_old_{total}") + F.col(total))
+        cols[first] = pick(first, F.least(F.col(f"_old_{first}"), F.col(first)))
+        cols[last] = pick(last, F.greatest(F.col(f"_old_{last}"), F.col(last)))
+        for f in flags:
+            cols[f] = pick(f, F.col(f"_old_{f}") + F.col(f))
+        cols["_epoch"] = F.when(done, F.col("_old__epoch")).otherwise(F.lit(epoch).cast("long"))
+        updated = joined.select(*[cols[c].alias(c) for c in [*names, "_epoch"]])
+        untouched = live.join(batch.select("customer_id"), "customer_id", "left_anti").drop(LIVE)
+        return untouched.unionByName(updated).withColumn(LIVE, F.lit(True))
+
+    merge_keyed(spark, path, full, ["customer_id"], incoming, resolve, buckets)
+
+
 def ticket_facts(silver_tickets: DataFrame) -> DataFrame:
     flags = {n: F.col("ticket_status") == s for s, n in metrics.TICKET_STATUS_COLUMNS.items()}
     return metrics.id_facts(silver_tickets, "ticket_id", "ticket_date", flags).select(

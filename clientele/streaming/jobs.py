@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,18 +114,46 @@ def _foreach_batch(
     _run_until_caught_up(stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path))
 
 
-def _facts_handler(state_root: str, id_col: str, flags, standardise, facts_of, totals_of, gold_schema, buckets: int):
+def _marker_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to `path` committed (its _SUCCESS marker exists)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def _facts_handler(
+    state_root: str, id_col: str, flags, standardise, facts_of, gold_schema: T.StructType, buckets: int
+):
+    """foreachBatch handler keeping per-(customer, id) facts and per-customer totals.
+
+    Per micro-batch: (1) the batch's effect on each touched customer's totals is
+    computed against the stored facts of the touched (customer, id) pairs only and
+    written under the epoch number, unless a replay finds it already written; (2) the
+    batch's facts are merged (idempotent); (3) the effect is added to the totals,
+    guarded by the last epoch each row took. Work follows the batch, not the history
+    of its customers, and a replayed epoch changes nothing."""
+    total, first, last = (f.name for f in gold_schema.fields[1:4])
+    facts_path = f"{state_root}/facts"
+    schema = incremental.facts_schema(id_col, flags)
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        rows = standardise(batch).persist()
+        batch_facts = facts_of(standardise(batch)).persist()
         try:
-            incremental.merge_facts(spark, f"{state_root}/facts", id_col, flags, facts_of(rows), buckets)
-            ids = rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-            facts = incremental.read_keyed(spark, f"{state_root}/facts", incremental.facts_schema(id_col, flags))
-            current = totals_of(facts.join(ids, "customer_id", "left_semi"))
-            incremental.replace_rows(spark, f"{state_root}/gold", gold_schema, ids, current, buckets)
+            delta_path = f"{state_root}/deltas/epoch={epoch_id}"
+            if not _marker_exists(spark, delta_path):
+                stored = incremental.read_touched(spark, facts_path, schema, ["customer_id", id_col], batch_facts, buckets)
+                delta = incremental.facts_delta(stored, batch_facts, id_col, flags, total, first, last)
+                delta.write.mode("overwrite").parquet(delta_path)
+            delta = spark.read.parquet(delta_path)
+            incremental.merge_facts(spark, facts_path, id_col, flags, batch_facts, buckets)
+            incremental.apply_delta(
+                spark, f"{state_root}/gold", gold_schema, delta, epoch_id, total, first, last, flags, buckets
+            )
         finally:
-            rows.unpersist()
+            batch_facts.unpersist()
 
     return handle
 
@@ -139,15 +168,14 @@ def stream_engagement_metrics(
     buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
     """Keep per-customer engagement metrics (the gold engagement table) current as
-    web event files arrive. State: per-(customer, event) facts; only the customers
-    in a micro-batch are recomputed."""
+    web event files arrive. State: per-(customer, event) facts and the totals; each
+    micro-batch adds its exact effect to the totals of the customers it touches."""
     handler = _facts_handler(
         state_root,
         "event_id",
         incremental.EVENT_FLAGS,
         clean.standardise_web_events,
         incremental.event_facts,
-        incremental.engagement_from_facts,
         GOLD_ENGAGEMENT,
         buckets,
     )
@@ -171,7 +199,6 @@ def stream_support_metrics(
         incremental.TICKET_FLAGS,
         clean.standardise_tickets,
         incremental.ticket_facts,
-        incremental.support_from_facts,
         GOLD_SUPPORT,
         buckets,
     )

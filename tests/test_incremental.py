@@ -88,3 +88,21 @@ def test_streams_match_batch_metrics(spark, scratch_dir):
     assert canonical(streams.read_bronze(spark, bronze).collect()) == canonical(R.events(spark, EVENTS).collect())
     eng = streams.read_gold(spark, os.path.join(scratch_dir, "eng"), streams.GOLD_ENGAGEMENT).collect()
     assert [(r.customer_id, r.web_events, r.login_events) for r in eng] == [("C2", 1, 1)]
+
+
+def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    handle = streams._facts_handler(
+        state, "event_id", incremental.EVENT_FLAGS, clean.standardise_web_events, incremental.event_facts,
+        streams.GOLD_ENGAGEMENT, 4,
+    )
+    first = R.events(spark, [("E1", "C1", R.D(2026, 3, 1), "LOGIN", "WEB"), ("E2", "C1", R.D(2026, 3, 5), "CART", "WEB")])
+    second = R.events(spark, [("E2", "C1", R.D(2026, 3, 5), "CART", "WEB"), ("E3", "C1", R.D(2026, 2, 1), "x", "EMAIL")])
+    handle(first, 0)
+    handle(first, 0)
+    handle(second, 1)
+    handle(second, 1)
+    got = streams.read_gold(spark, state, streams.GOLD_ENGAGEMENT).collect()
+    expected = metrics.engagement_metrics(clean.standardise_web_events(first.unionByName(second))).collect()
+    assert canonical(got) == canonical(expected)
+    assert got[0].web_events == 3 and got[0].cart_events == 1
