@@ -13,6 +13,7 @@ empty; readers see only live rows.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -231,47 +232,169 @@ def facts_delta(
     )
 
 
-def apply_delta(
+def add_totals(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
+    keys: Sequence[str],
     delta: DataFrame,
     epoch: int,
-    total: str,
-    first: str,
-    last: str,
-    flags: Sequence[str],
+    how: dict[str, str],
+    bucket_keys: Sequence[str] = ("customer_id",),
     buckets: int = DEFAULT_BUCKETS,
 ) -> None:
-    """Add a per-customer delta to the totals table at `path` (keyed by customer_id,
-    with a last-applied `_epoch` per row). A row that has already taken this epoch
-    is left alone, so applying the same epoch twice changes nothing."""
+    """Fold a delta into the totals table at `path`, row by row on `keys`: columns
+    in `how` are combined by "sum", "min" or "max". Each row records the last epoch
+    it took, and a row that has already taken `epoch` is left alone, so applying the
+    same epoch twice changes nothing. Only the buckets of `bucket_keys` that the
+    delta touches are read and rewritten."""
     names = [f.name for f in schema.fields]
     full = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType())])
-    incoming = delta.withColumn("_epoch", F.lit(epoch).cast("long"))
+    incoming = delta.select(*names).withColumn("_epoch", F.lit(epoch).cast("long"))
+    combine = {
+        "sum": lambda old, new: F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0)),
+        "min": F.least,
+        "max": F.greatest,
+    }
 
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        live = stored.where(F.col(LIVE))
+        live = stored.where(F.col(LIVE)).drop(LIVE)
         old = live.select(*[F.col(c).alias(f"_old_{c}") for c in [*names, "_epoch"]])
-        joined = batch.join(old, batch["customer_id"] == old["_old_customer_id"], "left")
-        done = F.col("_old__epoch").isNotNull() & (F.col("_old__epoch") >= F.lit(epoch))
-        fresh = F.col("_old_customer_id").isNull()
-
-        def pick(col: str, combined):
-            return F.when(done, F.col(f"_old_{col}")).when(fresh, F.col(col)).otherwise(combined)
-
-        cols = {"customer_id": F.col("customer_id")}
-        cols[total] = pick(total, F.col(f"_old_{total}") + F.col(total))
-        cols[first] = pick(first, F.least(F.col(f"_old_{first}"), F.col(first)))
-        cols[last] = pick(last, F.greatest(F.col(f"_old_{last}"), F.col(last)))
-        for f in flags:
-            cols[f] = pick(f, F.col(f"_old_{f}") + F.col(f))
-        cols["_epoch"] = F.when(done, F.col("_old__epoch")).otherwise(F.lit(epoch).cast("long"))
-        updated = joined.select(*[cols[c].alias(c) for c in [*names, "_epoch"]])
-        untouched = live.join(batch.select("customer_id"), "customer_id", "left_anti").drop(LIVE)
+        match = F.lit(True)
+        for k in keys:
+            match = match & batch[k].eqNullSafe(old[f"_old_{k}"])
+        joined = batch.join(old, match, "left")
+        done = F.coalesce(F.col("_old__epoch") >= F.lit(epoch), F.lit(False))
+        fresh = F.col("_old__epoch").isNull()
+        cols = []
+        for field in schema.fields:
+            c = field.name
+            if c in keys or c not in how:
+                value = F.col(c)
+            else:
+                value = combine[how[c]](F.col(f"_old_{c}"), F.col(c))
+            picked = F.when(done, F.col(f"_old_{c}")).when(fresh, F.col(c)).otherwise(value)
+            cols.append(picked.cast(field.dataType).alias(c))
+        cols.append(F.when(done, F.col("_old__epoch")).otherwise(F.lit(epoch).cast("long")).alias("_epoch"))
+        updated = joined.select(*cols)
+        touched = batch.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
+        untouched_match = F.lit(True)
+        for k in keys:
+            untouched_match = untouched_match & live[k].eqNullSafe(touched[f"_t_{k}"])
+        untouched = live.join(touched, untouched_match, "left_anti")
         return untouched.unionByName(updated).withColumn(LIVE, F.lit(True))
 
-    merge_keyed(spark, path, full, ["customer_id"], incoming, resolve, buckets)
+    merge_keyed(spark, path, full, list(bucket_keys), incoming, resolve, buckets)
+
+
+def apply_delta(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    delta: DataFrame,
+    epoch: int,
+    total: str,
+    first: str,
+    last: str,
+    flags: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Add a per-customer delta of ticket or event totals (see `facts_delta`) to the
+    totals table at `path`: counts add up, the date range widens."""
+    how = {total: "sum", first: "min", last: "max", **{f: "sum" for f in flags}}
+    add_totals(spark, path, schema, ["customer_id"], delta, epoch, how, ["customer_id"], buckets)
+
+
+# Orders: signed changes of active order versions -------------------------------------
+
+ORDER_TOTALS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("total_orders", T.LongType()),
+        T.StructField("spend", T.DecimalType(38, 10)),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+ORDER_DAYS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
+def order_changes(stored_orders: DataFrame, raw_batch: DataFrame) -> DataFrame:
+    """How a batch of raw order rows changes the active order versions, as signed
+    rows: the active stored version of each touched order id with sign -1 and its
+    active version after the batch with sign +1 (equal versions cancel out).
+    `stored_orders` needs to hold only the stored versions of the batch's order ids."""
+    valid = clean.valid_orders(raw_batch)
+    ids = valid.select(F.col("order_id").alias("_oid")).distinct()
+    prev = stored_orders.join(ids, stored_orders["order_id"].eqNullSafe(ids["_oid"]), "left_semi")
+    new = clean.keep_latest(prev.unionByName(valid), ["order_id"], _order_order())
+    removed = clean.active_orders(prev).withColumn("_sign", F.lit(-1))
+    added = clean.active_orders(new).withColumn("_sign", F.lit(1))
+    return removed.unionByName(added).where(F.col("customer_id").isNotNull())
+
+
+def order_deltas(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per-customer totals and per-(customer, day) counts that signed changes add."""
+    sign = F.col("_sign")
+    totals = changes.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).cast("long").alias("total_orders"),
+        F.sum(F.col("order_amount").cast(T.DecimalType(38, 10)) * sign).cast(T.DecimalType(38, 10)).alias("spend"),
+        F.sum(sign).cast("long").alias("n_rows"),
+    )
+    days = (
+        changes.where(F.col("order_date").isNotNull())
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum(sign).cast("long").alias("n"))
+    )
+    return totals, days
+
+
+def apply_order_changes(
+    spark: SparkSession, root: str, changes: DataFrame, epoch: int, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Fold signed order changes into the per-customer order totals and day counts
+    under `root` (epoch-guarded, see `add_totals`)."""
+    totals, days = order_deltas(changes)
+    add_totals(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], totals, epoch,
+               {"total_orders": "sum", "spend": "sum", "n_rows": "sum"}, ["customer_id"], buckets)
+    add_totals(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id", "order_date"], days, epoch,
+               {"n": "sum"}, ["customer_id"], buckets)
+
+
+def order_metrics_from(totals: DataFrame, days: DataFrame) -> DataFrame:
+    """The gold order metrics from order totals and day counts: customers with no
+    active order have no row; first and last order day are the extreme days with a
+    positive count."""
+    span = days.where(F.col("n") > 0).groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")
+    )
+    live = totals.where(F.col("n_rows") > 0)
+    spend = F.col("spend").cast("double")
+    return live.join(span, "customer_id", "left").select(
+        "customer_id",
+        "total_orders",
+        spend.alias("total_spend"),
+        (spend / F.col("n_rows")).alias("average_order_value"),
+        "first_order_date",
+        "last_order_date",
+    )
+
+
+def read_order_metrics(spark: SparkSession, root: str, ids: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Current order metrics kept under `root`; with `ids`, only those customers
+    (reading only their buckets)."""
+    if ids is None:
+        totals = read_keyed(spark, f"{root}/order_totals", ORDER_TOTALS)
+        days = read_keyed(spark, f"{root}/order_days", ORDER_DAYS)
+    else:
+        totals = _matching(read_touched(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], ids, buckets), ids, "left_semi")
+        days = _matching(read_touched(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id"], ids, buckets), ids, "left_semi")
+    return order_metrics_from(totals, days)
 
 
 def ticket_facts(silver_tickets: DataFrame) -> DataFrame:
@@ -293,33 +416,20 @@ TICKET_FLAGS = tuple(metrics.TICKET_STATUS_COLUMNS.values())
 EVENT_FLAGS = (*metrics.EVENT_TYPE_COLUMNS.values(), *metrics.CHANNEL_COLUMNS.values())
 
 
-def support_from_facts(facts: DataFrame) -> DataFrame:
-    return metrics.customer_totals(
-        facts, "ticket_id", "ticket_counts", "first_ticket_date", "last_ticket_date", TICKET_FLAGS
-    ).select(
-        "customer_id",
-        "ticket_counts",
-        "first_ticket_date",
-        "last_ticket_date",
-        "resolved_tickets_count",
-        "closed_tickets_count",
-        "open_tickets_count",
-    )
-
-
-def engagement_from_facts(facts: DataFrame) -> DataFrame:
-    return metrics.customer_totals(
-        facts, "event_id", "web_events", "first_event_date", "last_event_date", EVENT_FLAGS
-    ).select("customer_id", "web_events", "first_event_date", "last_event_date", *EVENT_FLAGS)
-
-
 # Incremental customer_overview --------------------------------------------------------
 
 
 class OverviewStore:
-    """The state behind an incrementally maintained customer_overview: deduplicated
-    accounts, latest order versions, ticket and event facts, and the product
-    itself, each a keyed table under `root`."""
+    """The state behind an incrementally maintained customer_overview, as keyed
+    tables under `root`: deduplicated accounts, latest order versions, order totals
+    and day counts, ticket and event facts with their per-customer totals, and the
+    product itself.
+
+    `apply` merges a batch of raw rows and rewrites the product rows of exactly the
+    customers whose inputs changed. Every step reads only the buckets the batch
+    touches, and a customer's totals change by the batch's exact effect, so the cost
+    follows the batch rather than the history of its customers.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
@@ -333,68 +443,111 @@ class OverviewStore:
     def overview(self) -> DataFrame:
         return read_keyed(self.spark, self.path("customer_overview"), _overview_schema(self.spark))
 
+    def _changes(self, batch_id: int, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The changes a batch makes to one store, computed against the state before
+        the batch and kept under the batch id, so a retried batch reuses them."""
+        path = self.path(f"changes/{name}/batch={batch_id}")
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS")
+        except AnalysisException:
+            compute().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def apply(
         self,
         customers: DataFrame | None = None,
         orders: DataFrame | None = None,
         tickets: DataFrame | None = None,
         events: DataFrame | None = None,
+        batch_id: int | None = None,
     ) -> None:
-        """Merge a batch of raw source rows and rewrite the product rows of exactly
-        the customers whose inputs changed."""
-        spark = self.spark
+        """Merge one batch of raw source rows. Batch ids must grow from batch to
+        batch; retrying a failed batch with the same id, or applying a batch again,
+        changes nothing twice."""
+        spark, b = self.spark, self.buckets
+        epoch = batch_id if batch_id is not None else time.time_ns()
         affected = []
         if customers is not None:
             affected.append(clean.standardise_customers(customers).select("customer_id"))
+            upsert_customers(spark, self.path("accounts"), customers, b)
         if orders is not None:
             valid = clean.valid_orders(orders)
-            # An order may move between customers across versions: both the stored
-            # owner and the new one are affected.
-            affected.append(previous_owners(read_orders(spark, self.path("orders")), valid))
-            affected.append(valid.select("customer_id"))
-        if tickets is not None:
-            affected.append(tickets.select("customer_id"))
-        if events is not None:
-            affected.append(events.select("customer_id"))
-        if not affected:
-            return
-        ids = affected[0]
-        for a in affected[1:]:
-            ids = ids.unionByName(a)
-        # Fixed before any table changes, since it reads the stored order owners.
-        ids = ids.distinct().checkpoint(eager=True)
-        if customers is not None:
-            upsert_customers(spark, self.path("accounts"), customers, self.buckets)
-        if orders is not None:
-            upsert_orders(spark, self.path("orders"), orders, self.buckets)
-        if tickets is not None:
-            t = clean.standardise_tickets(tickets)
-            merge_facts(spark, self.path("ticket_facts"), "ticket_id", TICKET_FLAGS, ticket_facts(t), self.buckets)
-        if events is not None:
-            e = clean.standardise_web_events(events)
-            merge_facts(spark, self.path("event_facts"), "event_id", EVENT_FLAGS, event_facts(e), self.buckets)
-        self._rewrite(ids)
+
+            def order_delta() -> DataFrame:
+                stored = read_touched(spark, self.path("orders"), _orders_schema(), ["order_id"], valid, b)
+                return order_changes(stored, valid)
+
+            changes = self._changes(epoch, "orders", order_delta)
+            upsert_orders(spark, self.path("orders"), orders, b)
+            apply_order_changes(spark, self.root, changes, epoch, b)
+            affected.append(changes.select("customer_id"))
+        for name, rows, id_col, flags, facts_of, standardise, gold in (
+            ("tickets", tickets, "ticket_id", TICKET_FLAGS, ticket_facts, clean.standardise_tickets, SUPPORT_TOTALS),
+            ("events", events, "event_id", EVENT_FLAGS, event_facts, clean.standardise_web_events, ENGAGEMENT_TOTALS),
+        ):
+            if rows is None:
+                continue
+            batch_facts = facts_of(standardise(rows))
+            facts_path = self.path(f"{name}_facts")
+            total, first, last = (f.name for f in gold.fields[1:4])
+
+            def facts_change(batch_facts=batch_facts, facts_path=facts_path, id_col=id_col, flags=flags,
+                             total=total, first=first, last=last) -> DataFrame:
+                stored = read_touched(spark, facts_path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts, b)
+                return facts_delta(stored, batch_facts, id_col, flags, total, first, last)
+
+            delta = self._changes(epoch, name, facts_change)
+            merge_facts(spark, facts_path, id_col, flags, batch_facts, b)
+            apply_delta(spark, self.path(f"{name}_totals"), gold, delta, epoch, total, first, last, flags, b)
+            affected.append(delta.select("customer_id"))
+        if affected:
+            ids = affected[0]
+            for a in affected[1:]:
+                ids = ids.unionByName(a)
+            self._rewrite(ids.distinct().checkpoint(eager=True))
 
     def _rewrite(self, ids: DataFrame) -> None:
-        spark = self.spark
+        spark, b = self.spark, self.buckets
         from clientele.sources.schemas import CUSTOMERS
 
-        accounts = _matching(read_keyed(spark, self.path("accounts"), CUSTOMERS), ids, "left_semi")
-        orders = _matching(read_orders(spark, self.path("orders")), ids, "left_semi")
-        tickets = _matching(
-            read_keyed(spark, self.path("ticket_facts"), facts_schema("ticket_id", TICKET_FLAGS)), ids, "left_semi"
-        )
-        events = _matching(
-            read_keyed(spark, self.path("event_facts"), facts_schema("event_id", EVENT_FLAGS)), ids, "left_semi"
-        )
+        def touched(name: str, schema: T.StructType) -> DataFrame:
+            return _matching(read_touched(spark, self.path(name), schema, ["customer_id"], ids, b), ids, "left_semi")
+
         rows = product.customer_overview(
-            accounts,
-            metrics.order_metrics(clean.active_orders(orders)),
-            support_from_facts(tickets),
-            engagement_from_facts(events),
+            touched("accounts", CUSTOMERS),
+            read_order_metrics(spark, self.root, ids, b),
+            touched("tickets_totals", SUPPORT_TOTALS),
+            touched("events_totals", ENGAGEMENT_TOTALS),
             as_of=self.as_of,
         )
-        replace_rows(spark, self.path("customer_overview"), _overview_schema(spark), ids, rows, self.buckets)
+        replace_rows(spark, self.path("customer_overview"), _overview_schema(spark), ids, rows, b)
+
+
+SUPPORT_TOTALS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("ticket_counts", T.LongType()),
+        T.StructField("first_ticket_date", T.DateType()),
+        T.StructField("last_ticket_date", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
+    ]
+)
+ENGAGEMENT_TOTALS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("web_events", T.LongType()),
+        T.StructField("first_event_date", T.DateType()),
+        T.StructField("last_event_date", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in metrics.EVENT_TYPE_COLUMNS.values()],
+        *[T.StructField(c, T.LongType()) for c in metrics.CHANNEL_COLUMNS.values()],
+    ]
+)
+
+
+def _orders_schema() -> T.StructType:
+    from clientele.sources.schemas import ORDERS
+
+    return ORDERS
 
 
 def replace_rows(
@@ -424,13 +577,6 @@ def replace_rows(
     merge_keyed(spark, path, schema, ["customer_id"], batch, resolve, buckets)
 
 
-def previous_owners(stored_orders: DataFrame, new_orders: DataFrame) -> DataFrame:
-    """customer_id of the stored versions of the orders in `new_orders`; the null
-    order id is one order, like in the latest-version rule."""
-    ids = new_orders.select(F.col("order_id").alias("_oid")).distinct()
-    return stored_orders.join(ids, stored_orders["order_id"].eqNullSafe(ids["_oid"]), "left_semi").select("customer_id")
-
-
 def _matching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on customer_id where a null id matches a null id (the
     deduplicated accounts hold one row for all null ids)."""

@@ -27,35 +27,8 @@ from clientele.plans import incremental
 from clientele.sources.files import CSV_READ_OPTIONS
 from clientele.sources.schemas import ORDERS, TICKETS, WEB_EVENTS
 
-GOLD_ORDERS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("total_spend", T.DoubleType()),
-        T.StructField("average_order_value", T.DoubleType()),
-        T.StructField("first_order_date", T.DateType()),
-        T.StructField("last_order_date", T.DateType()),
-    ]
-)
-GOLD_SUPPORT = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("ticket_counts", T.LongType()),
-        T.StructField("first_ticket_date", T.DateType()),
-        T.StructField("last_ticket_date", T.DateType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
-    ]
-)
-GOLD_ENGAGEMENT = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("web_events", T.LongType()),
-        T.StructField("first_event_date", T.DateType()),
-        T.StructField("last_event_date", T.DateType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.EVENT_TYPE_COLUMNS.values()],
-        *[T.StructField(c, T.LongType()) for c in metrics.CHANNEL_COLUMNS.values()],
-    ]
-)
+GOLD_SUPPORT = incremental.SUPPORT_TOTALS
+GOLD_ENGAGEMENT = incremental.ENGAGEMENT_TOTALS
 
 
 def read_stream(
@@ -216,37 +189,34 @@ def stream_order_metrics(
 ) -> None:
     """Keep per-customer order metrics (the gold order table) current as order
     versions arrive. The latest valid version of each order is kept by the
-    silver_orders rule whatever the arrival order; customers whose orders changed
-    are recomputed, and those left without an active order are removed."""
+    silver_orders rule whatever the arrival order. Each micro-batch turns into
+    signed changes of active versions (computed against the stored versions of its
+    order ids, kept under the epoch number), which move the customers' exact totals
+    and per-day counts; a customer left without an active order drops out. Read the
+    result with `read_order_metrics`."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        valid = clean.valid_orders(batch).persist()
         try:
-            _apply_orders(spark, batch)
+            changes_path = f"{state_root}/changes/epoch={epoch_id}"
+            if not _marker_exists(spark, changes_path):
+                stored = incremental.read_touched(spark, f"{state_root}/orders", ORDERS, ["order_id"], valid, buckets)
+                incremental.order_changes(stored, valid).write.mode("overwrite").parquet(changes_path)
+            changes = spark.read.parquet(changes_path)
+            incremental.upsert_orders(spark, f"{state_root}/orders", valid, buckets)
+            incremental.apply_order_changes(spark, state_root, changes, epoch_id, buckets)
         finally:
-            batch.unpersist()
-
-    def _apply_orders(spark: SparkSession, batch: DataFrame) -> None:
-        valid = clean.valid_orders(batch)
-        orders_path = f"{state_root}/orders"
-        stored = incremental.read_orders(spark, orders_path)
-        owners = incremental.previous_owners(stored, valid)
-        # Fixed before the order table changes: the previous owners of changed orders.
-        ids = (
-            owners.unionByName(valid.select("customer_id"))
-            .where(F.col("customer_id").isNotNull())
-            .distinct()
-            .checkpoint(eager=True)
-        )
-        incremental.upsert_orders(spark, orders_path, batch, buckets)
-        orders = incremental.read_orders(spark, orders_path).join(ids, "customer_id", "left_semi")
-        current = metrics.order_metrics(clean.active_orders(orders))
-        incremental.replace_rows(spark, f"{state_root}/gold", GOLD_ORDERS, ids, current, buckets)
+            valid.unpersist()
 
     _foreach_batch(spark, source_dir, ORDERS, handle, checkpoint_path, fmt, max_files_per_trigger)
 
 
+def read_order_metrics(spark: SparkSession, state_root: str) -> DataFrame:
+    """The current gold order table kept by `stream_order_metrics`."""
+    return incremental.read_order_metrics(spark, state_root)
+
+
 def read_gold(spark: SparkSession, state_root: str, schema: T.StructType) -> DataFrame:
-    """The current gold table kept by one of the metric streams."""
+    """The current gold table kept by the engagement or support stream."""
     return incremental.read_keyed(spark, f"{state_root}/gold", schema)

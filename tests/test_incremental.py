@@ -73,7 +73,7 @@ def test_streams_match_batch_metrics(spark, scratch_dir):
         if wave:
             R.orders(spark, wave).coalesce(1).write.mode("append").parquet(incoming)
         streams.stream_order_metrics(spark, incoming, state, ckpt, max_files_per_trigger=1, buckets=4)
-    got = streams.read_gold(spark, state, streams.GOLD_ORDERS)
+    got = streams.read_order_metrics(spark, state)
     expected = metrics.order_metrics(clean.active_orders(clean.latest_orders(R.orders(spark, ORDERS))))
     assert canonical(got.collect()) == canonical(expected.collect())
 
