@@ -382,7 +382,7 @@ def run_quality_suite(
 
 
 def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Five integrity counts over silver tables, without a verdict."""
+    """Five integrity counts over silver tables, reported as counts with no pass or fail."""
     dedup = tables["silver_customers_dedup"]
     orders = tables["silver_orders"]
     parts = [
