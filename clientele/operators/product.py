@@ -2,8 +2,9 @@
 
 The three gold tables are keyed by customer and come out of aggregations that
 already hash-partition them by `customer_id`, as the deduplicated accounts are;
-the left joins therefore line up partitions without further shuffles. No side is
-broadcast: every input grows with the number of customers.
+the left joins therefore line up partitions without further shuffles. No broadcast
+is forced, since every input grows with the number of customers; Spark broadcasts
+a side only when its measured size is under `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.money import round_half_even
@@ -65,6 +66,26 @@ def attach_metrics(base: DataFrame, *metrics: DataFrame, key: str = "customer_id
     return out
 
 
+COUNT_COLUMNS = ("total_orders", "open_tickets_count", "resolved_tickets_count", "closed_tickets_count", "web_events")
+MONEY_COLUMNS = ("total_spend", "average_order_value")
+ACTIVITY_DATE_COLUMNS = ("last_order_date", "last_ticket_date", "last_event_date")
+
+
+def last_activity(*date_cols: str) -> Column:
+    """The latest of the given dates, skipping nulls; null when all are null."""
+    return F.greatest(*[F.col(c) for c in (date_cols or ACTIVITY_DATE_COLUMNS)])
+
+
+def fill_metrics(
+    df: DataFrame, counts: Sequence[str] = COUNT_COLUMNS, money: Sequence[str] = MONEY_COLUMNS, scale: int = 2
+) -> DataFrame:
+    """Missing counts become 0 (as BIGINT); missing money becomes 0 and all money is
+    rounded to `scale` decimals, halves to even. Dates are left as they are."""
+    replaced = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in counts}
+    replaced.update({c: round_half_even(F.coalesce(F.col(c), F.lit(0.0)), scale) for c in money})
+    return df.withColumns(replaced)
+
+
 def customer_activity_dates(
     customers: DataFrame,
     order_metrics: DataFrame,
@@ -84,7 +105,7 @@ def customer_activity_dates(
         "last_order_date",
         "last_ticket_date",
         "last_event_date",
-        F.greatest("last_order_date", "last_ticket_date", "last_event_date").alias("last_activity_date"),
+        last_activity().alias("last_activity_date"),
     )
 
 
@@ -130,20 +151,11 @@ def customer_overview(
         ),
         engagement_metrics.select("customer_id", "web_events", "last_event_date"),
     )
-    counts = ["total_orders", "open_tickets_count", "resolved_tickets_count", "closed_tickets_count", "web_events"]
-    filled = joined.select(
-        *IDENTITY_COLUMNS,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
-        *[
-            round_half_even(F.coalesce(F.col(c), F.lit(0.0))).alias(c)
-            for c in ("total_spend", "average_order_value")
-        ],
-        "first_order_date",
-        "last_order_date",
-        F.datediff(
-            F.lit(day), F.greatest("last_order_date", "last_ticket_date", "last_event_date")
-        ).alias("_days"),
-    ).withColumn("customer_segment", spend_segment("total_spend", thresholds))
+    filled = (
+        fill_metrics(joined)
+        .withColumn("_days", F.datediff(F.lit(day), last_activity()))
+        .withColumn("customer_segment", spend_segment("total_spend", thresholds))
+    )
     if status_rule == "documented":
         out = filled.withColumn("customer_activity_status", activity_status(F.col("_days")))
         return out.select(*OVERVIEW_COLUMNS)
