@@ -135,10 +135,17 @@ def engagement_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-def discovered_values(events: DataFrame, col: str) -> list[str]:
-    """Sorted distinct non-null values of a column. Only the distinct values reach the
-    driver; there are few of them (event types, channels)."""
-    rows = events.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).collect()
+# Most distinct values a discovered pivot turns into columns.
+MAX_PIVOT_VALUES = 1000
+
+
+def discovered_values(events: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list[str]:
+    """Sorted distinct non-null values of a column, each of which becomes a column.
+    At most `max_values + 1` values reach the driver; more than `max_values` is an
+    error rather than a silently shortened result."""
+    rows = events.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(max_values + 1).collect()
+    if len(rows) > max_values:
+        raise ValueError(f"{col} has more than {max_values} distinct values; pass the values to pivot on")
     return [r[0] for r in rows]
 
 
