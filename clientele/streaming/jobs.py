@@ -7,10 +7,15 @@ left off.
 * The bronze ingest appends to a Parquet file sink, which commits each micro-batch
   exactly once through its metadata log: every delivered row lands once, whatever
   the batch sizes and restarts.
-* The metric jobs use `foreachBatch` with idempotent merges into keyed tables (see
-  `plans.incremental`): a micro-batch replayed after a failure changes nothing. No
-  row is dropped for lateness (no watermark) and duplicates are folded by key, so
-  late and redelivered rows count exactly as in the batch build.
+* The engagement job deduplicates events and keeps per-customer totals in Spark's
+  state store, writing changed customers' rows in `foreachBatch`.
+* The support and order jobs need more than a first-seen rule (a ticket's status
+  changes, an order's version replaces the last one), so their `foreachBatch`
+  handlers turn each micro-batch into exact per-customer changes, kept under the
+  epoch number, and fold them into keyed tables (see `plans.incremental`).
+* No row is dropped for lateness (no watermark), duplicates are folded by key, and a
+  micro-batch replayed after a failure changes nothing, so late and redelivered
+  rows count exactly as in the batch build.
 """
 
 from __future__ import annotations
@@ -141,18 +146,39 @@ def stream_engagement_metrics(
     buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
     """Keep per-customer engagement metrics (the gold engagement table) current as
-    web event files arrive. State: per-(customer, event) facts and the totals; each
-    micro-batch adds its exact effect to the totals of the customers it touches."""
-    handler = _facts_handler(
-        state_root,
-        "event_id",
-        incremental.EVENT_FLAGS,
-        clean.standardise_web_events,
-        incremental.event_facts,
-        GOLD_ENGAGEMENT,
-        buckets,
+    web event files arrive.
+
+    Built on Spark's state store: a stateful `dropDuplicates` on (customer_id,
+    event_id) lets each event through once, however late or often it is delivered
+    (rows with the same event_id are copies of one event, so the first one seen
+    carries its type, channel and day), and a streaming aggregation keeps each
+    customer's totals. In update mode every micro-batch emits the customers whose
+    totals changed, with their complete current values, which `foreachBatch`
+    writes over the stored rows; replaying an epoch writes the same values again.
+    There is no watermark, so the state keeps every event id: on a cluster use the
+    RocksDB state store provider (`spark.sql.streaming.stateStore.providerClass`).
+    """
+    events = clean.standardise_web_events(read_stream(spark, source_dir, WEB_EVENTS, fmt, max_files_per_trigger))
+    first_seen = events.where(F.col("customer_id").isNotNull()).dropDuplicates(["customer_id", "event_id"])
+    totals = first_seen.groupBy("customer_id").agg(
+        F.count("event_id").alias("web_events"),
+        F.min("event_date").alias("first_event_date"),
+        F.max("event_date").alias("last_event_date"),
+        *[F.count_if(F.col("event_type") == v).alias(c) for v, c in metrics.EVENT_TYPE_COLUMNS.items()],
+        *[F.count_if(F.col("channel") == v).alias(c) for v, c in metrics.CHANNEL_COLUMNS.items()],
+    )
+    gold_path = f"{state_root}/gold"
+
+    def upsert(changed: DataFrame, epoch_id: int) -> None:
+        rows = changed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_ENGAGEMENT.fields]).persist()
+        try:
+            incremental.replace_rows(changed.sparkSession, gold_path, GOLD_ENGAGEMENT, rows, rows, buckets)
+        finally:
+            rows.unpersist()
+
+    _run_until_caught_up(
+        totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     )
-    _foreach_batch(spark, source_dir, WEB_EVENTS, handler, checkpoint_path, fmt, max_files_per_trigger)
 
 
 def stream_support_metrics(

@@ -93,16 +93,16 @@ def test_streams_match_batch_metrics(spark, scratch_dir):
 def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
     state = os.path.join(scratch_dir, "state")
     handle = streams._facts_handler(
-        state, "event_id", incremental.EVENT_FLAGS, clean.standardise_web_events, incremental.event_facts,
-        streams.GOLD_ENGAGEMENT, 4,
+        state, "ticket_id", incremental.TICKET_FLAGS, clean.standardise_tickets, incremental.ticket_facts,
+        streams.GOLD_SUPPORT, 4,
     )
-    first = R.events(spark, [("E1", "C1", R.D(2026, 3, 1), "LOGIN", "WEB"), ("E2", "C1", R.D(2026, 3, 5), "CART", "WEB")])
-    second = R.events(spark, [("E2", "C1", R.D(2026, 3, 5), "CART", "WEB"), ("E3", "C1", R.D(2026, 2, 1), "x", "EMAIL")])
+    first = R.tickets(spark, [("T1", "C1", R.D(2026, 3, 1), "A", "open"), ("T2", "C1", R.D(2026, 3, 5), "A", "OPEN")])
+    second = R.tickets(spark, [("T1", "C1", R.D(2026, 3, 9), "A", "closed"), ("T3", "C1", R.D(2026, 2, 1), "A", None)])
     handle(first, 0)
     handle(first, 0)
     handle(second, 1)
     handle(second, 1)
-    got = streams.read_gold(spark, state, streams.GOLD_ENGAGEMENT).collect()
-    expected = metrics.engagement_metrics(clean.standardise_web_events(first.unionByName(second))).collect()
+    got = streams.read_gold(spark, state, streams.GOLD_SUPPORT).collect()
+    expected = metrics.support_metrics(clean.standardise_tickets(first.unionByName(second))).collect()
     assert canonical(got) == canonical(expected)
-    assert got[0].web_events == 3 and got[0].cart_events == 1
+    assert (got[0].ticket_counts, got[0].open_tickets_count, got[0].closed_tickets_count) == (3, 2, 1)
