@@ -9,10 +9,12 @@ left off.
   the batch sizes and restarts.
 * The engagement job deduplicates events and keeps per-customer totals in Spark's
   state store, writing changed customers' rows in `foreachBatch`.
-* The support and order jobs need more than a first-seen rule (a ticket's status
-  changes, an order's version replaces the last one), so their `foreachBatch`
-  handlers turn each micro-batch into exact per-customer changes, kept under the
-  epoch number, and fold them into keyed tables (see `plans.incremental`).
+* The support job keeps a small state per (customer, ticket) with
+  `applyInPandasWithState`, since a ticket can come back under another status, and
+  sums the resulting changes per customer in a streaming aggregation.
+* The order job needs to replace an order's previous version, so its `foreachBatch`
+  handler turns each micro-batch into exact per-customer changes, kept under the
+  epoch number, and folds them into keyed tables (see `plans.incremental`).
 * No row is dropped for lateness (no watermark), duplicates are folded by key, and a
   micro-batch replayed after a failure changes nothing, so late and redelivered
   rows count exactly as in the batch build.
@@ -101,41 +103,6 @@ def _marker_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def _facts_handler(
-    state_root: str, id_col: str, flags, standardise, facts_of, gold_schema: T.StructType, buckets: int
-):
-    """foreachBatch handler keeping per-(customer, id) facts and per-customer totals.
-
-    Per micro-batch: (1) the batch's effect on each touched customer's totals is
-    computed against the stored facts of the touched (customer, id) pairs only and
-    written under the epoch number, unless a replay finds it already written; (2) the
-    batch's facts are merged (idempotent); (3) the effect is added to the totals,
-    guarded by the last epoch each row took. Work follows the batch, not the history
-    of its customers, and a replayed epoch changes nothing."""
-    total, first, last = (f.name for f in gold_schema.fields[1:4])
-    facts_path = f"{state_root}/facts"
-    schema = incremental.facts_schema(id_col, flags)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch_facts = facts_of(standardise(batch)).persist()
-        try:
-            delta_path = f"{state_root}/deltas/epoch={epoch_id}"
-            if not _marker_exists(spark, delta_path):
-                stored = incremental.read_touched(spark, facts_path, schema, ["customer_id", id_col], batch_facts, buckets)
-                delta = incremental.facts_delta(stored, batch_facts, id_col, flags, total, first, last)
-                delta.write.mode("overwrite").parquet(delta_path)
-            delta = spark.read.parquet(delta_path)
-            incremental.merge_facts(spark, facts_path, id_col, flags, batch_facts, buckets)
-            incremental.apply_delta(
-                spark, f"{state_root}/gold", gold_schema, delta, epoch_id, total, first, last, flags, buckets
-            )
-        finally:
-            batch_facts.unpersist()
-
-    return handle
-
-
 def stream_engagement_metrics(
     spark: SparkSession,
     source_dir: str,
@@ -181,6 +148,71 @@ def stream_engagement_metrics(
     )
 
 
+# Per-ticket state and per-ticket change rows of the support stream.
+_TICKET_STATE = T.StructType(
+    [
+        T.StructField("first_day", T.LongType()),
+        T.StructField("last_day", T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
+    ]
+)
+_TICKET_CHANGE = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("new_tickets", T.LongType()),
+        T.StructField("first_ticket_date", T.DateType()),
+        T.StructField("last_ticket_date", T.DateType()),
+        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
+    ]
+)
+
+
+def ticket_change_function(status_columns: dict[str, str]):
+    """The per-(customer, ticket) function of the support stream. It folds the new
+    rows into the ticket's state (date range as day numbers, statuses seen) and
+    emits the change to the customer's totals: 1 for a ticket not seen before, 1 for
+    each status seen for the first time, and the ticket's date range so far.
+
+    It is a closure over plain values that imports only pandas and datetime, so it
+    is shipped to the executors by value."""
+    columns = list(status_columns.values())
+
+    def changes(key, batches, state):
+        import datetime
+        import pandas as pd
+
+        epoch_day = datetime.date(1970, 1, 1)
+        customer_id, ticket_id = key
+        rows = pd.concat(list(batches), ignore_index=True)
+        days = [(d.date() - epoch_day).days for d in pd.to_datetime(rows["ticket_date"]).dropna()]
+        statuses = set(rows["ticket_status"].dropna())
+        seen = {c: int(s in statuses) for s, c in status_columns.items()}
+        existed = state.exists
+        if existed:
+            old_first, old_last, *old_flags = state.get
+            old = dict(zip(columns, old_flags))
+        else:
+            old_first = old_last = None
+            old = {c: 0 for c in columns}
+        known = [d for d in [old_first, old_last, *days] if d is not None]
+        first = min(known) if known else None
+        last = max(known) if known else None
+        merged = {c: max(old[c], seen[c]) for c in columns}
+        state.update((first, last, *[merged[c] for c in columns]))
+        counted = ticket_id is not None
+        yield pd.DataFrame(
+            {
+                "customer_id": [customer_id],
+                "new_tickets": [int(counted and not existed)],
+                "first_ticket_date": [None if first is None else epoch_day + datetime.timedelta(days=first)],
+                "last_ticket_date": [None if last is None else epoch_day + datetime.timedelta(days=last)],
+                **{c: [int(counted) * (merged[c] - old[c])] for c in columns},
+            }
+        )
+
+    return changes
+
+
 def stream_support_metrics(
     spark: SparkSession,
     source_dir: str,
@@ -191,17 +223,43 @@ def stream_support_metrics(
     buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
     """Keep per-customer support metrics (the gold support table) current as ticket
-    files arrive."""
-    handler = _facts_handler(
-        state_root,
-        "ticket_id",
-        incremental.TICKET_FLAGS,
-        clean.standardise_tickets,
-        incremental.ticket_facts,
-        GOLD_SUPPORT,
-        buckets,
+    files arrive.
+
+    A ticket can come back later under another status, so a first-seen rule is not
+    enough: `applyInPandasWithState`, keyed by (customer, ticket), keeps each
+    ticket's date range and the statuses it has been seen with in Spark's state
+    store and emits only what changes the customer's totals. A streaming
+    aggregation sums those changes per customer, and in update mode `foreachBatch`
+    writes the changed customers' complete rows over the stored ones, so a
+    replayed epoch writes the same values again. State is one small row per
+    ticket, so a customer with very many tickets is spread over many keys.
+    """
+    tickets = clean.standardise_tickets(read_stream(spark, source_dir, TICKETS, fmt, max_files_per_trigger))
+    changes = (
+        tickets.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "ticket_id")
+        .applyInPandasWithState(
+            ticket_change_function(dict(metrics.TICKET_STATUS_COLUMNS)), _TICKET_CHANGE, _TICKET_STATE, "append", "NoTimeout"
+        )
+    )
+    totals = changes.groupBy("customer_id").agg(
+        F.sum("new_tickets").alias("ticket_counts"),
+        F.min("first_ticket_date").alias("first_ticket_date"),
+        F.max("last_ticket_date").alias("last_ticket_date"),
+        *[F.sum(c).alias(c) for c in metrics.TICKET_STATUS_COLUMNS.values()],
+    )
+    gold_path = f"{state_root}/gold"
+
+    def upsert(changed: DataFrame, epoch_id: int) -> None:
+        rows = changed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_SUPPORT.fields]).persist()
+        try:
+            incremental.replace_rows(changed.sparkSession, gold_path, GOLD_SUPPORT, rows, rows, buckets)
+        finally:
+            rows.unpersist()
+
+    _run_until_caught_up(
+        totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
     )
-    _foreach_batch(spark, source_dir, TICKETS, handler, checkpoint_path, fmt, max_files_per_trigger)
 
 
 def stream_order_metrics(

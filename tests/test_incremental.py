@@ -90,19 +90,35 @@ def test_streams_match_batch_metrics(spark, scratch_dir):
     assert [(r.customer_id, r.web_events, r.login_events) for r in eng] == [("C2", 1, 1)]
 
 
-def test_replayed_micro_batch_changes_nothing(spark, scratch_dir):
-    state = os.path.join(scratch_dir, "state")
-    handle = streams._facts_handler(
-        state, "ticket_id", incremental.TICKET_FLAGS, clean.standardise_tickets, incremental.ticket_facts,
-        streams.GOLD_SUPPORT, 4,
-    )
-    first = R.tickets(spark, [("T1", "C1", R.D(2026, 3, 1), "A", "open"), ("T2", "C1", R.D(2026, 3, 5), "A", "OPEN")])
-    second = R.tickets(spark, [("T1", "C1", R.D(2026, 3, 9), "A", "closed"), ("T3", "C1", R.D(2026, 2, 1), "A", None)])
-    handle(first, 0)
-    handle(first, 0)
-    handle(second, 1)
-    handle(second, 1)
+def test_retried_batches_count_once(spark, scratch_dir):
+    store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=4)
+    first = dict(customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS[:3]),
+                 tickets=R.tickets(spark, TICKETS[:1]), events=R.events(spark, EVENTS[:1]))
+    second = dict(orders=R.orders(spark, ORDERS[3:]), tickets=R.tickets(spark, TICKETS[1:]),
+                  events=R.events(spark, EVENTS[1:]))
+    store.apply(**first, batch_id=1)
+    store.apply(**first, batch_id=1)
+    store.apply(**second, batch_id=2)
+    store.apply(**second, batch_id=2)
+    assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
+
+
+def test_support_stream_counts_status_changes_once(spark, scratch_dir):
+    incoming = os.path.join(scratch_dir, "tickets")
+    state = os.path.join(scratch_dir, "support")
+    ckpt = os.path.join(scratch_dir, "ckpt-support")
+    waves = [
+        [("T1", "C1", R.D(2026, 3, 1), "A", "open"), ("T2", "C1", R.D(2026, 3, 5), "A", "OPEN")],
+        [("T1", "C1", R.D(2026, 3, 9), "A", "closed"), ("T1", "C1", R.D(2026, 3, 1), "A", "open"),
+         ("T3", "C1", R.D(2026, 2, 1), "A", None), ("T4", None, R.D(2026, 2, 1), "A", "OPEN")],
+        [],
+    ]
+    for wave in waves:
+        if wave:
+            R.tickets(spark, wave).coalesce(1).write.mode("append").parquet(incoming)
+        streams.stream_support_metrics(spark, incoming, state, ckpt, buckets=4)
     got = streams.read_gold(spark, state, streams.GOLD_SUPPORT).collect()
-    expected = metrics.support_metrics(clean.standardise_tickets(first.unionByName(second))).collect()
+    everything = [r for w in waves for r in w]
+    expected = metrics.support_metrics(clean.standardise_tickets(R.tickets(spark, everything))).collect()
     assert canonical(got) == canonical(expected)
     assert (got[0].ticket_counts, got[0].open_tickets_count, got[0].closed_tickets_count) == (3, 2, 1)
