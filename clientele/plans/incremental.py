@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from clientele.operators import clean, metrics, product
 from clientele.session import require_checkpoint_dir
+from clientele.sources.schemas import CUSTOMERS, ORDERS
 
 BUCKET = "_bucket"
 LIVE = "_live"
@@ -140,8 +141,6 @@ def upsert_customers(spark: SparkSession, path: str, raw_batch: DataFrame, bucke
     standardised, then a row replaces the stored row of its customer id when it wins
     under the deduplication rule (latest registration, then the tie-break), and is
     inserted when the id is new."""
-    from clientele.sources.schemas import CUSTOMERS
-
     batch = clean.standardise_customers(raw_batch)
     merge_keyed(spark, path, CUSTOMERS, ["customer_id"], batch, _keep_latest_resolver(["customer_id"], _customer_order), buckets)
 
@@ -150,21 +149,15 @@ def upsert_orders(spark: SparkSession, path: str, raw_batch: DataFrame, buckets:
     """Merge raw order rows into the latest-version order table at `path`: null and
     negative amounts are skipped, then a row replaces the stored version of its
     order id when it wins under the latest-version rule."""
-    from clientele.sources.schemas import ORDERS
-
     batch = clean.valid_orders(raw_batch)
     merge_keyed(spark, path, ORDERS, ["order_id"], batch, _keep_latest_resolver(["order_id"], _order_order), buckets)
 
 
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
-    from clientele.sources.schemas import CUSTOMERS
-
     return read_keyed(spark, path, CUSTOMERS)
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    from clientele.sources.schemas import ORDERS
-
     return read_keyed(spark, path, ORDERS)
 
 
@@ -474,7 +467,7 @@ class OverviewStore:
             valid = clean.valid_orders(orders)
 
             def order_delta() -> DataFrame:
-                stored = read_touched(spark, self.path("orders"), _orders_schema(), ["order_id"], valid, b)
+                stored = read_touched(spark, self.path("orders"), ORDERS, ["order_id"], valid, b)
                 return order_changes(stored, valid)
 
             changes = self._changes(epoch, "orders", order_delta)
@@ -508,7 +501,6 @@ class OverviewStore:
 
     def _rewrite(self, ids: DataFrame) -> None:
         spark, b = self.spark, self.buckets
-        from clientele.sources.schemas import CUSTOMERS
 
         def touched(name: str, schema: T.StructType) -> DataFrame:
             return _matching(read_touched(spark, self.path(name), schema, ["customer_id"], ids, b), ids, "left_semi")
@@ -544,12 +536,6 @@ ENGAGEMENT_TOTALS = T.StructType(
 )
 
 
-def _orders_schema() -> T.StructType:
-    from clientele.sources.schemas import ORDERS
-
-    return ORDERS
-
-
 def replace_rows(
     spark: SparkSession,
     path: str,
