@@ -175,9 +175,10 @@ def refresh(
     return quality_suite(spark, database, source_dir, fmt)
 
 
-def export_csv(df: DataFrame, path: str) -> DataFrame:
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write `df` as a headed CSV folder and return the files read back with the
     same column types: values with commas, quotes or surrounding blanks survive,
-    nulls return as nulls and dates are written as ISO yyyy-mm-dd."""
-    write_csv(df, path)
+    nulls return as nulls and dates are written as ISO yyyy-mm-dd. An existing
+    `path` is an error unless `mode="overwrite"`."""
+    write_csv(df, path, mode)
     return read_csv(df.sparkSession, path, df.schema)

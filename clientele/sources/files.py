@@ -55,13 +55,14 @@ def read_csv(
     return reader.schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged.
 
     The one value that does not survive is empty text, which reads back as null,
-    since an empty field means null.
+    since an empty field means null. By default an existing `path` is an error;
+    pass `mode="overwrite"` to replace it.
     """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def source_path(source_dir: str, name: str, fmt: str) -> str:
