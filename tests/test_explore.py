@@ -12,6 +12,7 @@ COLUMNS = ("customer_id string, first_name string, last_name string, email strin
 
 @pytest.fixture
 def table(spark):
+    # Made-up customers and e-mail addresses for the test.
     rows = [
         ("C1", "Ann", "Lee", "ann@inbox.test", "VIP", "ACTIVE", 3, 120000.0),
         ("C2", "Bo", "a+b", None, "REGULAR", "DORMANT", 1, 30000.0),
