@@ -53,7 +53,10 @@ def load_bronze(spark: SparkSession, source_dir: str, database: str | None = Non
     Each source is read with its declared schema (ids, phones and enumerations as
     text, dates as DATE, amounts as DOUBLE; only an empty CSV field is null).
     Repeats, padding and bad values are kept. The five loads run as concurrent jobs.
+    The database is created in the warehouse when the catalog lacks it.
     """
+    if database and not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     tasks = {
         table: (lambda table=table, source=source: save_table(read_source(spark, source_dir, source, fmt), table, database))
         for table, source in BRONZE_SOURCES.items()
