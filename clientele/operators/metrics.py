@@ -9,6 +9,7 @@ unlike several `count_distinct` calls in one aggregate.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -149,9 +150,16 @@ def discovered_values(events: DataFrame, col: str, max_values: int = MAX_PIVOT_V
     return [r[0] for r in rows]
 
 
+def _identifier(value: str) -> str:
+    """A value as a lower-case column name part: runs of characters other than
+    letters and digits become one underscore."""
+    return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_") or "blank"
+
+
 def engagement_pivot(events: DataFrame, types: list[str] | None = None, channels: list[str] | None = None) -> DataFrame:
     """Per customer, distinct events for every event type and channel, one column
-    each: `<type>_events` and `<channel>_channel_events`, lower-cased.
+    each: `<type>_events` and `<channel>_channel_events`, lower-cased, with other
+    characters than letters and digits turned into underscores.
 
     With `types` or `channels` left out, the values found in the data are used, the
     way a pivot without a value list works. Counts are 0 when absent, and the
@@ -161,8 +169,8 @@ def engagement_pivot(events: DataFrame, types: list[str] | None = None, channels
         types = discovered_values(events, "event_type")
     if channels is None:
         channels = discovered_values(events, "channel")
-    flags = {f"{t.lower()}_events": F.col("event_type") == t for t in types}
-    flags.update({f"{c.lower()}_channel_events": F.col("channel") == c for c in channels})
+    flags = {f"{_identifier(t)}_events": F.col("event_type") == t for t in types}
+    flags.update({f"{_identifier(c)}_channel_events": F.col("channel") == c for c in channels})
     if len(flags) != len(types) + len(channels):
         raise ValueError("event types and channels give clashing column names")
     per_event = id_facts(events, "event_id", "event_date", flags)
