@@ -18,9 +18,6 @@ from clientele.functions.status import ACTIVITY_STATUSES, SEGMENTS
 from clientele.session import materialize, run_concurrently
 from clientele.sources.schemas import BRONZE_SOURCES
 
-RESULT_COLUMNS = ("check", "table_name", "column_name", "violations", "passed")
-
-
 @dataclass(frozen=True)
 class RowCheck:
     """A check counting the rows of one table that satisfy `violation` (a predicate

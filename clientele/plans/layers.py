@@ -40,12 +40,3 @@ def overview_of(tables: dict[str, DataFrame], as_of: dt.date | str | None, statu
         as_of=as_of,
         status_rule=status_rule,
     )
-
-
-def with_overview(
-    spark: SparkSession, source_dir: str, as_of: dt.date | str | None, fmt: str = "parquet"
-) -> dict[str, DataFrame]:
-    """All layers plus the product under the documented status rule."""
-    tables = all_layers(spark, source_dir, fmt)
-    tables["customer_overview"] = overview_of(tables, as_of)
-    return tables
