@@ -47,6 +47,20 @@ def read_keyed(spark: SparkSession, path: str, schema: T.StructType, live_only:
     return df.select(*[f.name for f in schema.fields])
 
 
+def _check_layout(spark: SparkSession, path: str, buckets: int) -> None:
+    """A keyed table keeps the bucket count it was created with: it is recorded in a
+    hidden `_layout` folder on first write, and merging with another count (which
+    would put keys in other buckets) is refused."""
+    layout = f"{path}/_layout"
+    try:
+        recorded = spark.read.parquet(layout).collect()[0]["buckets"]
+    except AnalysisException:
+        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").parquet(layout)
+        return
+    if recorded != buckets:
+        raise ValueError(f"{path} was created with {recorded} buckets, not {buckets}")
+
+
 def merge_keyed(
     spark: SparkSession,
     path: str,
@@ -63,6 +77,7 @@ def merge_keyed(
     those buckets must hold afterwards, with `_live`.
     """
     require_checkpoint_dir(spark)
+    _check_layout(spark, path, buckets)
     staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
     # The touched bucket numbers: at most `buckets` small integers.
     touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]

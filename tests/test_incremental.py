@@ -122,3 +122,14 @@ def test_support_stream_counts_status_changes_once(spark, scratch_dir):
     expected = metrics.support_metrics(clean.standardise_tickets(R.tickets(spark, everything))).collect()
     assert canonical(got) == canonical(expected)
     assert (got[0].ticket_counts, got[0].open_tickets_count, got[0].closed_tickets_count) == (3, 2, 1)
+
+
+def test_bucket_count_is_fixed_per_table(spark, scratch_dir):
+    import pytest
+
+    path = os.path.join(scratch_dir, "orders")
+    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[:2]), buckets=4)
+    with pytest.raises(ValueError):
+        incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=8)
+    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=4)
+    assert incremental.read_orders(spark, path).count() == 4
