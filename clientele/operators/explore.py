@@ -158,9 +158,9 @@ def label_distribution(df: DataFrame, col: str, labels: Sequence[str]) -> DataFr
     spark = df.sparkSession
     wanted = spark.createDataFrame([(v,) for v in labels], f"{col} string")
     counts = df.where(F.col(col).isin(list(labels))).groupBy(col).agg(F.count(F.lit(1)).alias("n_customers"))
-    # The label list is a handful of fixed values; broadcasting it is safe.
+    # The counts hold at most one row per label, so broadcasting them is safe.
     return (
-        counts.join(F.broadcast(wanted), on=col, how="right")
+        wanted.join(F.broadcast(counts), on=col, how="left")
         .select(col, F.coalesce(F.col("n_customers"), F.lit(0)).cast("long").alias("n_customers"))
     )
 
@@ -188,7 +188,8 @@ def segment_activity_matrix(
     everything = Window.partitionBy()
     groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     groups = groups.withColumn("total", F.sum("n").over(everything))
-    counts = groups.join(F.broadcast(pairs), on=keys, how="right")
+    # At most one row per (segment, status) value pair found: safe to broadcast.
+    counts = pairs.join(F.broadcast(groups), on=keys, how="left")
     total = F.coalesce(F.max("total").over(everything), F.lit(0))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return counts.select(
