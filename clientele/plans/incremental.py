@@ -1,10 +1,11 @@
 """Keyed tables updated in place by merging batches, without Delta or MERGE INTO.
 
 A keyed table is a Parquet folder partitioned by a hash bucket of its key. Merging
-a batch reads only the buckets the batch touches (partition pruning), resolves
-each key over the stored rows and the batch, and rewrites just those buckets with
-dynamic partition overwrite. Cost therefore follows the size of the batch, not of
-the table. Every resolve rule here is idempotent (merging the same batch again
+a batch reads only the buckets the batch touches (partition pruning) and resolves
+each key over the stored rows and the batch. Buckets where the batch only adds
+rows get those rows appended; buckets where a stored row changes or goes are
+rewritten with dynamic partition overwrite. Writes therefore follow the batch and
+the rows it changes, not the size of the table. Every resolve rule here is idempotent (merging the same batch again
 changes nothing), so a batch replayed after a failure is harmless.
 
 Deleted keys are kept as tombstones (`_live = false`) so a bucket never becomes
@@ -16,6 +17,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,17 +99,31 @@ def merge_keyed(
         )
     except AnalysisException:
         pass
-    merged = resolve(stored_all, staged.drop(BUCKET)).select(*[f.name for f in schema.fields], LIVE)
-    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets))
-    # The new contents of the touched buckets are computed from their old contents;
-    # checkpointing them first means the overwrite no longer reads what it replaces.
-    merged = merged.repartition(BUCKET).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    columns = [*[f.name for f in schema.fields], LIVE]
+    merged = resolve(stored_all, staged.drop(BUCKET)).select(*columns)
+    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
+    before = stored_all.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
+    try:
+        # Buckets where a stored row changes or goes must be rewritten; elsewhere the
+        # batch only adds rows, which are appended. At most `buckets` numbers.
+        dirty = [r[0] for r in before.exceptAll(merged).select(BUCKET).distinct().collect()]
+        clean = ~F.col(BUCKET).isin(dirty) if dirty else F.lit(True)
+        # Both parts are checkpointed before writing, so no write reads what it
+        # changes; the appended part is only the batch's new rows.
+        added = merged.where(clean).exceptAll(before.where(clean)).repartition(BUCKET).checkpoint(eager=True)
+        rewritten = None
+        if dirty:
+            rewritten = merged.where(F.col(BUCKET).isin(dirty)).repartition(BUCKET).checkpoint(eager=True)
+    finally:
+        merged.unpersist()
+    added.write.mode("append").partitionBy(BUCKET).parquet(path)
+    if rewritten is not None:
+        (
+            rewritten.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
 
 
 def read_touched(
