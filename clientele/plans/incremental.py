@@ -126,6 +126,19 @@ def merge_keyed(
         )
 
 
+def compact_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int) -> None:
+    """Rewrite every bucket of the keyed table at `path` as one file of its rows,
+    dropping tombstones, to undo the small files that appends leave. A bucket left
+    with tombstones only keeps them (they hide nothing live). Run it between merges,
+    not during one."""
+    require_checkpoint_dir(spark)
+    _check_layout(spark, path, buckets)
+    full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+    rows = spark.read.schema(full).parquet(path).where(F.col(LIVE))
+    rows = rows.repartition(BUCKET).checkpoint(eager=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+
+
 def read_touched(
     spark: SparkSession,
     path: str,

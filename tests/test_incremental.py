@@ -133,3 +133,16 @@ def test_bucket_count_is_fixed_per_table(spark, scratch_dir):
         incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=8)
     incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=4)
     assert incremental.read_orders(spark, path).count() == 4
+
+
+def test_compaction_keeps_rows(spark, scratch_dir):
+    from clientele.sources.schemas import ORDERS as ORDER_SCHEMA
+
+    path = os.path.join(scratch_dir, "orders")
+    for i in range(len(ORDERS)):
+        incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[i:i + 1]), buckets=4)
+    before = canonical(incremental.read_orders(spark, path).collect())
+    incremental.compact_keyed(spark, path, ORDER_SCHEMA, ["order_id"], 4)
+    assert canonical(incremental.read_orders(spark, path).collect()) == before
+    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS), buckets=4)
+    assert canonical(incremental.read_orders(spark, path).collect()) == before
