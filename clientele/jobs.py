@@ -145,14 +145,14 @@ EXAMPLE_STATUSES = ("ACTIVE", "DORMANT")
 EXAMPLE_CUSTOMER = "C0000000008"
 
 
-def search_customers(spark: SparkSession, source_dir: str, term: str = EXAMPLE_TERM) -> DataFrame:
+def search_customers(spark: SparkSession, source_dir: str, term: str = EXAMPLE_TERM, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers whose id, names or e-mail contain the term, case-insensitively."""
-    return explore_ops.search_customers(_overview(spark, source_dir), term)
+    return explore_ops.search_customers(_overview(spark, source_dir, as_of), term)
 
 
-def search_customers_regex(spark: SparkSession, source_dir: str, pattern: str = EXAMPLE_PATTERN) -> DataFrame:
+def search_customers_regex(spark: SparkSession, source_dir: str, pattern: str = EXAMPLE_PATTERN, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers whose id, names or e-mail match a regular expression."""
-    return explore_ops.search_customers(_overview(spark, source_dir), pattern, regex=True)
+    return explore_ops.search_customers(_overview(spark, source_dir, as_of), pattern, regex=True)
 
 
 def filter_customers(
@@ -161,50 +161,51 @@ def filter_customers(
     segments=EXAMPLE_SEGMENTS,
     statuses=EXAMPLE_STATUSES,
     status_col: str = "customer_activity_status",
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """Customers in the given segments and activity statuses."""
-    return explore_ops.filter_customers(_overview(spark, source_dir), segments, statuses, status_col)
+    return explore_ops.filter_customers(_overview(spark, source_dir, as_of), segments, statuses, status_col)
 
 
-def customer_profile(spark: SparkSession, source_dir: str, customer_id: str = EXAMPLE_CUSTOMER) -> DataFrame:
+def customer_profile(spark: SparkSession, source_dir: str, customer_id: str = EXAMPLE_CUSTOMER, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One customer's product row with a display label."""
-    return explore_ops.customer_profile(_overview(spark, source_dir), customer_id)
+    return explore_ops.customer_profile(_overview(spark, source_dir, as_of), customer_id)
 
 
-def rank_by_spend(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+def rank_by_spend(spark: SparkSession, source_dir: str, k: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers ranked by total spend, highest first; all of them unless k is given."""
-    return explore_ops.rank_by_spend(_overview(spark, source_dir), k)
+    return explore_ops.rank_by_spend(_overview(spark, source_dir, as_of), k)
 
 
-def preview_customer_overview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+def preview_customer_overview(spark: SparkSession, source_dir: str, n: int = 5, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The first n product rows by customer id."""
-    return explore_ops.preview(_overview(spark, source_dir), n)
+    return explore_ops.preview(_overview(spark, source_dir, as_of), n)
 
 
-def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def facet_values(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct segments and activity statuses offered as filter choices."""
-    return explore_ops.facet_values(_overview(spark, source_dir))
+    return explore_ops.facet_values(_overview(spark, source_dir, as_of))
 
 
-def segment_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers per value segment, every segment listed."""
-    return explore_ops.segment_distribution(_overview(spark, source_dir))
+    return explore_ops.segment_distribution(_overview(spark, source_dir, as_of))
 
 
-def activity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def activity_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers per documented activity status, every status listed."""
-    return explore_ops.activity_distribution(_overview(spark, source_dir))
+    return explore_ops.activity_distribution(_overview(spark, source_dir, as_of))
 
 
-def coded_status_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+def coded_status_distribution(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers per 30/90-day recency status, every status listed."""
-    coded = overview_of(_layers(spark, source_dir), DEFAULT_AS_OF, status_rule="coded")
+    coded = overview_of(_layers(spark, source_dir), as_of, status_rule="coded")
     return explore_ops.label_distribution(coded, "customer_status", RECENCY_STATUSES)
 
 
-def segment_activity_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_activity_matrix(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Customers and their share for every segment and activity status pair."""
-    return explore_ops.segment_activity_matrix(_overview(spark, source_dir))
+    return explore_ops.segment_activity_matrix(_overview(spark, source_dir, as_of))
 
 
 def match_summary(
@@ -213,9 +214,10 @@ def match_summary(
     term: str = EXAMPLE_TERM,
     segments=EXAMPLE_SEGMENTS,
     statuses=(),
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """How many customers match a search and filters, out of how many."""
-    return explore_ops.match_summary(_overview(spark, source_dir), term, segments, statuses)
+    return explore_ops.match_summary(_overview(spark, source_dir, as_of), term, segments, statuses)
 
 
 def customer_search_list(
@@ -225,9 +227,10 @@ def customer_search_list(
     segments=(),
     statuses=("ACTIVE",),
     k: int | None = 20,
+    as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
     """The search page's list: matching customers ranked by spend, top k."""
-    return explore_ops.customer_search_list(_overview(spark, source_dir), term, segments, statuses, k)
+    return explore_ops.customer_search_list(_overview(spark, source_dir, as_of), term, segments, statuses, k)
 
 
 # Profiling of the raw sources -------------------------------------------------
@@ -409,11 +412,11 @@ def check_no_orders_zero_spend(spark: SparkSession, source_dir: str) -> DataFram
 # Exports ----------------------------------------------------------------------
 
 
-def export_customer_overview_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_customer_overview_csv(spark: SparkSession, source_dir: str, out_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the product as a headed CSV folder and return it read back with the
     product's column types. Without `out_dir`, a new folder under the run's work
     folder is used."""
-    return export_csv(_overview(spark, source_dir), out_dir or work_path(spark, "customer_overview_csv"))
+    return export_csv(_overview(spark, source_dir, as_of), out_dir or work_path(spark, "customer_overview_csv"))
 
 
 def csv_round_trip_customers(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
