@@ -89,3 +89,18 @@ def test_other_sources_keep_every_row(spark):
     out = clean.standardise_tickets(t).collect()
     assert len(out) == 2
     assert (out[0].customer_id, out[0].category, out[0].ticket_status) == (" C1", "PAYMENT", "OPEN")
+
+
+def test_dedup_does_not_depend_on_partitioning(spark):
+    from clientele.sources.files import read_sources
+
+    from .compare import canonical
+    from .conftest import data_dir
+
+    sources = read_sources(spark, data_dir("sf0.01"))
+    shuffled = {n: df.repartition(13).orderBy(F.rand(7)) for n, df in sources.items()}
+    for build in (
+        lambda s: clean.dedup_customers(clean.standardise_customers(s["customers"])),
+        lambda s: clean.latest_orders(s["customer_orders"]),
+    ):
+        assert canonical(build(sources).collect()) == canonical(build(shuffled).collect())
