@@ -43,3 +43,22 @@ def test_refresh_twice_gives_same_tables(spark, scratch_dir):
     inventory = {r.table_name: (r.layer, r.row_count) for r in refresh.table_inventory(spark, "refresh_test").collect()}
     assert inventory["customer_overview"][0] == "customer_overview"
     assert inventory["bronze_web_events"] == ("bronze", read_source(spark, source, "web_events").count())
+
+
+def test_refresh_restarted_after_a_stop(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    csv_dir = os.path.join(scratch_dir, "sources")
+    for name in SOURCE_SCHEMAS:
+        write_csv(read_source(spark, source, name), os.path.join(csv_dir, name))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS restart_clean LOCATION '{scratch_dir}/clean'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS restart_stopped LOCATION '{scratch_dir}/stopped'")
+    clean_report = refresh.refresh(spark, csv_dir, "restart_clean", "2026-07-01").collect()
+    # A run that stopped after the silver layer, then a full run.
+    refresh.load_bronze(spark, csv_dir, "restart_stopped").collect()
+    refresh.build_silver(spark, "restart_stopped").collect()
+    restarted_report = refresh.refresh(spark, csv_dir, "restart_stopped", "2026-07-01").collect()
+    assert canonical(clean_report) == canonical(restarted_report)
+    clean_tables = refresh.stored_tables(spark, "restart_clean")
+    restarted_tables = refresh.stored_tables(spark, "restart_stopped")
+    for name, df in clean_tables.items():
+        assert canonical(df.collect()) == canonical(restarted_tables[name].collect()), name
