@@ -184,8 +184,8 @@ def orphans(
     child_keys = child.select(key).where(F.col(key).isNotNull()).distinct()
     orphan_keys = materialize(child_keys.join(parent_keys, on=key, how="left_anti"))
     if orphan_keys.count() > broadcast_limit:
-        return child.join(parent_keys, on=key, how="left_anti")
-    found = child.join(F.broadcast(orphan_keys), on=key, how="left_semi")
+        return child.join(parent_keys, on=key, how="left_anti").select(*child.columns)
+    found = child.join(F.broadcast(orphan_keys), on=key, how="left_semi").select(*child.columns)
     return found.unionByName(child.where(F.col(key).isNull()))
 
 
