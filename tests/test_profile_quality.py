@@ -109,3 +109,18 @@ def test_orphan_listing_same_with_and_without_broadcast(spark):
     rows = sorted(map(tuple, small.collect()), key=str)
     assert rows == sorted(map(tuple, shuffled.collect()), key=str)
     assert sorted(r[0] for r in rows) == ["O2", "O3", "O4"]
+
+
+def test_profile_sources_agrees_with_the_single_profiles(spark):
+    sources = read_sources(spark, data_dir("odd"))
+    combined = {(r.table_name, r.column_name): r for r in profile.profile_sources(sources).collect()}
+    shape = {r.table_name: r for r in profile.profile_shape(sources).collect()}
+    dups = {r.table_name: r.n_duplicates for r in profile.profile_duplicates(sources).collect()}
+    nulls = {(r.table_name, r.column_name): r.n_nulls for r in profile.profile_nulls(sources).collect()}
+    types = {(r.table_name, r.column_name): (r.position, r.data_type) for r in profile.profile_types(sources).collect()}
+    assert set(combined) == set(nulls) == set(types) and len(combined) == 28
+    for key, r in combined.items():
+        assert (r.position, r.data_type) == types[key]
+        assert r.n_nulls == nulls[key]
+        assert r.n_rows == shape[key[0]].n_rows
+        assert r.n_duplicates == dups[key[0]]
