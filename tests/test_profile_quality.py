@@ -124,3 +124,16 @@ def test_profile_sources_agrees_with_the_single_profiles(spark):
         assert r.n_nulls == nulls[key]
         assert r.n_rows == shape[key[0]].n_rows
         assert r.n_duplicates == dups[key[0]]
+
+
+def test_row_count_check_counts_the_difference(spark):
+    three = R.orders(spark, [("O1", "C1", None, 1.0, "X")] * 3)
+    one = R.orders(spark, [("O1", "C1", None, 1.0, "X")])
+    diff = quality.check_row_count(one, three, "bronze_orders").collect()[0]
+    assert (diff.violations, diff.passed) == (2, False)
+    fewer = quality.check_row_count(one, three, "silver_customers_dedup", at_most=True).collect()[0]
+    assert (fewer.violations, fewer.passed) == (0, True)
+    more = quality.check_row_count(three, one, "silver_customers_dedup", at_most=True).collect()[0]
+    assert (more.violations, more.passed) == (2, False)
+    empty = quality.check_row_count(R.orders(spark, []), R.orders(spark, []), "x").collect()[0]
+    assert (empty.violations, empty.passed) == (0, True)
