@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.llm import languages, near_copies, packing, secrets, token_files
+from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, token_files, vector_copies
 from clientele.session import work_path
 
 
@@ -58,3 +58,41 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     doc_id in it, and whether it is the one to keep. Runs at call time."""
     found = near_copies.near_copies(table(spark, folder, "documents"))
     return found.select("doc_id", "component", (F.col("doc_id") == F.col("component")).alias("kept"), "copies")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def vector_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all vectors. Runs at call time."""
+    return vector_copies.vector_copies(table(spark, folder, "embeddings"))
+
+
+def nearest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector the five others of highest inner product."""
+    return pivot_search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Conversations formatted as a prefix tree and read back from it: for each its
+    number of turns, and the length and SHA-256 of its turns, of the text to learn and
+    of all formatted text. Runs at call time."""
+    path = tokenizer("byte_bpe_50k.json")
+    found = chat_tree.read_back(*chat_tree.prefix_tree(turns, path), path)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(said, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents encoded and decoded, those with common passages sharing the work.
+    Passages are found at call time."""
+    return chunk_reuse.encode_shared(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
