@@ -123,6 +123,26 @@ def _decoder(tokenizer: str):
     return lambda ids: b" ".join(map(names.__getitem__, ids.tolist()))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed, since all of them are shuffled once."""
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch, raw, at in blocks(batches, "text"):
+        data = memoryview(raw.tobytes())
+        packed = pa.array([codec.compress(data[a:b], asbytes=True) for a, b in zip(at.tolist(), at[1:].tolist())], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), pa.array(np.diff(at)), packed], names=["digest", "size", "packed"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Blocks of the texts that `_packed` compressed."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for i in range(0, batch.num_rows, 500):
+            b = batch.slice(i, 500)
+            texts = [codec.decompress(z, n, asbytes=True) for z, n in zip(b.column("packed").to_pylist(), b.column("size").to_pylist())]
+            whole = b.append_column("text", pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+            yield from blocks(iter([whole]), "text")
+
+
 def encode_shared(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", with_ids: bool = False) -> DataFrame:
     """(key, n_tokens, ids_sha256, decoded_sha256) for every row of `docs`, and if wanted
     the ids and the decoded text. The digests are those of the ids as little-endian
@@ -132,15 +152,18 @@ def encode_shared(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     or repeat."""
     width = np.dtype("<u2" if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
     whole = F.coalesce(text, F.lit(""))
-    rows = docs.select(F.col(key).alias("key"), whole.alias("text"), F.unhex(F.sha2(whole, 256)).alias("digest"))
-    marks = _marks(rows.select("digest", "text"), tokenizer).select("digest", F.explode("chunks").alias("c")).select("digest", "c.*")
+    rows = docs.select(F.col(key).alias("key"), whole.alias("text"), F.coalesce(F.unhex(F.sha2(whole, 256)), F.lit(b"")).alias("digest"))
+    marks = _marks(rows.select("digest", "text"), tokenizer).select("digest", F.explode("chunks").alias("c"))
+    marks = materialize(marks.select("digest", "c.*"))
     held = marks.groupBy("hash").agg(F.min("digest").alias("owner"), F.max("digest").alias("other")).where("owner <> other").select("hash", "owner")
     shared = materialize(marks.join(held, "hash").distinct())
-    texts = rows.groupBy("digest").agg(F.min("text").alias("text"))
+    packed = rows.select("digest", "text").mapInArrow(_packed, "digest binary, size long, packed binary")
+    packed = packed.withColumn("digest", F.coalesce("digest", F.lit(b"")))  # never null: both joins below then share one shuffle
+    texts = packed.groupBy("digest").agg(F.min(F.struct("size", "packed")).alias("t")).select("digest", "t.*")
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        for batch, raw, at in blocks(batches, "text"):
+        for batch, raw, at in _unpacked(batches):
             chunks = batch.column("chunks").to_pylist()
             parts = [(at[r] + c["start"], at[r] + c["end"]) for r, own in enumerate(chunks) for c in own]
             ids = [i.astype(width).tobytes() for i in _encoded(encode, raw, parts)]
@@ -148,12 +171,12 @@ def encode_shared(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: st
 
     owned = shared.where("digest = owner").groupBy("hash").agg(F.min(F.struct("digest", "start", "end")).alias("c")).select("hash", "c.*")
     owned = owned.groupBy("digest").agg(F.collect_list(F.struct("start", "end", "hash")).alias("chunks"))
-    encoded = texts.join(owned, "digest").select("text", "chunks").mapInArrow(own, "hash binary, ids binary")
+    encoded = texts.join(owned, "digest").select("size", "packed", "chunks").mapInArrow(own, "hash binary, ids binary")
     given = shared.join(encoded, "hash").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("start", "end", "ids"))).alias("chunks"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, decode = encoder(tokenizer), _decoder(tokenizer)
-        for batch, raw, at in blocks(batches, "text"):
+        for batch, raw, at in _unpacked(batches):
             known = [[(c["start"], c["end"], np.frombuffer(c["ids"], width)) for c in own or []] for own in batch.column("chunks").to_pylist()]
             ids = [i.astype("<u4") for i in joined(encode, raw, at, known)]
             said = [decode(i) for i in ids]
