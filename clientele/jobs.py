@@ -26,7 +26,7 @@ from clientele.operators.metrics import build_gold
 from clientele.plans.layers import all_layers, overview_of
 from clientele.plans.refresh import export_csv
 from clientele.session import work_path
-from clientele.sources.files import bronze_from_sources, read_sources
+from clientele.sources.files import bronze_from_sources, read_sources, stored_sources
 
 # Reporting day of the bundled source extracts: their calendar ends mid-2026, so
 # statuses are counted to 2026-07-01. Pass `as_of` to report on another day.
@@ -107,6 +107,11 @@ def engagement_discovered_pivot(spark: SparkSession, source_dir: str) -> DataFra
     return metrics_ops.engagement_pivot(_layers(spark, source_dir)["silver_web_events"])
 
 
+def order_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: orders, and the shares cancelled, pending, completed and delivered."""
+    return metrics_ops.order_status_mix(_layers(spark, source_dir)["silver_orders"])
+
+
 # Product --------------------------------------------------------------------
 
 
@@ -226,10 +231,10 @@ def customer_search_list(
     term: str = "mail",
     segments=(),
     statuses=("ACTIVE",),
-    k: int | None = 20,
+    k: int | None = None,
     as_of=DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The search page's list: matching customers ranked by spend, top k."""
+    """The search page's list: matching customers ranked by spend, the top k or all."""
     return explore_ops.customer_search_list(_overview(spark, source_dir, as_of), term, segments, statuses, k)
 
 
@@ -242,22 +247,22 @@ def _sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows and columns of each raw source."""
-    return profile_ops.profile_shape(_sources(spark, source_dir))
+    return profile_ops.profile_shape(stored_sources(spark, source_dir))
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing values per column of each raw source."""
-    return profile_ops.profile_nulls(_sources(spark, source_dir))
+    return profile_ops.profile_nulls(stored_sources(spark, source_dir))
 
 
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full-row repeats per raw source."""
-    return profile_ops.profile_duplicates(_sources(spark, source_dir))
+    return profile_ops.profile_duplicates(stored_sources(spark, source_dir))
 
 
 def profile_types(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Declared column types of each raw source."""
-    return profile_ops.profile_types(_sources(spark, source_dir))
+    """Column types of each raw source as stored."""
+    return profile_ops.profile_types(stored_sources(spark, source_dir))
 
 
 def profile_invalid_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,12 +277,12 @@ def profile_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct values per column of each raw source."""
-    return profile_ops.approx_distinct_profile(_sources(spark, source_dir))
+    return profile_ops.approx_distinct_profile(stored_sources(spark, source_dir))
 
 
 def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape, types, missing values and repeats of every raw source in one report."""
-    return profile_ops.profile_sources(_sources(spark, source_dir))
+    return profile_ops.profile_sources(stored_sources(spark, source_dir))
 
 
 # Integrity and quality ----------------------------------------------------------
@@ -350,8 +355,9 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Required columns exist on bronze customers and on the product."""
-    return _check("columns", spark, source_dir)
+    """Required columns exist on the accounts as stored and on the product."""
+    tables = {"bronze_customers": stored_sources(spark, source_dir)["customers"], "customer_overview": _overview(spark, source_dir)}
+    return quality_ops.check_family("columns", tables, {})
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:

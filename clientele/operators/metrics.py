@@ -9,13 +9,13 @@ unlike several `count_distinct` calls in one aggregate.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.money import exact_sum
+from clientele.functions.text import norm
 
 # Ticket statuses that get a count of their own, with the count's column name.
 TICKET_STATUS_COLUMNS = {
@@ -136,45 +136,56 @@ def engagement_metrics(events: DataFrame) -> DataFrame:
     )
 
 
-# Most distinct values a discovered pivot turns into columns.
-MAX_PIVOT_VALUES = 1000
-
-
-def discovered_values(events: DataFrame, col: str, max_values: int = MAX_PIVOT_VALUES) -> list[str]:
-    """Sorted distinct non-null values of a column, each of which becomes a column.
-    At most `max_values + 1` values reach the driver; more than `max_values` is an
-    error rather than a silently shortened result."""
-    rows = events.where(F.col(col).isNotNull()).select(col).distinct().orderBy(col).limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; pass the values to pivot on")
-    return [r[0] for r in rows]
-
-
-def _identifier(value: str) -> str:
-    """A value as a lower-case column name part: runs of characters other than
-    letters and digits become one underscore."""
-    return re.sub(r"[^0-9a-z]+", "_", value.lower()).strip("_") or "blank"
+def discovered_values(events: DataFrame, col: str) -> list[str]:
+    """Sorted distinct non-null values of a column, each of which becomes a column."""
+    return sorted(r[0] for r in events.where(F.col(col).isNotNull()).select(col).distinct().collect())
 
 
 def engagement_pivot(events: DataFrame, types: list[str] | None = None, channels: list[str] | None = None) -> DataFrame:
-    """Per customer, distinct events for every event type and channel, one column
-    each: `<type>_events` and `<channel>_channel_events`, lower-cased, with other
-    characters than letters and digits turned into underscores.
+    """Per customer, distinct events for every event type and channel, in columns named
+    `type_` or `channel_` and the exact value.
 
     With `types` or `channels` left out, the values found in the data are used, the
     way a pivot without a value list works. Counts are 0 when absent, and the
     customer's total `web_events` counts every distinct event.
     """
-    if types is None:
-        types = discovered_values(events, "event_type")
-    if channels is None:
-        channels = discovered_values(events, "channel")
-    flags = {f"{_identifier(t)}_events": F.col("event_type") == t for t in types}
-    flags.update({f"{_identifier(c)}_channel_events": F.col("channel") == c for c in channels})
-    if len(flags) != len(types) + len(channels):
-        raise ValueError("event types and channels give clashing column names")
+    types = discovered_values(events, "event_type") if types is None else types
+    channels = discovered_values(events, "channel") if channels is None else channels
+    tests = {f"type_{t}": F.col("event_type") == t for t in types} | {f"channel_{c}": F.col("channel") == c for c in channels}
+    flags = {f"_flag{i}": test for i, test in enumerate(tests.values())}  # values may hold dots and the like
     per_event = id_facts(events, "event_id", "event_date", flags)
-    return customer_totals(per_event, "event_id", "web_events", "first_event_date", "last_event_date", flags)
+    totals = customer_totals(per_event, "event_id", "web_events", "first_event_date", "last_event_date", flags)
+    return totals.withColumnsRenamed(dict(zip(flags, tests)))
+
+
+def payment_metrics(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer, through the paid order: how many payments succeeded, failed and were
+    refunded, and their amounts.
+
+    Expects the silver tables. Rows with one payment id are copies and count once; a
+    cancelled order counts; payments without a known order or customer are left out. A
+    payment of another status counts in no column, but its customer has a row."""
+    statuses = {"SUCCESS": "successful", "FAILED": "failed", "REFUNDED": "refunded"}
+    owners = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
+    once = payments.where(F.col("order_id").isNotNull()).dropDuplicates(["payment_id"])
+    amount = F.coalesce("payment_amount", F.lit(0.0))
+    paid = once.join(owners, "order_id").select(
+        "customer_id", "payment_status", *(F.when(F.col("payment_status") == s, amount).alias(name) for s, name in statuses.items())
+    )
+    return paid.groupBy("customer_id").agg(
+        *(F.count(name).alias(f"{name}_payments") for name in statuses.values()),
+        *(F.coalesce(exact_sum(name), F.lit(0.0)).alias(f"{name}_amount") for name in statuses.values()),
+    )
+
+
+def order_status_mix(orders: DataFrame) -> DataFrame:
+    """Per customer, orders and the share of them whose latest valid version is
+    cancelled, pending, completed or delivered. Expects the silver orders; rows without
+    an order or customer id are ignored."""
+    status = norm("order_status")
+    known = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+    share = lambda s: (F.count_if(F.coalesce(status == s, F.lit(False))) / F.count("*")).alias(f"{s.lower()}_share")
+    return known.groupBy("customer_id").agg(F.count("*").alias("n_orders"), *map(share, ("CANCELLED", "PENDING", "COMPLETED", "DELIVERED")))
 
 
 def build_gold(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.status import ACTIVITY_STATUSES, SEGMENTS
-from clientele.session import materialize, run_concurrently
+from clientele.session import run_concurrently
 from clientele.sources.schemas import BRONZE_SOURCES
 
 @dataclass(frozen=True)
@@ -156,37 +156,15 @@ def check_unique(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
     return _result(counted, "unique", table, list(keys), F.col("n"))
 
 
-# Largest number of orphan keys that is broadcast to filter the child table.
-ORPHAN_KEYS_BROADCAST_LIMIT = 1_000_000
-
-
 def _parent_keys(parent: DataFrame, key: str, parent_key: str | None) -> DataFrame:
     return parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
-def orphans(
-    child: DataFrame,
-    parent: DataFrame,
-    key: str,
-    parent_key: str | None = None,
-    broadcast_limit: int = ORPHAN_KEYS_BROADCAST_LIMIT,
-) -> DataFrame:
-    """Child rows whose key equals no parent key; a null key is always an orphan.
-
-    The orphan keys are found first, from the child's distinct keys (folded before
-    the shuffle, so a key held by many rows costs one row) against the parent keys.
-    When there are at most `broadcast_limit` of them, they are broadcast and the
-    child is filtered where it is read, without shuffling its rows; beyond that the
-    child is anti-joined with the parent keys by a shuffle, where adaptive execution
-    splits a skewed partition.
-    """
-    parent_keys = _parent_keys(parent, key, parent_key)
-    child_keys = child.select(key).where(F.col(key).isNotNull()).distinct()
-    orphan_keys = materialize(child_keys.join(parent_keys, on=key, how="left_anti"))
-    if orphan_keys.count() > broadcast_limit:
-        return child.join(parent_keys, on=key, how="left_anti").select(*child.columns)
-    found = child.join(F.broadcast(orphan_keys), on=key, how="left_semi").select(*child.columns)
-    return found.unionByName(child.where(F.col(key).isNull()))
+def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose key equals no parent key; a null key is always an orphan. One
+    anti join at every size; adaptive execution picks its kind and splits a partition
+    that a frequent key fills."""
+    return child.join(_parent_keys(parent, key, parent_key), on=key, how="left_anti").select(*child.columns)
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

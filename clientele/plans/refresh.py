@@ -108,6 +108,13 @@ def build_gold(spark: SparkSession, database: str | None = None) -> DataFrame:
     return _report(spark, {t: gold[t] for t in GOLD_TABLES})
 
 
+def build_payment_metrics(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """Write gold_customer_payments from the silver payments and orders and return it as
+    stored."""
+    found = metrics.payment_metrics(read_table(spark, "silver_payments", database), read_table(spark, "silver_orders", database))
+    return save_table(found, "gold_customer_payments", database)
+
+
 def build_customer_overview(
     spark: SparkSession,
     database: str | None = None,
@@ -184,4 +191,4 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFra
     nulls return as nulls and dates are written as ISO yyyy-mm-dd. An existing
     `path` is an error unless `mode="overwrite"`."""
     write_csv(df, path, mode)
-    return read_csv(df.sparkSession, path, df.schema)
+    return read_csv(df.sparkSession, path, df.schema, keep_empty=True)

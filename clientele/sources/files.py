@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.sources.schemas import BRONZE_SOURCES, SOURCE_SCHEMAS
@@ -42,24 +43,38 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     multiline: bool = False,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read headed CSV. With a schema, types are declared; without, they are inferred.
 
-    Declaring the schema is what keeps phone numbers with a leading zero as text.
+    Declaring the schema is what keeps phone numbers with a leading zero as text. Its
+    columns are found by the names in the header, in any order; columns that only the
+    file has are left out, and those that it lacks are null. All files of a folder must
+    have the same header.
     `multiline=True` allows line breaks inside quoted values, at the price of reading
-    each file in a single task, so it is off by default.
+    each file in a single task, so it is off by default. `keep_empty=True` reads a
+    quoted empty value as empty text instead of null.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multiline).lower())
+    if keep_empty:
+        reader = reader.option("nullValue", "\u0000")  # never in a file, so only missing values are null
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    header = reader.csv(path).columns
+    declared = {f.name: f for f in schema}
+    held = T.StructType([declared.get(name, T.StructField(name, T.StringType())) for name in header])
+    return with_declared_columns(reader.option("enforceSchema", "false").schema(held).csv(path), schema)
+
+
+def with_declared_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns in their order and types; one that `df` lacks is null."""
+    return df.select([(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged.
 
-    The one value that does not survive is empty text, which reads back as null,
-    since an empty field means null. By default an existing `path` is an error;
+    Empty text is written in quotes; it reads back as null unless `keep_empty` is set. By default an existing `path` is an error;
     pass `mode="overwrite"` to replace it.
     """
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
@@ -83,11 +98,15 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
     if fmt == "csv":
         return read_csv(spark, path, schema)
     if fmt == "parquet":
-        df = spark.read.parquet(path)
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return with_declared_columns(spark.read.parquet(path), schema)
     raise ValueError(f"unknown source format {fmt!r}")
 
 
+def stored_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The five Parquet extracts with the columns and types that they are stored with."""
+    return {name: spark.read.parquet(source_path(source_dir, name, "parquet")) for name in SOURCE_SCHEMAS}
+
+
 def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The five raw sources, keyed by source name."""
     return {name: read_source(spark, source_dir, name, fmt) for name in SOURCE_SCHEMAS}

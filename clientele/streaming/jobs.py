@@ -103,6 +103,18 @@ def _marker_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _first_epoch(spark: SparkSession, state_root: str, checkpoint_path: str) -> int:
+    """Added to a stream's batch numbers, which start at 0 in every new checkpoint, so
+    that a table can tell a repeated batch from the first one of another checkpoint."""
+    stream = spark.read.text(f"{checkpoint_path}/metadata").first()[0]  # holds the checkpoint's id
+    path = f"{state_root}/streams"
+    known = {r["stream"]: r["first"] for r in spark.read.parquet(path).collect()} if _marker_exists(spark, path) else {}
+    if stream not in known:
+        known[stream] = len(known) << 40
+        spark.createDataFrame([(stream, known[stream])], "stream string, first long").write.mode("append").parquet(path)
+    return known[stream]
+
+
 def stream_engagement_metrics(
     spark: SparkSession,
     source_dir: str,
@@ -281,6 +293,7 @@ def stream_order_metrics(
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        epoch_id += _first_epoch(spark, state_root, checkpoint_path)
         valid = clean.valid_orders(batch).persist()
         try:
             changes_path = f"{state_root}/changes/epoch={epoch_id}"

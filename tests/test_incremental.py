@@ -146,3 +146,11 @@ def test_compaction_keeps_rows(spark, scratch_dir):
     assert canonical(incremental.read_orders(spark, path).collect()) == before
     incremental.upsert_orders(spark, path, R.orders(spark, ORDERS), buckets=4)
     assert canonical(incremental.read_orders(spark, path).collect()) == before
+
+
+def test_order_stream_goes_on_under_a_new_checkpoint(spark, scratch_dir):
+    for i in (1, 2):
+        R.orders(spark, [(f"O{i}", "C1", R.D(2026, 1, i), 10.0, "COMPLETED")]).write.mode("append").parquet(f"{scratch_dir}/in")
+        streams.stream_order_metrics(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/checkpoint{i}")
+    row = streams.read_order_metrics(spark, f"{scratch_dir}/state").first()
+    assert (row.total_orders, row.total_spend) == (2, 20.0)

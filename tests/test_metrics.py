@@ -83,15 +83,35 @@ def test_discovered_pivot_matches_brute_force(spark):
         d = expected.setdefault(cid, {"web_events": set()})
         d["web_events"].add(eid)
         if typ:
-            d.setdefault(f"{typ.lower()}_events", set()).add(eid)
+            d.setdefault(f"type_{typ}", set()).add(eid)
         if ch:
-            d.setdefault(f"{ch.lower()}_channel_events", set()).add(eid)
-    cols = {"login_events", "checkout_events", "web_channel_events", "kiosk_channel_events", "mobile_channel_events"}
+            d.setdefault(f"channel_{ch}", set()).add(eid)
+    cols = {"type_LOGIN", "type_CHECKOUT", "channel_WEB", "channel_KIOSK", "channel_MOBILE"}
     for cid, d in expected.items():
         for col in cols | {"web_events"}:
             assert out[cid][col] == len(d.get(col, ())), (cid, col)
 
 
+def test_discovered_pivot_keeps_values_apart(spark):
+    raw = [(f"E{i}", "C1", None, typ, "WEB") for i, typ in enumerate(("WEB", "购买", "浏览", "A.B", "A B"))]
+    row = metrics.engagement_pivot(R.events(spark, raw)).collect()[0].asDict()
+    assert all(row[f"type_{typ}"] == 1 for *_, typ, _ in raw) and row["channel_WEB"] == 5
+
+
+def test_payments_count_through_the_order(spark):
+    orders = R.orders(spark, [("O1", "C1", None, 1.0, "CANCELLED"), ("O2", None, None, 1.0, "X"), ("O3", "C2", None, 1.0, "X")])
+    paid = [("P1", "O1", 5.0, "SUCCESS"), ("P1", "O1", 5.0, "SUCCESS"), ("P2", "O1", None, "FAILED"), ("P3", "O2", 1.0, "SUCCESS"),
+            ("P4", "O9", 1.0, "SUCCESS"), ("P5", None, 1.0, "SUCCESS"), ("P6", "O3", 2.0, None), ("P7", "O1", 0.1, "SUCCESS")]
+    payments = spark.createDataFrame(paid, "payment_id string, order_id string, payment_amount double, payment_status string")
+    rows = sorted(map(tuple, metrics.payment_metrics(payments, orders).collect()))
+    assert rows == [("C1", 2, 1, 0, 5.1, 0.0, 0.0), ("C2", 0, 0, 0, 0.0, 0.0, 0.0)]
+
+
+def test_order_status_shares(spark):
+    orders = R.orders(spark, [("O1", "C1", None, 1.0, " cancelled"), ("O2", "C1", None, 1.0, None), (None, "C1", None, 1.0, "PENDING"), ("O3", None, None, 1.0, "X")])
+    assert list(map(tuple, metrics.order_status_mix(orders).collect())) == [("C1", 2, 0.5, 0.0, 0.0, 0.0)]
+
+
 def test_gold_plans_have_no_expand_or_join(spark):
     e = clean.standardise_web_events(R.events(spark, [("E1", "C1", R.D(2026, 1, 1), "LOGIN", "WEB")]))
     t = clean.standardise_tickets(R.tickets(spark, [("T1", "C1", R.D(2026, 1, 1), "A", "OPEN")]))

@@ -35,11 +35,10 @@ def test_overview_scans_only_needed_columns_and_pushes_filters(spark):
 
 
 def test_top_k_needs_no_global_sort(spark):
-    plan = plan_of(jobs.customer_search_list(spark, data_dir("sf0.001")))
+    plan = plan_of(jobs.customer_search_list(spark, data_dir("sf0.001"), k=20))
     assert "TakeOrderedAndProject" in plan
 
 
-def test_orphan_rows_do_not_shuffle_the_child(spark):
+def test_orphans_are_one_anti_join(spark):
     plan = plan_of(jobs.orphan_events(spark, data_dir("sf0.001")))
-    assert "BroadcastHashJoin" in plan
-    assert "Exchange hashpartitioning" not in plan
+    assert plan.count("LeftAnti") == 1 and plan.count("ReadSchema") == 2

@@ -99,15 +99,11 @@ def test_suite_has_41_rows_and_layers(spark):
     assert ("foreign_key", "silver_orders") in failing
 
 
-def test_orphan_listing_same_with_and_without_broadcast(spark):
+def test_orphans_are_rows_without_an_equal_key(spark):
     parent = R.customers(spark, [R.account("C1"), R.account("C2")])
     child = R.orders(spark, [("O1", "C1", None, 1.0, "X")] * 3 + [("O2", None, None, 1.0, "X"),
                                                                   ("O3", "C1 ", None, 1.0, "X"), ("O4", "C9", None, 2.0, "X")])
-    small = quality.orphans(child, parent, "customer_id")
-    shuffled = quality.orphans(child, parent, "customer_id", broadcast_limit=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    rows = sorted(map(tuple, small.collect()), key=str)
-    assert rows == sorted(map(tuple, shuffled.collect()), key=str)
+    rows = quality.orphans(child, parent, "customer_id").collect()
     assert sorted(r[0] for r in rows) == ["O2", "O3", "O4"]
 
 

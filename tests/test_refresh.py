@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import types as T
+
 from clientele.plans import refresh
+from clientele.sources import files
 from clientele.sources.files import read_csv, read_source, write_csv
 from clientele.sources.schemas import CUSTOMERS, SOURCE_SCHEMAS
 
@@ -62,3 +65,15 @@ def test_refresh_restarted_after_a_stop(spark, scratch_dir):
     restarted_tables = refresh.stored_tables(spark, "restart_stopped")
     for name, df in clean_tables.items():
         assert canonical(df.collect()) == canonical(restarted_tables[name].collect()), name
+
+
+def test_csv_columns_are_found_by_name(spark, scratch_dir):
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in ("category", "ticket_status", "missing")])
+    spark.createDataFrame([("OPEN", "x", "PAYMENT")], "ticket_status string, extra string, category string").write.csv(f"{scratch_dir}/t", header=True)
+    assert list(map(tuple, files.read_csv(spark, f"{scratch_dir}/t", schema).collect())) == [("PAYMENT", "OPEN", None)]
+
+
+def test_export_keeps_empty_text_apart_from_null(spark, scratch_dir):
+    df = spark.createDataFrame([("a", "", None), ("b", " x ", "NA")], "id string, first string, last string")
+    back = refresh.export_csv(df, f"{scratch_dir}/out")
+    assert sorted(map(tuple, back.collect())) == [("a", "", None), ("b", " x ", "NA")]
