@@ -1,6 +1,6 @@
 """Command line: run the refresh, or one report, with spark-submit.
 
-    spark-submit -m clientele refresh --source /data/sources_csv --database customer360 --as-of 2026-07-01
+    spark-submit -m clientele refresh --source /data/sources_csv --database customer_analytics --as-of 2026-07-01
     spark-submit -m clientele report customer_overview --source /data/extracts --output /data/out/overview
 
 `refresh` rebuilds the 16 tables and prints the quality report; it exits with
