@@ -183,41 +183,46 @@ def profile_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_distinct_profile(tables: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct non-null values per column (HyperLogLog++ with relative
-    standard deviation `rsd`, compared as text), with the table's exact row count.
-
-    Each row is turned into one (column, value) pair per column and a sketch is kept
-    per column: tasks build partial sketches that are merged after the shuffle, so
-    no row moves between tasks and one sketch per column is small whatever the
-    number of columns.
-    """
+def approx_distinct_profile(tables: Mapping[str, DataFrame], lg_k: int = 14) -> DataFrame:
+    """Approximate distinct non-null values per column, compared as text, with the
+    table's exact row count. One scan and one aggregate per table, holding a HyperLogLog
+    sketch of 2 ** `lg_k` registers for each column."""
     parts = []
     for name, df in tables.items():
-        pairs = F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])
-        ).alias("p")
-        sketches = (
-            df.select(pairs)
-            .select("p.*")
-            .groupBy("column_name")
-            .agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"), F.count(F.lit(1)).alias("n_rows"))
-        )
-        parts.append(sketches.select(F.lit(name).alias("table_name"), "column_name", "approx_distinct", "n_rows"))
+        # Sketches skip empty text, so every value gets a prefix.
+        sketches = [F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_k).alias(c) for c in df.columns]
+        found = df.agg(F.count(F.lit(1)).alias("_rows"), *sketches)
+        rows = [
+            F.struct(F.lit(c).alias("column_name"), F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("long").alias("approx_distinct"))
+            for c in df.columns
+        ]
+        listed = found.select("_rows", F.explode(F.array(*rows)).alias("r"))
+        parts.append(listed.select(F.lit(name).alias("table_name"), "r.*", F.col("_rows").alias("n_rows")))
     return _union(parts)
 
 
 def profile_sources(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The source profiling report: per column its position, type and missing
-    values, with the table's rows and full-row repeats on each of its rows."""
-    types = profile_types(tables)
-    nulls = profile_nulls(tables)
-    shape = profile_shape(tables).select("table_name", "n_rows")
-    dups = profile_duplicates(tables)
-    # All four are small: one row per column or per table.
-    return (
-        types.join(nulls, on=["table_name", "column_name"], how="left")
-        .join(shape, on="table_name", how="left")
-        .join(dups, on="table_name", how="left")
-        .select("table_name", "position", "column_name", "data_type", "n_nulls", "n_rows", "n_duplicates")
-    )
+    """The source profiling report: per column its position, type and missing values,
+    with the table's rows and full-row repeats on each of its rows. Each table is
+    scanned once: repeated rows are folded, and all figures come from the distinct
+    rows and their counts."""
+    parts = []
+    for name, df in tables.items():
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("long")
+        missing = {f"_null{i}": total(F.when(_is_missing(df, c), F.col("_n"))) for i, c in enumerate(df.columns)}
+        found = groups.agg(
+            total(F.col("_n")).alias("n_rows"), total(F.col("_n") - 1).alias("n_duplicates"), *(m.alias(c) for c, m in missing.items())
+        )
+        rows = [
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString().lower()).alias("data_type"),
+                F.col(f"_null{i}").alias("n_nulls"),
+            )
+            for i, f in enumerate(df.schema)
+        ]
+        listed = found.select("n_rows", "n_duplicates", F.explode(F.array(*rows)).alias("r"))
+        parts.append(listed.select(F.lit(name).alias("table_name"), "r.*", "n_rows", "n_duplicates"))
+    return _union(parts)

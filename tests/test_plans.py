@@ -42,3 +42,8 @@ def test_top_k_needs_no_global_sort(spark):
 def test_orphans_are_one_anti_join(spark):
     plan = plan_of(jobs.orphan_events(spark, data_dir("sf0.001")))
     assert plan.count("LeftAnti") == 1 and plan.count("ReadSchema") == 2
+
+
+def test_source_profiles_scan_each_table_once(spark):
+    for report in (jobs.profile_sources, jobs.approx_distinct_profile):
+        assert plan_of(report(spark, data_dir("sf0.001"))).count("ReadSchema") == 5

@@ -133,3 +133,16 @@ def test_row_count_check_counts_the_difference(spark):
     assert (more.violations, more.passed) == (2, False)
     empty = quality.check_row_count(R.orders(spark, []), R.orders(spark, []), "x").collect()[0]
     assert (empty.violations, empty.passed) == (0, True)
+
+
+def test_every_row_check_can_fail(spark):
+    rows = [(5.0, 10.0, 2, 3, 1, 1), (9.0, 10.0, 2, 2, 1, 1), (None, 3.0, 0, 2, 2, 0)]
+    t = {"x": spark.createDataFrame(rows, "mean double, spend double, orders int, total int, a int, b int")}
+    checks = [
+        quality.excluded_values("x", "total", [2]),
+        quality.ratio("x", "mean", "spend", "orders"),
+        quality.total_of("x", "total", ["a", "b"]),
+        quality.ordered("x", "total", "orders"),
+        quality.implies("x", F.col("orders") == 0, F.col("spend") == 0, ["spend"]),
+    ]
+    assert [r.violations for r in quality.run_row_checks(t, checks).collect()] == [2, 1, 1, 2, 1]

@@ -13,6 +13,9 @@ from .conftest import data_dir
 # Reports that write files take a folder argument; the rest read the sources only.
 WRITES_FILES = {"export_customer_overview_csv", "csv_round_trip_customers"}
 
+# Arguments that the reference SQL has fixed.
+ARGUMENTS = {"customer_search_list": {"k": 20}}
+
 CORE = [
     "silver_customers_dedup",
     "silver_orders",
@@ -36,7 +39,7 @@ CORE = [
 def test_smallest_tables(spark, scratch_dir, name):
     source = data_dir("sf0.001")
     fn = getattr(jobs, name)
-    df = fn(spark, source, scratch_dir + "/out") if name in WRITES_FILES else fn(spark, source)
+    df = fn(spark, source, scratch_dir + "/out") if name in WRITES_FILES else fn(spark, source, **ARGUMENTS.get(name, {}))
     assert_same_rows(df, source, reference_sql(name))
 
 
