@@ -245,7 +245,8 @@ def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     Texts without words stay. Of rows that repeat a key with the same words, one stays."""
     names = docs.columns
     found = near_copies(docs, key, text)
-    kept = found.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("_kept"), F.col("_digest").alias("_d")).distinct()
-    rows = with_digest(docs, text)
-    same = (F.col("_d") == F.col("_digest")) & F.col("_kept").eqNullSafe(F.col(key))
-    return rows.join(kept, same, "left_semi").dropDuplicates([key, "_digest"]).select(*names)
+    # One column for words and key: the join and the removal of repeats share a shuffle,
+    # over which the copies of a frequent text spread.
+    row = F.concat("_digest", F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary"))
+    kept = found.where(F.col(key).eqNullSafe(F.col("component"))).select(row.alias("_row")).distinct()
+    return with_digest(docs, text).withColumn("_row", row).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*names)
