@@ -52,12 +52,17 @@ def _found(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 
+def with_base(docs: DataFrame, text: str = "text") -> DataFrame:
+    """`docs` with the array `_base`, spans of the three kinds by start."""
+    value = F.coalesce(F.col(text), F.lit(""))
+    return docs.withColumn("_base", F.array_sort(F.concat(*(_found(value, kind, *rule) for kind, rule in PATTERNS.items()))))
+
+
 def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with the arrays `_base`, spans of the three kinds by start, and `_tokens`,
     other token-like strings that touch none of them."""
     value = F.coalesce(F.col(text), F.lit(""))
-    base = F.array_sort(F.concat(*(_found(value, kind, *rule) for kind, rule in PATTERNS.items())))
-    found = docs.withColumn("_base", base).withColumn("_tokens", _found(value, "owned", TOKEN, 0, 20))
+    found = with_base(docs, text).withColumn("_tokens", _found(value, "owned", TOKEN, 0, 20))
     apart = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
     mixed = F.filter(apart, lambda t: _looks_random(F.substr(F.col(text), t["start"] + 1, t["end"] - t["start"])))
     return found.withColumn("_tokens", F.when(F.size("_tokens") > 0, mixed).otherwise(F.col("_tokens")))
@@ -131,15 +136,16 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     columns and null texts stay as they are; overlapping spans get one mask. Only rows
     that hold token-like candidates are joined with the corpus counts."""
     names = docs.columns
-    found = candidates(docs, text)
-    plain = found.where(F.size("_tokens") == 0).withColumn("_cut", F.col("_base"))
-    tokens = found.where(F.size("_tokens") > 0)
-    held = materialize(candidates(docs.select(text, F.col(repository).alias("_r"), F.col(owner).alias("_o")), text).where(F.size("_tokens") > 0).select("_r", "_o", "_base", "_tokens"))
+    like = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
+    plain = with_base(docs.where(~like), text).withColumn("_cut", F.col("_base"))
+    tokens = candidates(docs.where(like), text)
+    slim = docs.where(like).select(text, F.col(repository).alias("_r"), F.col(owner).alias("_o"))
+    held = materialize(candidates(slim, text).drop(text))
     owned = ownership(held.withColumn("_base", F.slice("_base", 1, 0)), F.col("_r"), F.col("_o")).where((F.col("owners") == 1) & (F.col("repositories") <= MOST_REPOSITORIES))
     by_text = tokens.withColumn("_row", F.sha2(text, 256))
     live = by_text.select("_row", F.explode("_tokens").alias("s")).distinct().join(owned, F.col("s.hash") == F.col("hash"), "left_semi")
     live = live.groupBy("_row").agg(F.collect_list("s").alias("_live"))
-    judged_rows = by_text.join(live, "_row", "left").withColumn("_cut", F.array_sort(F.concat("_base", F.coalesce("_live", F.slice("_base", 1, 0))))).drop("_live", "_row")
+    judged_rows = by_text.join(live, "_row", "left").withColumn("_cut", F.array_sort(F.concat("_base", F.coalesce("_live", F.slice("_base", 1, 0))))).drop("_live", "_row", "_tokens")
     rows = plain.unionByName(judged_rows)
 
     def cut(acc: Column, s: Column) -> Column:
