@@ -20,8 +20,8 @@ from clientele.llm.blocks import multipliers, range_hashes, runs
 
 #: Longest piece, in bytes, whose ids are remembered.
 LONGEST = 48
-#: Pieces remembered by one Python worker before it starts afresh.
-MOST_PIECES = 3 << 20
+#: Pieces remembered by one Python worker before it starts afresh; they take some 100 MB.
+MOST_PIECES = 1_000_000
 
 _OPEN, _LETTER, _DIGIT, _MARK, _QUOTE, _BLANK = range(6)  # _OPEN: part of a longer character, never cut beside it
 _CLASS = np.full(256, _OPEN, np.uint8)
@@ -84,7 +84,7 @@ class _Table:
         if 2 * (self.n + len(a)) > 1 << self.bits:
             old = self.values >= 0
             keys, kept = self.keys[:, old], self.values[old]
-            self.__init__(int(np.ceil(np.log2(4 * (self.n + len(a))))))
+            self.__init__(int(np.ceil(np.log2(2 * (self.n + len(a))))))
             self.add(keys[0], keys[1], kept)
         self.n += len(a)
         left, mask = np.arange(len(a)), (1 << self.bits) - 1
