@@ -25,6 +25,8 @@ SWITCH = 12.0
 FOREIGN = -25.0
 #: Labelled texts a language is learned from, at most.
 SAMPLE = 1500
+#: Words whose letters are scored together.
+WORDS_AT_ONCE = 1 << 15
 
 _BITS = 16
 _SCRIPTS = np.zeros(256, np.uint16)
@@ -101,6 +103,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     return Model(names, np.ascontiguousarray(scores), np.array(bits, np.uint16), int(table[:, -1].argmax()) if names else 0)
 
 
+def _word_scores(scores: np.ndarray, code: np.ndarray, letter: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """The sum of each word's trigram scores by language, some words at a time, as the
+    scores of all letters take many times the memory of the text."""
+    out, ends = np.empty((len(start), scores.shape[1]), scores.dtype), np.append(start[1:], len(code))
+    for i in range(0, len(start), WORDS_AT_ONCE):
+        own = start[i : i + WORDS_AT_ONCE]
+        part = slice(own[0], ends[min(i + WORDS_AT_ONCE, len(start)) - 1])
+        values = scores[code[part]]
+        values[~letter[part]] = 0
+        out[i : i + WORDS_AT_ONCE] = np.add.reduceat(values, own - own[0], axis=0)
+    return out
+
+
 def viterbi(scores: np.ndarray, switch: float) -> np.ndarray:
     """The best language of each word (rows of `scores`), a change costing `switch`."""
     best, back = scores[0].tolist(), []
@@ -158,9 +173,7 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text", switch: f
             first[rows] |= letter[rows]
             start = np.flatnonzero(first)
             if len(start):
-                values = m.scores[code]
-                values[~letter] = 0
-                words = np.add.reduceat(values, start, axis=0)
+                words = _word_scores(m.scores, code, letter, start)
                 script = np.bitwise_or.reduceat(np.where(letter, _SCRIPTS[raw], 0).astype(np.uint16), start)
                 fits = (script[:, None] & ~m.scripts[None, :]) == 0
                 known = fits.any(1)
