@@ -1,23 +1,21 @@
-"""Keyed tables updated in place by merging batches, without Delta or MERGE INTO.
-
-A keyed table is a Parquet folder partitioned by a hash bucket of its key. Merging
-a batch reads only the buckets the batch touches (partition pruning) and resolves
-each key over the stored rows and the batch. Buckets where the batch only adds
-rows get those rows appended; buckets where a stored row changes or goes are
-rewritten with dynamic partition overwrite. Writes therefore follow the batch and
-the rows it changes, not the size of the table. Every resolve rule here is idempotent (merging the same batch again
-changes nothing), so a batch replayed after a failure is harmless.
-
-Deleted keys are kept as tombstones (`_live = false`) so a bucket never becomes
-empty; readers see only live rows.
+"""Tables kept current by merging batches into them, as plain Parquet files.
+
+A keyed table is split into buckets by a hash of its key. A merge reads the buckets that
+the batch touches, writes them anew to a folder of its own, and then publishes them
+with one small file that names the folder of every bucket. A merge that stops at any
+point before that leaves the table as it was, and readers see whole merges only.
+Every rule for combining rows here gives the same result when a batch is merged again,
+so a batch can simply be repeated after a failure.
+
+Folders that no bucket lives in any more stay until the table's owner removes them.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,39 +26,57 @@ from clientele.session import require_checkpoint_dir
 from clientele.sources.schemas import CUSTOMERS, ORDERS
 
 BUCKET = "_bucket"
-LIVE = "_live"
 DEFAULT_BUCKETS = 64
+_VERSIONS = "version long, buckets int, folders map<int, string>, label string"
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a keyed table holds after a merge: the folder of each bucket that has rows.
+    The label is free text of the merge's caller."""
+
+    version: int = 0
+    buckets: int = 0
+    folders: dict[int, str] | None = None
+    label: str | None = None
+
+
+def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What `read` returns, or None when its path doesn't exist. Other errors are raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def current_version(spark: SparkSession, path: str) -> Version:
+    """The last published version of the keyed table at `path`."""
+    versions = read_existing(lambda: spark.read.schema(_VERSIONS).parquet(f"{path}/versions"))
+    last = None if versions is None else versions.orderBy(F.desc("version")).first()
+    return Version(**last.asDict()) if last else Version()
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType, live_only: bool = True) -> DataFrame:
-    """Rows of a keyed table (live ones by default), without helper columns; empty
-    when the table does not exist yet."""
-    full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
-    if live_only:
-        df = df.where(F.col(LIVE))
-    return df.select(*[f.name for f in schema.fields])
-
-
-def _check_layout(spark: SparkSession, path: str, buckets: int) -> None:
-    """A keyed table keeps the bucket count it was created with: it is recorded in a
-    hidden `_layout` folder on first write, and merging with another count (which
-    would put keys in other buckets) is refused."""
-    layout = f"{path}/_layout"
-    try:
-        recorded = spark.read.parquet(layout).collect()[0]["buckets"]
-    except AnalysisException:
-        spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode("errorifexists").parquet(layout)
-        return
-    if recorded != buckets:
-        raise ValueError(f"{path} was created with {recorded} buckets, not {buckets}")
+def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, at: Version, wanted: Iterable[int] | None = None) -> DataFrame:
+    """Rows of the wanted buckets (all by default); only their folders are read."""
+    folders = at.folders or {}
+    held = [f"{path}/{folders[b]}/{BUCKET}={b}" for b in (folders if wanted is None else wanted) if b in folders]
+    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
+
+
+def _touched(batch: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
+    """The buckets that the keys of `batch` fall in: at most `buckets` small numbers."""
+    return [r[0] for r in batch.select(bucket_of(keys, buckets)).distinct().collect()]
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a keyed table; empty when the table does not exist yet."""
+    return _read_buckets(spark, path, schema, current_version(spark, path))
 
 
 def merge_keyed(
@@ -71,97 +87,45 @@ def merge_keyed(
     batch: DataFrame,
     resolve: Callable[[DataFrame, DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    label: str | None = None,
 ) -> None:
-    """Merge `batch` into the keyed table at `path`.
+    """Merge `batch` into the keyed table at `path`. One merge may run at a time.
 
-    `resolve(stored, batch)` gets the stored rows (live and tombstones, with
-    `_live`) of the buckets the batch touches and the batch, and returns every row
-    those buckets must hold afterwards, with `_live`.
+    `resolve(stored, batch)` gets the stored rows of the buckets that the batch touches
+    and the batch, and returns every row those buckets must hold afterwards. With another
+    number of buckets than the table has, all of it is written anew.
     """
-    require_checkpoint_dir(spark)
-    _check_layout(spark, path, buckets)
-    staged = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    # The touched bucket numbers: at most `buckets` small integers.
-    touched = [r[0] for r in staged.select(BUCKET).distinct().collect()]
+    old = current_version(spark, path)
+    touched = _touched(batch, keys, buckets)
     if not touched:
         return
-    stored_all = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType())]))
-    try:
-        stored_all = (
-            spark.read.schema(
-                T.StructType(
-                    [*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
-                )
-            )
-            .parquet(path)
-            .where(F.col(BUCKET).isin(touched))
-            .drop(BUCKET)
-        )
-    except AnalysisException:
-        pass
-    columns = [*[f.name for f in schema.fields], LIVE]
-    merged = resolve(stored_all, staged.drop(BUCKET)).select(*columns)
-    merged = merged.withColumn(BUCKET, bucket_of(keys, buckets)).persist(StorageLevel.MEMORY_AND_DISK)
-    before = stored_all.select(*columns).withColumn(BUCKET, bucket_of(keys, buckets))
-    try:
-        # Buckets where a stored row changes or goes must be rewritten; elsewhere the
-        # batch only adds rows, which are appended. At most `buckets` numbers.
-        dirty = [r[0] for r in before.exceptAll(merged).select(BUCKET).distinct().collect()]
-        clean = ~F.col(BUCKET).isin(dirty) if dirty else F.lit(True)
-        # Both parts are checkpointed before writing, so no write reads what it
-        # changes; the appended part is only the batch's new rows.
-        added = merged.where(clean).exceptAll(before.where(clean)).repartition(BUCKET).checkpoint(eager=True)
-        rewritten = None
-        if dirty:
-            rewritten = merged.where(F.col(BUCKET).isin(dirty)).repartition(BUCKET).checkpoint(eager=True)
-    finally:
-        merged.unpersist()
-    added.write.mode("append").partitionBy(BUCKET).parquet(path)
-    if rewritten is not None:
-        (
-            rewritten.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
+    same = old.buckets == buckets
+    stored = _read_buckets(spark, path, schema, old, touched if same else None)
+    merged = resolve(stored, batch).select(*[f.name for f in schema.fields]).withColumn(BUCKET, bucket_of(keys, buckets))
+    folder = f"rows-{uuid.uuid4().hex}"
+    # Rebalancing gives a large bucket several tasks and files, and small ones a shared task.
+    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    written = [r[0] for r in spark.read.schema(full).parquet(f"{path}/{folder}").select(BUCKET).distinct().collect()]
+    folders = {b: f for b, f in (old.folders or {}).items() if same and b not in touched} | {b: folder for b in written}
+    publish(spark, path, Version(old.version + 1, buckets, folders, label))
 
 
-def compact_keyed(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int) -> None:
-    """Rewrite every bucket of the keyed table at `path` as one file of its rows,
-    dropping tombstones, to undo the small files that appends leave. A bucket left
-    with tombstones only keeps them (they hide nothing live). Run it between merges,
-    not during one."""
-    require_checkpoint_dir(spark)
-    _check_layout(spark, path, buckets)
-    full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
-    rows = spark.read.schema(full).parquet(path).where(F.col(LIVE))
-    rows = rows.repartition(BUCKET).checkpoint(eager=True)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+def publish(spark: SparkSession, path: str, new: Version) -> None:
+    """Make `new` the current version: a single file with a single row."""
+    row = (new.version, new.buckets, new.folders, new.label)
+    spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
 
 
-def read_touched(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    batch: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Stored live rows of the buckets that the keys of `batch` fall in; only those
-    bucket folders are read."""
-    touched = [r[0] for r in batch.select(bucket_of(keys, buckets).alias(BUCKET)).distinct().collect()]
-    full = T.StructType([*schema.fields, T.StructField(LIVE, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
-    try:
-        stored = spark.read.schema(full).parquet(path).where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        stored = spark.createDataFrame([], full)
-    return stored.where(F.col(LIVE)).select(*[f.name for f in schema.fields])
+def read_touched(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], batch: DataFrame) -> DataFrame:
+    """Stored rows of the buckets that the keys of `batch` fall in."""
+    at = current_version(spark, path)
+    return _read_buckets(spark, path, schema, at, _touched(batch, keys, at.buckets) if at.buckets else [])
 
 
 def _keep_latest_resolver(keys: Sequence[str], order_by: Callable[[], list]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.where(F.col(LIVE)).drop(LIVE).unionByName(batch)
-        return clean.keep_latest(rows, keys, order_by()).withColumn(LIVE, F.lit(True))
+        return clean.keep_latest(stored.unionByName(batch), keys, order_by())
 
     return resolve
 
@@ -234,8 +198,7 @@ def merge_facts(
     """Merge per-(customer, id) facts into the facts table at `path`."""
 
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        rows = stored.where(F.col(LIVE)).drop(LIVE).unionByName(batch)
-        return combine_facts(rows, id_col, flags).withColumn(LIVE, F.lit(True))
+        return combine_facts(stored.unionByName(batch), id_col, flags)
 
     merge_keyed(spark, path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts, resolve, buckets)
 
@@ -295,8 +258,7 @@ def add_totals(
     }
 
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        live = stored.where(F.col(LIVE)).drop(LIVE)
-        old = live.select(*[F.col(c).alias(f"_old_{c}") for c in [*names, "_epoch"]])
+        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*names, "_epoch"]])
         match = F.lit(True)
         for k in keys:
             match = match & batch[k].eqNullSafe(old[f"_old_{k}"])
@@ -317,9 +279,9 @@ def add_totals(
         touched = batch.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
         untouched_match = F.lit(True)
         for k in keys:
-            untouched_match = untouched_match & live[k].eqNullSafe(touched[f"_t_{k}"])
-        untouched = live.join(touched, untouched_match, "left_anti")
-        return untouched.unionByName(updated).withColumn(LIVE, F.lit(True))
+            untouched_match = untouched_match & stored[k].eqNullSafe(touched[f"_t_{k}"])
+        untouched = stored.join(touched, untouched_match, "left_anti")
+        return untouched.unionByName(updated)
 
     merge_keyed(spark, path, full, list(bucket_keys), incoming, resolve, buckets)
 
@@ -422,15 +384,15 @@ def order_metrics_from(totals: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def read_order_metrics(spark: SparkSession, root: str, ids: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def read_order_metrics(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
     """Current order metrics kept under `root`; with `ids`, only those customers
     (reading only their buckets)."""
     if ids is None:
         totals = read_keyed(spark, f"{root}/order_totals", ORDER_TOTALS)
         days = read_keyed(spark, f"{root}/order_days", ORDER_DAYS)
     else:
-        totals = _matching(read_touched(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], ids, buckets), ids, "left_semi")
-        days = _matching(read_touched(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id"], ids, buckets), ids, "left_semi")
+        totals = _matching(read_touched(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], ids), ids, "left_semi")
+        days = _matching(read_touched(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id"], ids), ids, "left_semi")
     return order_metrics_from(totals, days)
 
 
@@ -463,7 +425,8 @@ class OverviewStore:
     product itself.
 
     `apply` merges a batch of raw rows and rewrites the product rows of exactly the
-    customers whose inputs changed. Every step reads only the buckets the batch
+    customers whose inputs changed, or of all customers when the reporting day is another
+    than at the last batch. Every step reads only the buckets the batch
     touches, and a customer's totals change by the batch's exact effect, so the cost
     follows the batch rather than the history of its customers.
     """
@@ -484,25 +447,22 @@ class OverviewStore:
         """The changes a batch makes to one store, computed against the state before
         the batch and kept under the batch id, so a retried batch reuses them."""
         path = self.path(f"changes/{name}/batch={batch_id}")
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS")
-        except AnalysisException:
+        if read_existing(lambda: self.spark.read.text(f"{path}/_SUCCESS")) is None:
             compute().write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
     def apply(
         self,
+        batch_id: int,
         customers: DataFrame | None = None,
         orders: DataFrame | None = None,
         tickets: DataFrame | None = None,
         events: DataFrame | None = None,
-        batch_id: int | None = None,
     ) -> None:
         """Merge one batch of raw source rows. Batch ids must grow from batch to
         batch; retrying a failed batch with the same id, or applying a batch again,
         changes nothing twice."""
         spark, b = self.spark, self.buckets
-        epoch = batch_id if batch_id is not None else time.time_ns()
         affected = []
         if customers is not None:
             affected.append(clean.standardise_customers(customers).select("customer_id"))
@@ -511,12 +471,12 @@ class OverviewStore:
             valid = clean.valid_orders(orders)
 
             def order_delta() -> DataFrame:
-                stored = read_touched(spark, self.path("orders"), ORDERS, ["order_id"], valid, b)
+                stored = read_touched(spark, self.path("orders"), ORDERS, ["order_id"], valid)
                 return order_changes(stored, valid)
 
-            changes = self._changes(epoch, "orders", order_delta)
+            changes = self._changes(batch_id, "orders", order_delta)
             upsert_orders(spark, self.path("orders"), orders, b)
-            apply_order_changes(spark, self.root, changes, epoch, b)
+            apply_order_changes(spark, self.root, changes, batch_id, b)
             affected.append(changes.select("customer_id"))
         for name, rows, id_col, flags, facts_of, standardise, gold in (
             ("tickets", tickets, "ticket_id", TICKET_FLAGS, ticket_facts, clean.standardise_tickets, SUPPORT_TOTALS),
@@ -530,33 +490,37 @@ class OverviewStore:
 
             def facts_change(batch_facts=batch_facts, facts_path=facts_path, id_col=id_col, flags=flags,
                              total=total, first=first, last=last) -> DataFrame:
-                stored = read_touched(spark, facts_path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts, b)
+                stored = read_touched(spark, facts_path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts)
                 return facts_delta(stored, batch_facts, id_col, flags, total, first, last)
 
-            delta = self._changes(epoch, name, facts_change)
+            delta = self._changes(batch_id, name, facts_change)
             merge_facts(spark, facts_path, id_col, flags, batch_facts, b)
-            apply_delta(spark, self.path(f"{name}_totals"), gold, delta, epoch, total, first, last, flags, b)
+            apply_delta(spark, self.path(f"{name}_totals"), gold, delta, batch_id, total, first, last, flags, b)
             affected.append(delta.select("customer_id"))
         if affected:
             ids = affected[0]
             for a in affected[1:]:
                 ids = ids.unionByName(a)
+            label = current_version(spark, self.path("customer_overview")).label
+            if label not in (None, str(self.as_of)):  # another day: every status may have changed
+                ids = ids.unionByName(read_customers(spark, self.path("accounts")).select("customer_id"))
+            require_checkpoint_dir(spark)
             self._rewrite(ids.distinct().checkpoint(eager=True))
 
     def _rewrite(self, ids: DataFrame) -> None:
         spark, b = self.spark, self.buckets
 
         def touched(name: str, schema: T.StructType) -> DataFrame:
-            return _matching(read_touched(spark, self.path(name), schema, ["customer_id"], ids, b), ids, "left_semi")
+            return _matching(read_touched(spark, self.path(name), schema, ["customer_id"], ids), ids, "left_semi")
 
         rows = product.customer_overview(
             touched("accounts", CUSTOMERS),
-            read_order_metrics(spark, self.root, ids, b),
+            read_order_metrics(spark, self.root, ids),
             touched("tickets_totals", SUPPORT_TOTALS),
             touched("events_totals", ENGAGEMENT_TOTALS),
             as_of=self.as_of,
         )
-        replace_rows(spark, self.path("customer_overview"), _overview_schema(spark), ids, rows, b)
+        replace_rows(spark, self.path("customer_overview"), _overview_schema(spark), ids, rows, b, str(self.as_of))
 
 
 SUPPORT_TOTALS = T.StructType(
@@ -587,6 +551,7 @@ def replace_rows(
     ids: DataFrame,
     rows: DataFrame,
     buckets: int = DEFAULT_BUCKETS,
+    label: str | None = None,
 ) -> None:
     """Make the rows of the customers in `ids` exactly `rows` in the keyed table at
     `path` (keyed by customer_id): customers of `ids` without a row in `rows` are
@@ -597,14 +562,14 @@ def replace_rows(
     joined = wanted.join(marked, wanted["_id"].eqNullSafe(marked["customer_id"]), "left")
     batch = joined.select(
         *[F.col("_id").alias(n) if n == "customer_id" else F.col(n) for n in names],
-        F.coalesce(F.col("_has"), F.lit(False)).alias(LIVE),
+        "_has",
     )
 
     def resolve(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = _matching(stored.where(F.col(LIVE)), changed.select("customer_id"), "left_anti")
-        return kept.unionByName(changed)
+        kept = _matching(stored, changed.select("customer_id"), "left_anti")
+        return kept.unionByName(changed.where("_has").drop("_has"))
 
-    merge_keyed(spark, path, schema, ["customer_id"], batch, resolve, buckets)
+    merge_keyed(spark, path, schema, ["customer_id"], batch, resolve, buckets, label)
 
 
 def _matching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:

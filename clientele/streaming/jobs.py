@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,11 +95,7 @@ def _foreach_batch(
 
 def _marker_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to `path` committed (its _SUCCESS marker exists)."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS")
-    except AnalysisException:
-        return False
-    return True
+    return incremental.read_existing(lambda: spark.read.text(f"{path}/_SUCCESS")) is not None
 
 
 def _first_epoch(spark: SparkSession, state_root: str, checkpoint_path: str) -> int:
@@ -298,7 +293,7 @@ def stream_order_metrics(
         try:
             changes_path = f"{state_root}/changes/epoch={epoch_id}"
             if not _marker_exists(spark, changes_path):
-                stored = incremental.read_touched(spark, f"{state_root}/orders", ORDERS, ["order_id"], valid, buckets)
+                stored = incremental.read_touched(spark, f"{state_root}/orders", ORDERS, ["order_id"], valid)
                 incremental.order_changes(stored, valid).write.mode("overwrite").parquet(changes_path)
             changes = spark.read.parquet(changes_path)
             incremental.upsert_orders(spark, f"{state_root}/orders", valid, buckets)

@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from clientele.operators import clean, metrics, product
 from clientele.plans import incremental
 from clientele.streaming import jobs as streams
@@ -57,10 +59,10 @@ def test_upserts_match_batch_dedup_in_any_split(spark, scratch_dir):
 
 def test_incremental_overview_matches_rebuild(spark, scratch_dir):
     store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=4)
-    store.apply(customers=R.customers(spark, ACCOUNTS[:3]), orders=R.orders(spark, ORDERS[:1]))
-    store.apply(customers=R.customers(spark, ACCOUNTS[3:]), orders=R.orders(spark, ORDERS[1:]),
+    store.apply(1, customers=R.customers(spark, ACCOUNTS[:3]), orders=R.orders(spark, ORDERS[:1]))
+    store.apply(2, customers=R.customers(spark, ACCOUNTS[3:]), orders=R.orders(spark, ORDERS[1:]),
                 tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
-    store.apply(orders=R.orders(spark, ORDERS[1:]), events=R.events(spark, EVENTS))
+    store.apply(3, orders=R.orders(spark, ORDERS[1:]), events=R.events(spark, EVENTS))
     assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
 
 
@@ -124,28 +126,50 @@ def test_support_stream_counts_status_changes_once(spark, scratch_dir):
     assert (got[0].ticket_counts, got[0].open_tickets_count, got[0].closed_tickets_count) == (3, 2, 1)
 
 
-def test_bucket_count_is_fixed_per_table(spark, scratch_dir):
-    import pytest
-
+def test_bucket_count_can_change(spark, scratch_dir):
     path = os.path.join(scratch_dir, "orders")
     incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[:2]), buckets=4)
-    with pytest.raises(ValueError):
-        incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=8)
-    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=4)
-    assert incremental.read_orders(spark, path).count() == 4
+    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=7)
+    expected = clean.latest_orders(R.orders(spark, ORDERS)).collect()
+    assert canonical(incremental.read_orders(spark, path).collect()) == canonical(expected)
 
 
-def test_compaction_keeps_rows(spark, scratch_dir):
-    from clientele.sources.schemas import ORDERS as ORDER_SCHEMA
+class Stop(Exception):
+    """Stands for a job that is ended from outside."""
 
-    path = os.path.join(scratch_dir, "orders")
-    for i in range(len(ORDERS)):
-        incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[i:i + 1]), buckets=4)
-    before = canonical(incremental.read_orders(spark, path).collect())
-    incremental.compact_keyed(spark, path, ORDER_SCHEMA, ["order_id"], 4)
-    assert canonical(incremental.read_orders(spark, path).collect()) == before
-    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS), buckets=4)
-    assert canonical(incremental.read_orders(spark, path).collect()) == before
+
+def test_merge_stopped_at_any_point_can_be_repeated(spark, scratch_dir, monkeypatch):
+    """Stops a batch before each publication of a table in turn; repeating it gives the
+    result of a full build."""
+    store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=2)
+    store.apply(1, customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS[:2]),
+                tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
+    before = canonical(store.overview().collect())
+    publish = incremental.publish
+    for tables in range(4):  # orders, totals, days and the product itself
+
+        def stop_after(*args, done=[]):
+            if len(done) == tables:
+                raise Stop
+            done.append(publish(*args))
+
+        monkeypatch.setattr(incremental, "publish", stop_after)
+        with pytest.raises(Stop):
+            store.apply(2, orders=R.orders(spark, ORDERS[2:]))
+        assert canonical(store.overview().collect()) == before
+    monkeypatch.setattr(incremental, "publish", publish)
+    store.apply(2, orders=R.orders(spark, ORDERS[2:]))
+    assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
+
+
+def test_another_day_refreshes_every_status(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "state")
+    first = dict(customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS),
+                 tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
+    incremental.OverviewStore(spark, root, "2020-01-01", buckets=2).apply(1, **first)
+    later = incremental.OverviewStore(spark, root, "2026-07-01", buckets=2)
+    later.apply(2, customers=R.customers(spark, ACCOUNTS[-1:]))
+    assert canonical(later.overview().collect()) == canonical(_batch_overview(spark).collect())
 
 
 def test_order_stream_goes_on_under_a_new_checkpoint(spark, scratch_dir):
