@@ -4,9 +4,9 @@ many copy.
 Three kinds have patterns of their own: assigned values (`password = ...`), access key
 ids and long hexadecimal strings. Other token-like strings are only candidates: hashes
 of all candidates are counted over the corpus by distinct repositories and owners, and
-a candidate that a single owner holds in few repositories counts as a live credential.
-What several owners hold is an example that was copied. All of it is built-in column
-functions.
+a candidate that a single owner holds counts as a live credential, in however many
+repositories. What several owners hold is an example that was copied. All of it is
+built-in column functions.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ PATTERNS = {
 #: Token-like strings: long runs of base64 or URL-safe characters.
 TOKEN = r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{20,}+(?![.@])"
 _DIGITS, _LOWER, _UPPER = "[0-9].*[0-9].*[0-9]", "[a-z]", "[A-Z]"
-#: A live credential is in at most so many repositories, all of one owner.
-MOST_REPOSITORIES = 3
 MASK = "[secret]"
 
 
@@ -96,7 +94,7 @@ def judged(found: DataFrame, repository: Column, owner: Column) -> DataFrame:
     some = keyed.where("_list IS NOT NULL")
     stats = ownership(found, repository, owner)
     rows = some.select("_list", spans.alias("_all")).dropDuplicates(["_list"]).select("_list", F.explode("_all").alias("s"))
-    kept = (F.col("s.kind") != "owned") | ((F.col("owners") == 1) & (F.col("repositories") <= MOST_REPOSITORIES))
+    kept = (F.col("s.kind") != "owned") | (F.col("owners") == 1)
     span = F.struct("s.start", "s.rank", "s.kind", "s.end", "s.hash", "repositories", "owners")
     lists = rows.join(stats, rows["s.hash"] == stats["hash"]).groupBy("_list").agg(F.array_sort(F.collect_list(F.when(kept, span))).alias("_spans"))
     none = keyed.where("_list IS NULL").withColumn("_spans", F.array().cast(lists.schema["_spans"].dataType))
@@ -113,7 +111,8 @@ def _number(kind: str) -> Column:
 
 def secret_report(docs: DataFrame, repository: str = "doc_id", owner: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row for each row of `docs`, without its text: the key, the number of spans of
-    each kind, the SHA-256 of the base spans' list, all spans as `kind:start:end`, and
+    each kind, the SHA-256 of the base spans' list, all spans as `kind:start:end`, in how
+    many repositories the value of each span is (`repositories`, in the same order), and
     how many values are held by one owner (`n_live`) or copied by several (`n_copied`).
 
     A null or empty text has no spans. Equal rows get equal results."""
@@ -126,6 +125,7 @@ def secret_report(docs: DataFrame, repository: str = "doc_id", owner: str = "sou
         *(_number(kind).alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_joined(F.col("_base")), 256).alias("base_sha256"),
         _joined(F.col("_spans")).alias("spans"),
+        F.array_join(F.col("_spans")["repositories"].cast("array<string>"), ",").alias("repositories"),
         count(lambda s: s["owners"] == 1).alias("n_live"),
         count(lambda s: s["owners"] > 1).alias("n_copied"),
     )
@@ -141,7 +141,7 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     tokens = candidates(docs.where(like), text)
     slim = docs.where(like).select(text, F.col(repository).alias("_r"), F.col(owner).alias("_o"))
     held = materialize(candidates(slim, text).drop(text))
-    owned = ownership(held.withColumn("_base", F.slice("_base", 1, 0)), F.col("_r"), F.col("_o")).where((F.col("owners") == 1) & (F.col("repositories") <= MOST_REPOSITORIES))
+    owned = ownership(held.withColumn("_base", F.slice("_base", 1, 0)), F.col("_r"), F.col("_o")).where("owners = 1")
     by_text = tokens.withColumn("_row", F.sha2(text, 256))
     live = by_text.select("_row", F.explode("_tokens").alias("s")).distinct().join(owned, F.col("s.hash") == F.col("hash"), "left_semi")
     live = live.groupBy("_row").agg(F.collect_list("s").alias("_live"))

@@ -33,6 +33,13 @@ def test_secrets_by_pattern_and_owner(spark):
     assert masked == {f"é [secret]' then [secret] and {example}", f"{example} TOKEN:short [secret] [secret]", "", None}
 
 
+def test_a_secret_in_many_documents_of_one_owner(spark):
+    live = "Zx9Kq2mVb7Tn4Lw8Rj5Hs1Pd"
+    docs = spark.createDataFrame([(i, f"{i} {live}", "a", None) for i in range(9)], DOCS)
+    assert {(r.spans, r.repositories, r.n_live) for r in secrets.secret_report(docs).collect()} == {("owned:2:26", "9", 1)}
+    assert {r.text for r in secrets.mask_secrets(docs).collect()} == {f"{i} [secret]" for i in range(9)}
+
+
 def test_a_failing_match_hides_what_it_covers(spark):
     text = "token: secret: abcdefghijklmnop"
     assert secrets.secret_report(spark.createDataFrame([(1, text, "a", None)], DOCS)).first().spans == ""
