@@ -22,8 +22,15 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{14,}", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
-#: Token-like strings: long runs of base64 or URL-safe characters.
-TOKEN = r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=-]{20,}+(?![.@])"
+_RUN = r"A-Za-z0-9+/_=\-"
+#: Token-like strings: long runs of base64 or URL-safe characters, the user or password in
+#: a URL, and parts joined by dots of which the last is long, as in JSON Web Tokens. Dots
+#: around them are punctuation unless a name goes on there, as in hosts, files and mail
+#: addresses.
+TOKEN = "|".join((
+    rf"(?:(?<![{_RUN}.@])|(?<=(?<![{_RUN}])\.)(?!/))(?:[A-Za-z0-9+_=-][A-Za-z0-9+_=.-]*\.[A-Za-z0-9+_=-]{{20,}}+(?!/)|[{_RUN}]{{20,}}+)(?![.@]\w)",
+    r"(?<=[:/])(?<=://(?:[^\s/@:]{0,99}:)?)[A-Za-z0-9+_=.-]{20,}+(?=@\w)",
+))
 _DIGITS, _LOWER, _UPPER = "[0-9].*[0-9].*[0-9]", "[a-z]", "[A-Z]"
 MASK = "[secret]"
 

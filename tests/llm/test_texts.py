@@ -40,6 +40,16 @@ def test_a_secret_in_many_documents_of_one_owner(spark):
     assert {r.text for r in secrets.mask_secrets(docs).collect()} == {f"{i} [secret]" for i in range(9)}
 
 
+def test_secrets_beside_dots_but_not_names(spark):
+    live = "Zx9Kq2mVb7Tn4Lw8Rj5Hs1Pd"
+    joined = f"eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0.{live}"
+    hidden = {f"The key is {live}.": "The key is [secret].", f"Bearer {joined}. Next": "Bearer [secret]. Next", f"https://me:{live}@git.example.com": "https://me:[secret]@git.example.com"}
+    names = [f"{live}.png", f"{live}.example.com", f"www.example.com/{live}", f"{live}@example.com"]
+    docs = spark.createDataFrame([(i, t, "a", None) for i, t in enumerate([*hidden, *names])], DOCS)
+    assert [r.text for r in secrets.mask_secrets(docs).orderBy("doc_id").collect()] == [*hidden.values(), *names]
+    assert [r.n_live for r in secrets.secret_report(docs).orderBy("doc_id").collect()] == [1] * len(hidden) + [0] * len(names)
+
+
 def test_a_failing_match_hides_what_it_covers(spark):
     text = "token: secret: abcdefghijklmnop"
     assert secrets.secret_report(spark.createDataFrame([(1, text, "a", None)], DOCS)).first().spans == ""
