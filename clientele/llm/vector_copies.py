@@ -1,10 +1,13 @@
 """Near copies among vectors, by product quantisation.
 
 Vectors are kept in inverted lists around coarse centroids, and coded by what is left
-after subtracting the centroid, a byte for each subspace. A query visits the lists
-nearest to it and adds up table lookups to estimate its cosine with every vector there.
-A vector's distance to its own code bounds the error of the estimate, so nothing in the
-visited lists is missed; what may reach the threshold is computed exactly.
+after subtracting the centroid, a byte for each subspace. A query visits every list that
+can hold a vector near enough, and adds up table lookups to estimate its cosine with every
+vector there. A vector's distance to its own code bounds the error of the estimate, so
+nothing is missed; what may reach the threshold is computed exactly.
+
+Lists are shuffled in tiles of many, as most queries visit most lists where vectors have
+no clear clusters. Two tiles meet once, for the links of both.
 """
 
 from __future__ import annotations
@@ -21,13 +24,11 @@ from clientele.llm.pivot_search import usable
 from clientele.session import materialize
 
 COSINE = 0.9
-#: Lists that a query visits. On vectors with unrelated ones below a cosine of 0.75 all
-#: links were found with 4 already.
-PROBES = 8
 #: Vectors that the centroids and codes are learned from, at most; all are indexed.
 SAMPLE = 16_384
-#: Vectors in a list, about, and the most that meet in one task from either side.
-LIST, BLOCK = 512, 2048
+#: Vectors in a list, about, lists in a tile, and the most vectors that meet in one task
+#: from either side, about.
+LIST, TILE, BLOCK = 512, 16, 8192
 SUBSPACES, CODES = 8, 64
 
 
@@ -37,20 +38,26 @@ class Index:
     codes: list[np.ndarray]  # codewords of each subspace
 
 
-def _nearest(x: np.ndarray, centres: np.ndarray, n: int = 1) -> np.ndarray:
-    """The n nearest centres of each row, nearest first."""
-    far = (centres * centres).sum(1) - 2 * x @ centres.T
-    if n == 1:
-        return far.argmin(1)[:, None]
-    found = np.argpartition(far, min(n, far.shape[1]) - 1, 1)[:, :n]
-    return np.take_along_axis(found, np.take_along_axis(far, found, 1).argsort(1), 1)
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each row."""
+    return ((centres * centres).sum(1) - 2 * x @ centres.T).argmin(1)
+
+
+def reachable(x: np.ndarray, own: np.ndarray, centroids: np.ndarray, lists: np.ndarray, least: float) -> np.ndarray:
+    """Which of `lists` can hold a unit vector whose cosine with a row of x is at least
+    `least`; `own` is the list of each row. All vectors of a list lie on its centroid's
+    side of the plane halfway to the row's own, so that plane must be near enough."""
+    c, mine = centroids[lists], centroids[own]
+    far = (c * c).sum(1) - 2 * x @ c.T - ((mine * mine).sum(1) - 2 * (x * mine).sum(1))[:, None]
+    apart = np.sqrt(np.maximum((c * c).sum(1) + (mine * mine).sum(1)[:, None] - 2 * mine @ c.T, 0))
+    return far <= 2 * apart * np.sqrt(max(2 - 2 * least, 0)) + 1e-6  # above any error of rounding
 
 
 def _means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     """k-means from evenly spaced rows."""
     centres = x[np.linspace(0, len(x) - 1, min(k, len(x))).astype(int)].copy()
     for _ in range(rounds):
-        near = _nearest(x, centres)[:, 0]
+        near = _nearest(x, centres)
         total = np.zeros_like(centres)
         np.add.at(total, near, x)
         n = np.bincount(near, minlength=len(centres))
@@ -60,7 +67,7 @@ def _means(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
 
 def learn(x: np.ndarray, lists: int) -> Index:
     centroids = _means(x, lists)
-    rest = x - centroids[_nearest(x, centroids)[:, 0]]
+    rest = x - centroids[_nearest(x, centroids)]
     return Index(centroids, [_means(part, CODES) for part in np.array_split(rest, SUBSPACES, 1)])
 
 
@@ -68,7 +75,7 @@ def linked(queries: np.ndarray, stored: np.ndarray, centroid: np.ndarray, codes:
     """Which stored unit vectors of one list have a cosine of at least `least` with each
     query: estimated from codes by table lookup, then exact where that may be."""
     rest = np.array_split(stored - centroid, len(codes), 1)
-    coded = [_nearest(r, c)[:, 0] for r, c in zip(rest, codes)]
+    coded = [_nearest(r, c) for r, c in zip(rest, codes)]
     error = np.sqrt(sum(((r - c[i]) ** 2).sum(1) for r, c, i in zip(rest, codes, coded)))
     estimate = np.repeat((queries @ centroid).astype(np.float32)[:, None], len(stored), 1)
     for q, c, i in zip(np.array_split(queries, len(codes), 1), codes, coded):
@@ -93,7 +100,7 @@ def _roots(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.nda
             return a, b
 
 
-def vector_copies(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = COSINE, probes: int = PROBES) -> DataFrame:
+def vector_copies(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding", least: float = COSINE) -> DataFrame:
     """One row for each row of `vectors`: the key, `n_links` (other rows with a cosine
     of at least `least`), `component_id` (the smallest key that links lead to, its own
     included) and `kept` (whether that is its own).
@@ -113,39 +120,54 @@ def vector_copies(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     index = vectors.sparkSession.sparkContext.broadcast(learn(unit(sample), max(1, min(total // LIST, 4096))) if total else None)
 
     def place(batches):
+        centroids = index.value.centroids
+        starts = np.arange(0, len(centroids), TILE)
         for batch in batches:
-            near = _nearest(unit(batch.column("v")), index.value.centroids, probes).astype(np.int32)
-            offsets = np.arange(0, near.size + 1, near.shape[1], dtype=np.int32)
-            yield batch.append_column("lists", pa.ListArray.from_arrays(pa.array(offsets), pa.array(near.ravel())))
-
-    placed = materialize(same.select("node", "n", "v").mapInArrow(place, "node long, n long, v array<double>, lists array<int>"))
-    stored = placed.withColumn("list", F.element_at("lists", 1))
-    asked = placed.select("node", "n", "v", F.explode("lists").alias("list"))
-    blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    grid = F.broadcast(blocks(stored, "columns").join(blocks(asked, "rows"), "list"))  # a row for each list
+            for part in (batch.slice(at, 1024) for at in range(0, batch.num_rows, 1024)):
+                x = unit(part.column("v"))
+                own = _nearest(x, centroids)
+                tiles = np.logical_or.reduceat(reachable(x, own, centroids, np.arange(len(centroids)), least), starts, 1)
+                tiles &= np.arange(len(starts)) > own[:, None] // TILE
+                tiles[np.arange(len(x)), own // TILE] = True
+                offsets = np.append(0, tiles.sum(1).cumsum()).astype(np.int32)
+                visited = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.nonzero(tiles)[1].astype(np.int32)))
+                yield part.append_column("list", pa.array(own.astype(np.int32))).append_column("tiles", visited)
+
+    placed = materialize(same.select("node", "n", "v").mapInArrow(place, "node long, n long, v array<double>, list int, tiles array<int>"))
+    stored = placed.withColumn("tile", F.element_at("tiles", 1))  # its own, as later ones follow
+    asked = placed.select("node", "n", "v", "list", F.explode("tiles").alias("tile"))
+    blocks = lambda df, name: df.groupBy("tile").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    grid = F.broadcast(blocks(stored, "columns").join(blocks(asked, "rows"), "tile"))  # a row for each tile
     own = lambda parts: F.pmod(F.xxhash64("node"), parts).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
-    columns = [F.col(c).alias(c) for c in ("node", "n", "v", "list")]
-    left = asked.join(grid, "list").select(*columns, own(F.col("rows")).alias("i"), every("columns").alias("j"))
-    right = stored.join(grid, "list").select(*columns, own(F.col("columns")).alias("j"), every("rows").alias("i"))
+    columns = [F.col(c).alias(c) for c in ("node", "n", "v", "list", "tile")]
+    left = asked.join(grid, "tile").select(*columns, own(F.col("rows")).alias("i"), every("columns").alias("j"))
+    right = stored.join(grid, "tile").select(*columns, own(F.col("columns")).alias("j"), every("rows").alias("i"))
 
     def compare(mine: pa.Table, others: pa.Table) -> pa.Table:
         if not mine.num_rows or not others.num_rows:
             return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "links")})
-        a, b = mine["node"].to_numpy(), others["node"].to_numpy()
         m = index.value
-        hit = linked(unit(mine["v"]), unit(others["v"]), m.centroids[others["list"][0].as_py()], m.codes, least)
-        hit &= a[:, None] != b
-        links = hit @ others["n"].to_numpy()
-        root_a, root_b = _roots(hit, a, b)
-        rows, columns = np.flatnonzero(links), np.flatnonzero(root_b != b)
-        return pa.table({
-            "a": np.concatenate([a[rows], b[columns]]),
-            "b": np.concatenate([root_a[rows], root_b[columns]]),
-            "links": np.concatenate([links[rows], np.zeros(len(columns), np.int64)]),
-        })
-
-    keys = ["list", "i", "j"]
+        x, y = unit(mine["v"]), unit(others["v"])
+        a, n, home = (mine[c].to_numpy() for c in ("node", "n", "list"))
+        b, others_n, lists = (others[c].to_numpy() for c in ("node", "n", "list"))
+        apart = home // TILE != lists[0] // TILE  # those of the same tile meet from both sides
+        out = []
+        for start in range(0, len(x), 2048):
+            rows = np.arange(start, min(start + 2048, len(x)))
+            for which in np.unique(lists):
+                near = rows[reachable(x[rows], home[rows], m.centroids, np.array([which]), least)[:, 0]]
+                there = np.flatnonzero(lists == which)
+                hit = linked(x[near], y[there], m.centroids[which], m.codes, least) & (a[near][:, None] != b[there])
+                if hit.any():
+                    root_a, root_b = _roots(hit, a[near], b[there])
+                    out.append((a[near], root_a, hit @ others_n[there]))
+                    out.append((b[there], root_b, (n[near] * apart[near]) @ hit))
+        found = [np.concatenate(part) for part in zip(*out)] if out else [np.zeros(0, np.int64)] * 3
+        some = (found[2] > 0) | (found[0] != found[1])
+        return pa.table({name: part[some] for name, part in zip(("a", "b", "links"), found)})
+
+    keys = ["tile", "i", "j"]
     found = materialize(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(compare, "a long, b long, links long"))
     links = found.groupBy("a").agg(F.sum("links").alias("links"))
     joined = components(found.select("a", "b"))

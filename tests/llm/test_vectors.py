@@ -37,6 +37,17 @@ def test_vector_copies_equal_brute_force(spark):
     assert vector_copies.vector_copies(frame(spark, x).where("false")).count() == 0
 
 
+def test_links_over_many_lists_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_copies, "LIST", 8)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1200, 8))
+    x[300:900] = x[0] + rng.normal(scale=0.3, size=(600, 8))  # a large group over many lists
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = {i: int(n) - 1 for i, n in enumerate((u @ u.T >= 0.9).sum(1))}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert {r.vec_id: r.n_links for r in vector_copies.vector_copies(rows).collect()} == want
+
+
 def test_top_products_equal_brute_force(spark):
     x = vectors()
     x[17] = x[18]  # a tie
