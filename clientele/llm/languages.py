@@ -132,14 +132,19 @@ def viterbi(scores: np.ndarray, switch: float) -> np.ndarray:
 
 def _constant(scores: np.ndarray, row: np.ndarray, top: np.ndarray, switch: float) -> np.ndarray:
     """Which texts Viterbi leaves in their best language throughout: those where no run
-    of words gains more than `switch` in another one."""
-    gain = scores - scores[np.arange(len(row)), top[row]][:, None]
-    total = np.cumsum(gain, 0, dtype=np.float64)
+    of words gains more than `switch` in others, each word in the best of them."""
+    if scores.shape[1] < 2:
+        return np.ones(len(top), bool)
+    own = np.arange(len(row)), top[row]
+    others = scores.copy()
+    others[own] = -np.inf
+    gain = others.max(1) - scores[own]
+    total = np.cumsum(gain, dtype=np.float64)
     step = 2 * (np.abs(total).max(initial=0) + 1)  # keeps texts apart in the running minimum
-    before = total - gain - step * row[:, None]
-    rise = (total - step * row[:, None]) - np.minimum.accumulate(before, 0)
+    before = total - gain - step * row
+    rise = (total - step * row) - np.minimum.accumulate(before)
     out = np.ones(len(top), bool)
-    out[np.unique(row[(rise > switch).any(1)])] = False
+    out[np.unique(row[rise > switch])] = False
     return out
 
 

@@ -78,6 +78,9 @@ def test_viterbi_shortcut_changes_nothing():
         top = np.array([scores.sum(0).argmax()])
         if languages._constant(scores, np.zeros(12, int), top, 9.0)[0]:
             assert (languages.viterbi(scores, 9.0) == top[0]).all()
+    two = np.array([[0.0, 8, -20], [0, -20, 8]])  # only both others together beat the first
+    assert languages.viterbi(two, 12.0).tolist() == [1, 2]
+    assert not languages._constant(two, np.zeros(2, int), np.array([0]), 12.0)[0]
 
 
 def test_near_copies_in_chains_and_large_groups(spark):
