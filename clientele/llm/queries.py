@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientele.llm import benchmark_leaks as benchmark_search
 from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, token_files, vector_copies
 from clientele.session import work_path
 
@@ -96,3 +97,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents encoded and decoded, those with common passages sharing the work.
     Passages are found at call time."""
     return chunk_reuse.encode_shared(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document shares with the benchmark: its number of words, those in
+    passages of benchmark items, the number of such items and the SHA-256 of their ids."""
+    found = benchmark_search.find_leaks(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("leaked_items").cast("array<string>")), ",")
+    hit = F.aggregate("leaks", F.lit(0).cast("long"), lambda n, leak: n + leak["words"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"),
+        F.size("leaked_items").cast("long").alias("n_items"),
+        F.sha2(ids, 256).alias("items_sha256"),
+        (F.size("leaks") > 0).alias("contaminated"),
+    )
