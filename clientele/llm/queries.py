@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm import benchmark_leaks as benchmark_search
-from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, token_files, vector_copies
+from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, token_files, turn_trie, vector_copies
 from clientele.session import work_path
 
 
@@ -111,3 +111,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(ids, 256).alias("items_sha256"),
         (F.size("leaks") > 0).alias("contaminated"),
     )
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The tree of conversation prefixes, with the SHA-256 of the ids of the conversations
+    that end at each node. Runs at call time."""
+    nodes, ends = turn_trie.prefix_nodes(turns, conversations)
+    digests = turn_trie.id_digests(ends)
+    none = F.sha2(F.lit(""), 256)
+    return nodes.join(digests, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none))
