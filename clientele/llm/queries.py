@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm import benchmark_leaks as benchmark_search
-from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, token_files, turn_trie, vector_copies
+from clientele.llm import chat_tree, chunk_reuse, html_text, languages, near_copies, packing, pivot_search, secrets, spelling, token_files, turn_trie, vector_copies
 from clientele.session import work_path
 
 
@@ -120,3 +120,9 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) ->
     digests = turn_trie.id_digests(ends)
     none = F.sha2(F.lit(""), 256)
     return nodes.join(digests, ["conv_id", "depth"], "left").withColumn("ends_sha256", F.coalesce("ends_sha256", none))
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """The words of all texts and the frequent form that each may be a variant of. Runs at
+    call time."""
+    return spelling.spelling_variants(docs).select("word", "form", "root", "n", "n_near", "form_n")
