@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clientele.functions.status import RECENCY_STATUSES
+from clientele.operators import activity as activity_ops
 from clientele.operators import explore as explore_ops
 from clientele.operators import metrics as metrics_ops
 from clientele.operators import product as product_ops
@@ -330,6 +331,12 @@ def orphan_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def match_orphan_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids of orders, tickets and web events that no account has, with the
+    account that each most likely means."""
+    return activity_ops.match_orphan_ids(_layers(spark, source_dir))
+
+
 def integrity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five integrity counts over the silver tables."""
     return quality_ops.integrity_summary(_layers(spark, source_dir))
@@ -415,6 +422,19 @@ def check_no_orders_zero_spend(spark: SparkSession, source_dir: str) -> DataFram
     return _check("implies", spark, source_dir)
 
 
+# Activity ---------------------------------------------------------------------
+
+
+def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every known customer's orders, payments, tickets and web events in one history."""
+    return activity_ops.customer_timeline(_layers(spark, source_dir))
+
+
+def order_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first order, and how many order again later."""
+    return activity_ops.order_cohort_retention(_layers(spark, source_dir)["silver_orders_active"])
+
+
 # Exports ----------------------------------------------------------------------
 
 

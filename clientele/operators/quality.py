@@ -347,13 +347,16 @@ def run_quality_suite(
     families: Sequence[str] = CHECK_FAMILIES,
     max_workers: int = 8,
 ) -> DataFrame:
-    """Evaluate `quality_suite` now, one Spark job per kind of check submitted side
-    by side, and return the report (one row per check) as a small DataFrame."""
-    jobs = {f: (lambda f=f: quality_suite(tables, sources, [f]).collect()) for f in families}
-    results = run_concurrently(jobs, max_workers)
+    """Evaluate `quality_suite` now and return the report (one row per check) as a small
+    DataFrame. All checks of single rows are one job that scans each table once; each other
+    kind of check is a job beside it."""
+    by_row = [f for f in families if _row_checks(f)]
+    kinds = {f: [f] for f in families if f not in by_row} | ({"rows": by_row} if by_row else {})
+    jobs = {name: (lambda fs=fs: quality_suite(tables, sources, fs).collect()) for name, fs in kinds.items()}
+    rows = [tuple(r) for found in run_concurrently(jobs, max_workers).values() for r in found]
     spark = next(iter(tables.values())).sparkSession
     schema = "check string, layer string, table_name string, column_name string, violations bigint, passed boolean"
-    return spark.createDataFrame([tuple(r) for f in families for r in results[f]], schema)
+    return spark.createDataFrame(rows, schema)
 
 
 def integrity_summary(tables: Mapping[str, DataFrame]) -> DataFrame:

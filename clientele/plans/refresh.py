@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientele.operators import clean, metrics, product, quality
+from clientele.operators import activity, clean, metrics, product, quality
 from clientele.operators.product import resolve_as_of
 from clientele.session import run_concurrently
 from clientele.sources.files import (
@@ -135,6 +135,22 @@ def build_customer_overview(
     return save_table(overview, PRODUCT_TABLE, database)
 
 
+def support_call_list(
+    spark: SparkSession, database: str | None = None, as_of: dt.date | str | None = None, reader_database: str | None = None
+) -> DataFrame:
+    """Every ticket still open with its customer's columns from the stored
+    customer_overview, that of `reader_database` where the product is published apart."""
+    overview = read_table(spark, PRODUCT_TABLE, reader_database or database)
+    return activity.support_call_list(read_table(spark, "silver_customer_support", database), overview, as_of)
+
+
+def check_row_counts(spark: SparkSession, source_dir: str, database: str | None = None, fmt: str = "csv") -> DataFrame:
+    """Whether the stored bronze tables have the rows of their source files, the
+    deduplicated accounts no more than bronze, and the product those of the accounts."""
+    sources = {name: read_source(spark, source_dir, name, fmt) for name in SOURCE_SCHEMAS}
+    return quality.check_family("row_count", stored_tables(spark, database), sources)
+
+
 def stored_tables(spark: SparkSession, database: str | None = None) -> dict[str, DataFrame]:
     """The 16 tables of a refresh, read from the catalog."""
     return {t: read_table(spark, t, database) for t in ALL_TABLES}
@@ -187,8 +203,8 @@ def refresh(
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write `df` as a headed CSV folder and return the files read back with the
-    same column types: values with commas, quotes or surrounding blanks survive,
+    same column types: values with commas, quotes, line breaks or surrounding blanks survive,
     nulls return as nulls and dates are written as ISO yyyy-mm-dd. An existing
     `path` is an error unless `mode="overwrite"`."""
     write_csv(df, path, mode)
-    return read_csv(df.sparkSession, path, df.schema, keep_empty=True)
+    return read_csv(df.sparkSession, path, df.schema, multiline=True, keep_empty=True)
