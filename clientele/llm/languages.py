@@ -211,6 +211,10 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text", switch: f
                 seen = np.add.reduceat(np.where(known, size, 0), edge) / letters
                 pred[held] = np.where(seen > 0, top, m.common)
                 score[held] = seen * share / (1 + np.exp(-np.clip(lead, 0, 50)))
+                plain = np.add.reduceat(np.add.reduceat((raw | 32) - 97 < 26, start, dtype=np.int64), edge)
+                for r in held[plain == 0]:  # signs and digits outside ASCII look like letters above
+                    if not any(c.isalpha() for c in raw[at[r] : at[r + 1]].tobytes().decode()):
+                        pred[r], score[r], spans[r] = k, 0, []
             for r in np.flatnonzero(pred == k):  # letters that the byte ranges above don't tell
                 if at[r] < at[r + 1] and any(c.isalpha() for c in raw[at[r] : at[r + 1]].tobytes().decode()):
                     pred[r] = m.common

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -60,24 +62,31 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
     floor(scale * x). Ties go to the smaller key; fewer than k rows are all returned.
 
     Vectors that are null or empty, hold a null or a component that isn't finite, or
-    have no key take no part; neither do those of another length than the first.
-    Rows that repeat a key with the same vector count once. Blocks of vectors meet
-    blocks of queries, and their lists are merged."""
+    have no key take no part. Only vectors of one length have a product, so each length is
+    searched on its own. Rows that repeat a key with the same vector count once. Blocks of
+    vectors meet blocks of queries, and their lists are merged."""
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
     rows = vectors.where(usable(F.col(vector)) & F.col(key).isNotNull())
     rows = materialize(rows.select(F.col(key).cast("long").alias("id"), whole.alias("v"), F.coalesce(is_query, F.lit(False)).alias("q")).distinct())
-    size = rows.agg(F.count("*").alias("n"), F.count_if("q").alias("q"), F.min_by(F.size("v"), "id").alias("d")).first()
-    rows = rows.where(F.size("v") == (size["d"] or 0))
+    sizes = rows.groupBy(F.size("v").alias("d")).agg(F.count("*").alias("n"), F.count_if("q").alias("q")).collect()  # a row for each length
+    found = [_within(rows.where(F.size("v") == size["d"]), size["n"], size["q"], k) for size in sizes]
+    if not found:
+        found = [_within(rows, 0, 0, k)]
+    return reduce(DataFrame.unionByName, found).withColumnRenamed("id", key)
+
+
+def _within(rows: DataFrame, n_vectors: int, n_queries: int, k: int) -> DataFrame:
+    """The best of vectors of one length (id, v, and q for queries)."""
     chosen = rows.select("v").orderBy(F.xxhash64("v"), "v").limit(PIVOTS).collect()  # a fixed number of vectors
     pivots = np.array([r["v"] for r in chosen], float)
-    n, m = max(1, -(-size["n"] // BLOCK)), max(1, -(-size["q"] // QUERIES))
+    n, m = max(1, -(-n_vectors // BLOCK)), max(1, -(-n_queries // QUERIES))
     block = lambda parts, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(parts)).cast("int")
     every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     left = rows.where("q").select("id", "v", block(m, 1).alias("b"), every(n).alias("a"))
     right = rows.select("id", "v", block(n, 2).alias("a"), every(m).alias("b"))
 
     def search(mine: pa.Table, others: pa.Table) -> pa.Table:
-        q, v = (np.array(t["v"].to_pylist(), float).reshape(t.num_rows, -1) for t in (mine, others))
+        q, v = (np.array(t["v"].to_pylist(), float).reshape(t.num_rows, -1 if t.num_rows else 0) for t in (mine, others))
         ids, own = others["id"].to_numpy(), mine["id"].to_numpy()
         row, found, score = best(q, own, v, ids, pivots, k) if len(q) and len(v) else (np.zeros(0, np.int64),) * 3
         return pa.table({"query_id": own[row], "id": ids[found], "score": np.asarray(score, np.int64)})
@@ -85,4 +94,4 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "v
     lists = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(search, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = lists.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
+    return ranked.select("query_id", "rank", "id", "score")

@@ -11,6 +11,8 @@ built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ TOKEN = "|".join((
 ))
 _DIGITS, _LOWER, _UPPER = "[0-9].*[0-9].*[0-9]", "[a-z]", "[A-Z]"
 MASK = "[secret]"
+#: Characters of a text that are masked at a time.
+PART = 16384
 
 
 def _found(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -41,20 +45,53 @@ def _found(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     rank = [*PATTERNS, "owned"].index(kind)
 
-    def place(acc: Column, pair: Column) -> Column:
-        start = acc["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
+    def measured(pair: Column) -> Column:
         value = F.regexp_extract(pair["match"], pattern, group) if group else pair["match"]
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), F.sha2(value, 256).alias("hash")
-        )
-        keep = pair["match"].isNotNull() & (F.length(value) >= least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+        keep = F.length(value) >= least
+        if kind == "owned":
+            keep = keep & _looks_random(value)
+        size = F.coalesce(F.length(pair["match"]), F.lit(0))
+        return F.struct((F.length(pair["gap"]) + size).alias("step"), size.alias("size"), F.when(keep, F.sha2(value, 256)).alias("hash"))
+
+    def span(found: Column) -> Column:
+        start = found["end"] - found["pair"]["size"]
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), found["end"].alias("end"), found["pair"]["hash"].alias("hash"))
+
+    def placed(pairs: Column) -> Column:
+        ends = running(F.transform(pairs, lambda p: p["step"]), lambda a, b: a + b)
+        return F.filter(F.arrays_zip(pairs.alias("pair"), ends.alias("end")), lambda f: f["pair"]["hash"].isNotNull())
 
+    pairs = F.transform(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")), measured)
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,hash:string>>")
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda acc: acc["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(none)
+    return F.when(text.rlike(pattern), F.transform(bound(pairs, placed), span)).otherwise(none)
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once for a row however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running totals of an array of non-negative integers under an associative
+    `combine`. Goes part by part, because every step of a fold copies what it has: with
+    parts as long as there are parts, that is little even for very many values."""
+    none, add = F.array().cast("array<int>"), lambda sums, x: F.concat(sums, F.array(combine(_last(sums), x)))
+
+    def in_parts(values: Column) -> Column:
+        part = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(values))).cast("int"))
+        starts = F.filter(F.sequence(F.lit(0), F.size(values), part), lambda i: i < F.size(values))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(values, i + 1, part), none, add))
+
+    def joined(parts: Column) -> Column:
+        tops = F.aggregate(parts, none, lambda sums, p: add(sums, _last(p)))
+        before = F.concat(F.array(F.lit(0)), tops)
+        return F.transform(F.arrays_zip(parts.alias("part"), before.alias("top")), lambda p: F.transform(p["part"], lambda x: combine(p["top"], x)))
+
+    return F.flatten(F.filter(bound(bound(values, in_parts), joined), lambda p: p.isNotNull()))
+
+
+def _last(values: Column) -> Column:
+    return F.coalesce(F.get(values, F.size(values) - 1), F.lit(0))
 
 
 def with_base(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -69,8 +106,7 @@ def candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     value = F.coalesce(F.col(text), F.lit(""))
     found = with_base(docs, text).withColumn("_tokens", _found(value, "owned", TOKEN, 0, 20))
     apart = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    mixed = F.filter(apart, lambda t: _looks_random(F.substr(F.col(text), t["start"] + 1, t["end"] - t["start"])))
-    return found.withColumn("_tokens", F.when(F.size("_tokens") > 0, mixed).otherwise(F.col("_tokens")))
+    return found.withColumn("_tokens", F.when(F.size("_tokens") > 0, apart).otherwise(F.col("_tokens")))
 
 
 def _looks_random(value: Column) -> Column:
@@ -142,24 +178,45 @@ def mask_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
     """`docs` with every span that `secret_report` lists replaced by `mask`. Rows,
     columns and null texts stay as they are; overlapping spans get one mask. Only rows
     that hold token-like candidates are joined with the corpus counts."""
-    names = docs.columns
-    like = F.coalesce(F.col(text).rlike(TOKEN), F.lit(False))
-    plain = with_base(docs.where(~like), text).withColumn("_cut", F.col("_base"))
-    tokens = candidates(docs.where(like), text)
-    slim = docs.where(like).select(text, F.col(repository).alias("_r"), F.col(owner).alias("_o"))
-    held = materialize(candidates(slim, text).drop(text))
-    owned = ownership(held.withColumn("_base", F.slice("_base", 1, 0)), F.col("_r"), F.col("_o")).where("owners = 1")
-    by_text = tokens.withColumn("_row", F.sha2(text, 256))
-    live = by_text.select("_row", F.explode("_tokens").alias("s")).distinct().join(owned, F.col("s.hash") == F.col("hash"), "left_semi")
-    live = live.groupBy("_row").agg(F.collect_list("s").alias("_live"))
-    judged_rows = by_text.join(live, "_row", "left").withColumn("_cut", F.array_sort(F.concat("_base", F.coalesce("_live", F.slice("_base", 1, 0))))).drop("_live", "_row", "_tokens")
-    rows = plain.unionByName(judged_rows)
-
-    def cut(acc: Column, s: Column) -> Column:
-        gap = F.substr(F.col(text), acc["at"] + 1, F.greatest(s["start"] - acc["at"], F.lit(0)))
-        add = F.when(s["start"] >= acc["at"], F.concat(acc["out"], gap, F.lit(mask))).otherwise(acc["out"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), add.alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_cut", start, cut, lambda acc: F.concat(acc["out"], F.substr(F.col(text), acc["at"] + 1)))
-    return rows.withColumn(text, F.when(F.size("_cut") > 0, masked).otherwise(F.col(text))).select(*names)
+    rows = docs.select(F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("_row"), F.col(text).alias("_text"), F.col(repository).alias("_r"), F.col(owner).alias("_o"))
+    like = F.coalesce(F.col("_text").rlike(TOKEN), F.lit(False))
+    plain = with_base(rows.where(~like), "_text").withColumn("_cut", F.col("_base"))
+    # A token may be an assigned value elsewhere, and its owner there counts too.
+    assigned = F.coalesce(F.col("_text").rlike(PATTERNS["assign"][0]), F.lit(False))
+    held = materialize(candidates(rows.where(like | assigned).select("_text", "_r", "_o"), "_text").drop("_text"))
+    held = held.withColumn("_base", F.filter("_base", lambda s: s["kind"] == "assign"))
+    owned = ownership(held, F.col("_r"), F.col("_o")).where("owners = 1")
+    by_text = candidates(rows.where(like), "_text").withColumn("_same", F.sha2("_text", 256))
+    live = by_text.select("_same", F.explode("_tokens").alias("s")).distinct().join(owned, F.col("s.hash") == F.col("hash"), "left_semi")
+    live = live.groupBy("_same").agg(F.collect_list("s").alias("_live"))
+    judged_rows = by_text.join(live, "_same", "left").withColumn("_cut", F.array_sort(F.concat("_base", F.coalesce("_live", F.slice("_base", 1, 0))))).drop("_live", "_same", "_tokens")
+    masked = F.when(F.size("_cut") > 0, _without(F.col("_text"), F.col("_cut"), mask)).otherwise(F.col("_text"))
+    return plain.unionByName(judged_rows).select(*(masked.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns))
+
+
+def _without(text: Column, spans: Column, mask: str) -> Column:
+    """`text` with a mask for each of its spans, which are in order; one that begins inside
+    another gets none. A very long text is cut up, as finding a place in it takes long."""
+
+    def gaps(ends: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), ends)
+        end = lambda gap: F.coalesce(gap["span"]["start"], F.lit(2**31 - 1))  # none follows the last gap
+        found = F.transform(F.arrays_zip(before.alias("start"), spans.alias("span")), lambda gap: F.struct(gap["start"].alias("start"), end(gap).alias("end")))
+        return F.filter(found, lambda gap: gap["start"] <= gap["end"])
+
+    def masked(kept: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda part, number: cut(kept, part, number)), "")
+
+    def cut(kept: Column, part: Column, number: Column) -> Column:
+        first = number * PART
+        here = F.filter(kept, lambda k: (k["end"] >= first) & (k["start"] < first + PART))
+
+        def piece(k: Column) -> Column:
+            start = F.greatest(k["start"], first)
+            said = F.substr(part, start - first + 1, F.greatest(F.least(k["end"], first + PART) - start, F.lit(0)))
+            return F.when((k["end"] >= first) & (k["end"] < first + PART), F.concat(said, F.lit(mask))).otherwise(said)
+
+        return F.array_join(F.transform(here, piece), "")
+
+    parts = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0))
+    return bound(bound(running(F.transform(spans, lambda s: s["end"]), F.greatest), gaps), masked)

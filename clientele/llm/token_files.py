@@ -116,7 +116,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     rank[ids] = np.arange(len(ids))
     wide, parts = _width(len(ids)), max(1, stored.rdd.getNumPartitions())
     cuts_at = [i / parts for i in range(1, parts)]
-    bounds = np.unique(stored.approxQuantile("key", cuts_at, 0.1 / parts) if cuts_at else [])
+    bounds = np.array(stored.approxQuantile("key", cuts_at, 0.1 / parts) if cuts_at else [], float)
+    bounds = np.unique(np.clip(bounds, -(2.0**63), 2.0**63 - 1024).astype(np.int64))
     shared = spark.sparkContext.broadcast((rank, bounds))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
                 b = batch.slice(start, 1000)
                 lengths = np.diff(_offsets(b.column("ids").cast(pa.large_binary()))) // width.itemsize
                 control, data = pack_ranks(table[_flat(b.column("ids")).view(width)], lengths, wide)
-                part = np.searchsorted(cuts, b.column("key").cast(pa.float64()).fill_null(-np.inf).to_numpy(zero_copy_only=False))
+                part = np.searchsorted(cuts, b.column("key").fill_null(-(2**63)).to_numpy(zero_copy_only=False))
                 yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), b.column("key"), pa.array(lengths), control, data], names=names)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

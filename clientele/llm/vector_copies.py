@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -105,10 +107,19 @@ def vector_copies(vectors: DataFrame, key: str = "vec_id", vector: str = "embedd
     of at least `least`), `component_id` (the smallest key that links lead to, its own
     included) and `kept` (whether that is its own).
 
-    Vectors that are null, empty or zero, hold a null or a component that isn't finite
-    or whose length differs from most have no links. Rows without a key count as links
+    Vectors that are null, empty or zero or hold a null or a component that isn't finite
+    have no links; others only with vectors of their own length. Rows without a key count as links
     of others but can't name a component. Equal vectors are compared once, so repeated
     rows cost nothing. Runs at call time."""
+    size = F.coalesce(F.size(vector), F.lit(-1))
+    lengths = [r["d"] for r in vectors.select(size.alias("d")).distinct().where("d > 0").orderBy("d").collect()] or [0]  # a row for each length
+    first, *others = (size == d for d in lengths)
+    parts = [first | (size < 1), *others]
+    return reduce(DataFrame.unionByName, (_of_one_length(vectors.where(part), key, vector, least) for part in parts))
+
+
+def _of_one_length(vectors: DataFrame, key: str, vector: str, least: float) -> DataFrame:
+    """`vector_copies` of vectors that are all as long, or null or empty."""
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.transform(vector, lambda x: x.cast("double")).alias("v"))
     good = usable(F.col("v")) & F.exists("v", lambda x: x != 0)
     distinct = materialize(rows.where(good).groupBy("v").agg(F.min("id").alias("least"), F.count("*").alias("n")).withColumn("node", F.coalesce("least", -F.abs(F.xxhash64("v")) - 1)))
