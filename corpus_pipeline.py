@@ -19,15 +19,22 @@ from clientele.session import work_path
 LEAST_SCORE = 0.1
 
 
+def apart(docs: DataFrame) -> DataFrame:
+    """`docs` with names for its further columns that no stage gives to a column of its own."""
+    return docs.toDF(*(name if name in ("doc_id", "text", "lang", "source") else f"further {i}" for i, name in enumerate(docs.columns)))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose language can be told. Learns from those with a label."""
-    found = languages.label_languages(docs, languages.train(docs))
-    return found.where((found["lang_pred"] != languages.UNKNOWN) & (found["score"] >= LEAST_SCORE)).select(*docs.columns)
+    plain = apart(docs)
+    found = languages.label_languages(plain, languages.train(plain))
+    known = found.where((found["lang_pred"] != languages.UNKNOWN) & (found["score"] >= LEAST_SCORE))
+    return known.select(*plain.columns).toDF(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return near_copies.drop_near_copies(docs)
+    return near_copies.drop_near_copies(apart(docs)).toDF(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
