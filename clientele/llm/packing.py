@@ -102,12 +102,17 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 
 
 def pack(cut_up: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces that have a `length`. Full pieces are a
-    sequence of their own; the rest is dealt out at random to groups of some `TOGETHER`
-    pieces, each packed by best fit. The pieces are written to the checkpoint folder
-    first, as their number sets the number of groups."""
+    """Add `sequence_id` and `offset` to pieces that have a `length`. A full piece is a
+    sequence of its own, numbered where it lies; the rest is dealt out at random to groups
+    of some `TOGETHER` pieces, each packed by best fit. The pieces are written to the
+    checkpoint folder first, as their number sets the number of groups. Repeated rows are
+    pieces of their own, pieces of one length go in any order, and no pieces give no rows.
+    Pieces longer than a sequence, or costlier, are an error."""
     kept = materialize(cut_up)
-    parts = max(1, round(kept.where(F.col("length") < capacity.tokens).count() / TOGETHER))
+    length = F.col("length")
+    full = (length == capacity.tokens) & (length * length <= capacity.attention) & F.lit(capacity.texts >= 1)
+    short = kept.where(~full)
+    parts = max(1, round(short.count() / TOGETHER))
     names = kept.columns
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,15 +120,12 @@ def pack(cut_up: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
         if not held:
             return
         rows = pa.Table.from_batches(held).combine_chunks()
-        length = rows["length"].to_numpy()
-        full = length >= capacity.tokens
-        bins, place = np.zeros(len(length), np.int64), np.zeros(len(length), np.int64)
-        bins[~full], place[~full] = best_fit(length[~full], capacity)
-        bins[full] = bins[~full].max(initial=-1) + 1 + np.arange(full.sum())
+        bins, place = best_fit(rows["length"].to_numpy(), capacity)
         part = rows["_part"][0].as_py()
         out = rows.select(names).append_column("sequence_id", pa.array((part << 40) + bins)).append_column("offset", pa.array(place))
         yield from out.to_batches()
 
     schema = kept.schema.add("sequence_id", "long").add("offset", "long")
-    dealt = kept.withColumn("_part", F.pmod(F.xxhash64(*names), F.lit(parts)).cast("int")).repartitionById(parts, "_part")
-    return dealt.mapInArrow(fill, schema)
+    dealt = short.withColumn("_part", F.pmod(F.xxhash64(*names), F.lit(parts)).cast("int")).repartitionById(parts, "_part")
+    alone = kept.where(full).withColumns({"sequence_id": F.lit(1 << 62) + F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+    return dealt.mapInArrow(fill, schema).unionByName(alone)
