@@ -1,603 +1,162 @@
-"""Tables kept current by merging batches into them, as plain Parquet files.
+"""Stored tables kept current as batches of raw source rows arrive.
 
-A keyed table is split into buckets by a hash of its key. A merge reads the buckets that
-the batch touches, writes them anew to a folder of its own, and then publishes them
-with one small file that names the folder of every bucket. A merge that stops at any
-point before that leaves the table as it was, and readers see whole merges only.
-Every rule for combining rows here gives the same result when a batch is merged again,
-so a batch can simply be repeated after a failure.
+Every table is an ordinary catalog table behind a view of its name. An update reads the
+view, combines its rows with the batch in one DataFrame job, writes the result as a new
+table and then points the view at it, so readers see whole updates only. All rules for
+combining rows give the same result when a batch comes again: a batch that was
+interrupted is simply repeated before the next one. Replaced tables stay, for readers that
+still use them.
 
-Folders that no bucket lives in any more stay until the table's owner removes them.
+Use a database of their own for these views. It is created when the catalog lacks it.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.operators import clean, metrics, product
-from clientele.session import require_checkpoint_dir
-from clientele.sources.schemas import CUSTOMERS, ORDERS
+from clientele.plans.gated import point_view, write_version
+from clientele.session import materialize
+from clientele.sources.files import qualified, read_table
+from clientele.sources.schemas import CUSTOMERS, ORDERS, PRODUCT_TABLE, TICKETS, WEB_EVENTS
 
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-_VERSIONS = "version long, buckets int, folders map<int, string>, label string"
+ACCOUNTS_VIEW, ORDERS_VIEW, ORDER_METRICS_VIEW = "accounts", "order_versions", "order_metrics"
+TICKETS_TABLE, EVENTS_TABLE = "tickets", "web_events"
 
 
-@dataclass(frozen=True)
-class Version:
-    """What a keyed table holds after a merge: the folder of each bucket that has rows.
-    The label is free text of the merge's caller."""
+def create_database(spark: SparkSession, name: str) -> None:
+    """Create the database in the session's warehouse when the catalog lacks it."""
+    if not spark.catalog.databaseExists(name):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
 
-    version: int = 0
-    buckets: int = 0
-    folders: dict[int, str] | None = None
-    label: str | None = None
 
+def stored(spark: SparkSession, name: str, database: str, schema: T.StructType) -> DataFrame:
+    """The rows kept under `name`; none before its first update."""
+    if spark.catalog.tableExists(qualified(name, database)):
+        return read_table(spark, name, database)
+    return spark.createDataFrame([], schema)
 
-def read_existing(read: Callable[[], DataFrame]) -> DataFrame | None:
-    """What `read` returns, or None when its path doesn't exist. Other errors are raised."""
-    try:
-        return read()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
 
-
-def current_version(spark: SparkSession, path: str) -> Version:
-    """The last published version of the keyed table at `path`."""
-    versions = read_existing(lambda: spark.read.schema(_VERSIONS).parquet(f"{path}/versions"))
-    last = None if versions is None else versions.orderBy(F.desc("version")).first()
-    return Version(**last.asDict()) if last else Version()
-
-
-def bucket_of(keys: Sequence[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, at: Version, wanted: Iterable[int] | None = None) -> DataFrame:
-    """Rows of the wanted buckets (all by default); only their folders are read."""
-    folders = at.folders or {}
-    held = [f"{path}/{folders[b]}/{BUCKET}={b}" for b in (folders if wanted is None else wanted) if b in folders]
-    return spark.read.schema(schema).parquet(*held) if held else spark.createDataFrame([], schema)
-
-
-def _touched(batch: DataFrame, keys: Sequence[str], buckets: int) -> list[int]:
-    """The buckets that the keys of `batch` fall in: at most `buckets` small numbers."""
-    return [r[0] for r in batch.select(bucket_of(keys, buckets)).distinct().collect()]
-
-
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a keyed table; empty when the table does not exist yet."""
-    return _read_buckets(spark, path, schema, current_version(spark, path))
+def of_customers(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows whose customer_id is in `ids`, or with "left_anti" is not. A null id matches
+    a null id, as the deduplicated accounts hold one row for all null ids."""
+    other = ids.select(F.col("customer_id").alias("_id"))
+    return df.join(other, df["customer_id"].eqNullSafe(other["_id"]), how)
 
 
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    batch: DataFrame,
-    resolve: Callable[[DataFrame, DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
-    label: str | None = None,
-) -> None:
-    """Merge `batch` into the keyed table at `path`. One merge may run at a time.
-
-    `resolve(stored, batch)` gets the stored rows of the buckets that the batch touches
-    and the batch, and returns every row those buckets must hold afterwards. With another
-    number of buckets than the table has, all of it is written anew.
-    """
-    old = current_version(spark, path)
-    touched = _touched(batch, keys, buckets)
-    if not touched:
-        return
-    same = old.buckets == buckets
-    stored = _read_buckets(spark, path, schema, old, touched if same else None)
-    merged = resolve(stored, batch).select(*[f.name for f in schema.fields]).withColumn(BUCKET, bucket_of(keys, buckets))
-    folder = f"rows-{uuid.uuid4().hex}"
-    # Rebalancing gives a large bucket several tasks and files, and small ones a shared task.
-    merged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
-    full = T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())])
-    written = [r[0] for r in spark.read.schema(full).parquet(f"{path}/{folder}").select(BUCKET).distinct().collect()]
-    folders = {b: f for b, f in (old.folders or {}).items() if same and b not in touched} | {b: folder for b in written}
-    publish(spark, path, Version(old.version + 1, buckets, folders, label))
-
-
-def publish(spark: SparkSession, path: str, new: Version) -> None:
-    """Make `new` the current version: a single file with a single row."""
-    row = (new.version, new.buckets, new.folders, new.label)
-    spark.createDataFrame([row], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
-
-
-def read_touched(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], batch: DataFrame) -> DataFrame:
-    """Stored rows of the buckets that the keys of `batch` fall in."""
-    at = current_version(spark, path)
-    return _read_buckets(spark, path, schema, at, _touched(batch, keys, at.buckets) if at.buckets else [])
-
-
-def _keep_latest_resolver(keys: Sequence[str], order_by: Callable[[], list]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return clean.keep_latest(stored.unionByName(batch), keys, order_by())
-
-    return resolve
-
-
-def _customer_order() -> list:
-    tiebreak = ["first_name", "last_name", "email", "phone", "state", "customer_status"]
-    return [F.col("registration_date").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tiebreak]]
-
-
-def _order_order() -> list:
-    return [
-        F.col("order_date").desc_nulls_last(),
-        F.col("customer_id").asc_nulls_last(),
-        F.col("order_amount").asc_nulls_last(),
-        F.col("order_status").asc_nulls_last(),
-    ]
-
-
-def upsert_customers(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge raw account rows into the deduplicated account table at `path`: rows are
-    standardised, then a row replaces the stored row of its customer id when it wins
-    under the deduplication rule (latest registration, then the tie-break), and is
-    inserted when the id is new."""
-    batch = clean.standardise_customers(raw_batch)
-    merge_keyed(spark, path, CUSTOMERS, ["customer_id"], batch, _keep_latest_resolver(["customer_id"], _customer_order), buckets)
-
-
-def upsert_orders(spark: SparkSession, path: str, raw_batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge raw order rows into the latest-version order table at `path`: null and
-    negative amounts are skipped, then a row replaces the stored version of its
-    order id when it wins under the latest-version rule."""
-    batch = clean.valid_orders(raw_batch)
-    merge_keyed(spark, path, ORDERS, ["order_id"], batch, _keep_latest_resolver(["order_id"], _order_order), buckets)
-
-
-def read_customers(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, CUSTOMERS)
-
-
-def read_orders(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, ORDERS)
-
-
-# Per-id facts of tickets and events ------------------------------------------------
-
-
-def facts_schema(id_col: str, flags: Sequence[str]) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("customer_id", T.StringType()),
-            T.StructField(id_col, T.StringType()),
-            T.StructField("_first", T.DateType()),
-            T.StructField("_last", T.DateType()),
-            *[T.StructField(f, T.IntegerType()) for f in flags],
-        ]
-    )
+def replace_customers(spark: SparkSession, name: str, database: str, ids: DataFrame, rows: DataFrame) -> str:
+    """Write the rows kept under `name` with those of the customers in `ids` replaced by
+    `rows`; a customer without a new row goes. Returns the table for `point_view`."""
+    others = of_customers(stored(spark, name, database, rows.schema), ids, "left_anti")
+    return write_version(others.unionByName(rows), name, database)
 
 
-def combine_facts(rows: DataFrame, id_col: str, flags: Sequence[str]) -> DataFrame:
-    """Fold facts of the same (customer, id): dates widen and flags only switch on,
-    so the combination is order-free and idempotent."""
-    return rows.groupBy("customer_id", id_col).agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"), *[F.max(f).alias(f) for f in flags]
-    )
+def upsert_customers(spark: SparkSession, database: str, raw_batch: DataFrame) -> DataFrame:
+    """Merge raw account rows into the deduplicated accounts and return these: a
+    standardised row replaces the stored row of its customer id when it wins under the
+    deduplication rule, and is inserted when the id is new."""
+    create_database(spark, database)
+    return point_view(spark, ACCOUNTS_VIEW, _merged_accounts(spark, database, raw_batch), database)
 
 
-def merge_facts(
-    spark: SparkSession, path: str, id_col: str, flags: Sequence[str], batch_facts: DataFrame, buckets: int
-) -> None:
-    """Merge per-(customer, id) facts into the facts table at `path`."""
+def upsert_orders(spark: SparkSession, database: str, raw_batch: DataFrame) -> DataFrame:
+    """Merge raw order rows into the latest order versions and return these: null and
+    negative amounts are skipped, then a row replaces the stored version of its order id
+    when it wins under the latest-version rule."""
+    create_database(spark, database)
+    return point_view(spark, ORDERS_VIEW, _merged_orders(spark, database, raw_batch), database)
 
-    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return combine_facts(stored.unionByName(batch), id_col, flags)
 
-    merge_keyed(spark, path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts, resolve, buckets)
+def _merged_accounts(spark: SparkSession, database: str, raw_batch: DataFrame) -> str:
+    rows = stored(spark, ACCOUNTS_VIEW, database, CUSTOMERS).unionByName(clean.standardise_customers(raw_batch))
+    return write_version(clean.dedup_customers(rows), ACCOUNTS_VIEW, database)
 
 
-def facts_delta(
-    stored_facts: DataFrame, batch_facts: DataFrame, id_col: str, flags: Sequence[str], total: str, first: str, last: str
-) -> DataFrame:
-    """Per customer, what merging `batch_facts` into the stored facts adds to the
-    customer's totals: new non-null ids, flags switched on, and the batch's date
-    range. `stored_facts` needs to hold only the stored facts of the batch's pairs."""
-    pairs = batch_facts.select("customer_id", id_col).distinct()
-    pair_match = (stored_facts["customer_id"] == pairs["customer_id"]) & stored_facts[id_col].eqNullSafe(pairs[id_col])
-    old = stored_facts.join(pairs, pair_match, "left_semi")
-    new = combine_facts(old.unionByName(batch_facts), id_col, flags)
-    before = old.select(
-        F.col("customer_id").alias("_c"),
-        F.col(id_col).alias("_i"),
-        F.lit(1).alias("_had"),
-        *[F.col(f).alias(f"_was_{f}") for f in flags],
-    )
-    joined = new.join(before, (new["customer_id"] == before["_c"]) & new[id_col].eqNullSafe(before["_i"]), "left")
-    has_id = F.col(id_col).isNotNull()
-    return joined.groupBy("customer_id").agg(
-        F.sum(F.when(has_id & F.col("_had").isNull(), 1).otherwise(0)).cast("long").alias(total),
-        F.min("_first").alias(first),
-        F.max("_last").alias(last),
-        *[
-            F.sum(F.when(has_id, F.col(f) - F.coalesce(F.col(f"_was_{f}"), F.lit(0))).otherwise(0)).cast("long").alias(f)
-            for f in flags
-        ],
-    )
+def _merged_orders(spark: SparkSession, database: str, raw_batch: DataFrame) -> str:
+    rows = stored(spark, ORDERS_VIEW, database, ORDERS).unionByName(raw_batch)
+    return write_version(clean.latest_orders(rows), ORDERS_VIEW, database)
 
 
-def add_totals(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    keys: Sequence[str],
-    delta: DataFrame,
-    epoch: int,
-    how: dict[str, str],
-    bucket_keys: Sequence[str] = ("customer_id",),
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Fold a delta into the totals table at `path`, row by row on `keys`: columns
-    in `how` are combined by "sum", "min" or "max". Each row records the last epoch
-    it took, and a row that has already taken `epoch` is left alone, so applying the
-    same epoch twice changes nothing. Only the buckets of `bucket_keys` that the
-    delta touches are read and rewritten."""
-    names = [f.name for f in schema.fields]
-    full = T.StructType([*schema.fields, T.StructField("_epoch", T.LongType())])
-    incoming = delta.select(*names).withColumn("_epoch", F.lit(epoch).cast("long"))
-    combine = {
-        "sum": lambda old, new: F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0)),
-        "min": F.least,
-        "max": F.greatest,
-    }
-
-    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        old = stored.select(*[F.col(c).alias(f"_old_{c}") for c in [*names, "_epoch"]])
-        match = F.lit(True)
-        for k in keys:
-            match = match & batch[k].eqNullSafe(old[f"_old_{k}"])
-        joined = batch.join(old, match, "left")
-        done = F.coalesce(F.col("_old__epoch") >= F.lit(epoch), F.lit(False))
-        fresh = F.col("_old__epoch").isNull()
-        cols = []
-        for field in schema.fields:
-            c = field.name
-            if c in keys or c not in how:
-                value = F.col(c)
-            else:
-                value = combine[how[c]](F.col(f"_old_{c}"), F.col(c))
-            picked = F.when(done, F.col(f"_old_{c}")).when(fresh, F.col(c)).otherwise(value)
-            cols.append(picked.cast(field.dataType).alias(c))
-        cols.append(F.when(done, F.col("_old__epoch")).otherwise(F.lit(epoch).cast("long")).alias("_epoch"))
-        updated = joined.select(*cols)
-        touched = batch.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-        untouched_match = F.lit(True)
-        for k in keys:
-            untouched_match = untouched_match & stored[k].eqNullSafe(touched[f"_t_{k}"])
-        untouched = stored.join(touched, untouched_match, "left_anti")
-        return untouched.unionByName(updated)
-
-    merge_keyed(spark, path, full, list(bucket_keys), incoming, resolve, buckets)
-
-
-def apply_delta(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    delta: DataFrame,
-    epoch: int,
-    total: str,
-    first: str,
-    last: str,
-    flags: Sequence[str],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Add a per-customer delta of ticket or event totals (see `facts_delta`) to the
-    totals table at `path`: counts add up, the date range widens."""
-    how = {total: "sum", first: "min", last: "max", **{f: "sum" for f in flags}}
-    add_totals(spark, path, schema, ["customer_id"], delta, epoch, how, ["customer_id"], buckets)
-
-
-# Orders: signed changes of active order versions -------------------------------------
-
-ORDER_TOTALS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("total_orders", T.LongType()),
-        T.StructField("spend", T.DecimalType(38, 10)),
-        T.StructField("n_rows", T.LongType()),
-    ]
-)
-ORDER_DAYS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("order_date", T.DateType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-
-def order_changes(stored_orders: DataFrame, raw_batch: DataFrame) -> DataFrame:
-    """How a batch of raw order rows changes the active order versions, as signed
-    rows: the active stored version of each touched order id with sign -1 and its
-    active version after the batch with sign +1 (equal versions cancel out).
-    `stored_orders` needs to hold only the stored versions of the batch's order ids."""
+def _order_owners(spark: SparkSession, database: str, raw_batch: DataFrame) -> DataFrame:
+    """Customers whose orders a batch may change: those it names, and those who own the
+    stored versions of its orders."""
     valid = clean.valid_orders(raw_batch)
-    ids = valid.select(F.col("order_id").alias("_oid")).distinct()
-    prev = stored_orders.join(ids, stored_orders["order_id"].eqNullSafe(ids["_oid"]), "left_semi")
-    new = clean.keep_latest(prev.unionByName(valid), ["order_id"], _order_order())
-    removed = clean.active_orders(prev).withColumn("_sign", F.lit(-1))
-    added = clean.active_orders(new).withColumn("_sign", F.lit(1))
-    return removed.unionByName(added).where(F.col("customer_id").isNotNull())
-
-
-def order_deltas(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per-customer totals and per-(customer, day) counts that signed changes add."""
-    sign = F.col("_sign")
-    totals = changes.groupBy("customer_id").agg(
-        F.sum(F.when(F.col("order_id").isNotNull(), sign).otherwise(0)).cast("long").alias("total_orders"),
-        F.sum(F.col("order_amount").cast(T.DecimalType(38, 10)) * sign).cast(T.DecimalType(38, 10)).alias("spend"),
-        F.sum(sign).cast("long").alias("n_rows"),
-    )
-    days = (
-        changes.where(F.col("order_date").isNotNull())
-        .groupBy("customer_id", "order_date")
-        .agg(F.sum(sign).cast("long").alias("n"))
-    )
-    return totals, days
-
-
-def apply_order_changes(
-    spark: SparkSession, root: str, changes: DataFrame, epoch: int, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Fold signed order changes into the per-customer order totals and day counts
-    under `root` (epoch-guarded, see `add_totals`)."""
-    totals, days = order_deltas(changes)
-    add_totals(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], totals, epoch,
-               {"total_orders": "sum", "spend": "sum", "n_rows": "sum"}, ["customer_id"], buckets)
-    add_totals(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id", "order_date"], days, epoch,
-               {"n": "sum"}, ["customer_id"], buckets)
-
-
-def order_metrics_from(totals: DataFrame, days: DataFrame) -> DataFrame:
-    """The gold order metrics from order totals and day counts: customers with no
-    active order have no row; first and last order day are the extreme days with a
-    positive count."""
-    span = days.where(F.col("n") > 0).groupBy("customer_id").agg(
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")
-    )
-    live = totals.where(F.col("n_rows") > 0)
-    spend = F.col("spend").cast("double")
-    return live.join(span, "customer_id", "left").select(
-        "customer_id",
-        "total_orders",
-        spend.alias("total_spend"),
-        (spend / F.col("n_rows")).alias("average_order_value"),
-        "first_order_date",
-        "last_order_date",
-    )
-
+    versions, ids = stored(spark, ORDERS_VIEW, database, ORDERS), valid.select(F.col("order_id").alias("_order"))
+    owned = versions.join(ids, versions["order_id"].eqNullSafe(ids["_order"]), "left_semi")
+    return valid.select("customer_id").unionByName(owned.select("customer_id"))
 
-def read_order_metrics(spark: SparkSession, root: str, ids: DataFrame | None = None) -> DataFrame:
-    """Current order metrics kept under `root`; with `ids`, only those customers
-    (reading only their buckets)."""
-    if ids is None:
-        totals = read_keyed(spark, f"{root}/order_totals", ORDER_TOTALS)
-        days = read_keyed(spark, f"{root}/order_days", ORDER_DAYS)
-    else:
-        totals = _matching(read_touched(spark, f"{root}/order_totals", ORDER_TOTALS, ["customer_id"], ids), ids, "left_semi")
-        days = _matching(read_touched(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id"], ids), ids, "left_semi")
-    return order_metrics_from(totals, days)
 
+def update_order_metrics(spark: SparkSession, database: str, raw_batch: DataFrame) -> DataFrame:
+    """Merge raw order rows into the latest versions and bring the per-customer order
+    metrics up to date for the customers concerned; one left without an active order has
+    no row. Returns all metrics.
 
-def ticket_facts(silver_tickets: DataFrame) -> DataFrame:
-    flags = {n: F.col("ticket_status") == s for s, n in metrics.TICKET_STATUS_COLUMNS.items()}
-    return metrics.id_facts(silver_tickets, "ticket_id", "ticket_date", flags).select(
-        "customer_id", "ticket_id", "_first", "_last", *[F.col(f).cast("int").alias(f) for f in flags]
-    )
-
+    The metrics are published before the order versions, so a repeated batch still finds
+    the customers who lost an order to another one."""
+    create_database(spark, database)
+    ids = materialize(_order_owners(spark, database, raw_batch).distinct())
+    versions = _merged_orders(spark, database, raw_batch)
+    active = clean.active_orders(of_customers(read_table(spark, versions, database), ids))
+    out = point_view(spark, ORDER_METRICS_VIEW, replace_customers(spark, ORDER_METRICS_VIEW, database, ids, metrics.order_metrics(active)), database)
+    point_view(spark, ORDERS_VIEW, versions, database)
+    return out
 
-def event_facts(silver_events: DataFrame) -> DataFrame:
-    flags = {n: F.col("event_type") == v for v, n in metrics.EVENT_TYPE_COLUMNS.items()}
-    flags.update({n: F.col("channel") == v for v, n in metrics.CHANNEL_COLUMNS.items()})
-    return metrics.id_facts(silver_events, "event_id", "event_date", flags).select(
-        "customer_id", "event_id", "_first", "_last", *[F.col(f).cast("int").alias(f) for f in flags]
-    )
 
-
-TICKET_FLAGS = tuple(metrics.TICKET_STATUS_COLUMNS.values())
-EVENT_FLAGS = (*metrics.EVENT_TYPE_COLUMNS.values(), *metrics.CHANNEL_COLUMNS.values())
-
-
-# Incremental customer_overview --------------------------------------------------------
-
-
-class OverviewStore:
-    """The state behind an incrementally maintained customer_overview, as keyed
-    tables under `root`: deduplicated accounts, latest order versions, order totals
-    and day counts, ticket and event facts with their per-customer totals, and the
-    product itself.
-
-    `apply` merges a batch of raw rows and rewrites the product rows of exactly the
-    customers whose inputs changed, or of all customers when the reporting day is another
-    than at the last batch. Every step reads only the buckets the batch
-    touches, and a customer's totals change by the batch's exact effect, so the cost
-    follows the batch rather than the history of its customers.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, as_of, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.as_of = product.resolve_as_of(as_of)
-        self.buckets = buckets
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def overview(self) -> DataFrame:
-        return read_keyed(self.spark, self.path("customer_overview"), _overview_schema(self.spark))
-
-    def _changes(self, batch_id: int, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """The changes a batch makes to one store, computed against the state before
-        the batch and kept under the batch id, so a retried batch reuses them."""
-        path = self.path(f"changes/{name}/batch={batch_id}")
-        if read_existing(lambda: self.spark.read.text(f"{path}/_SUCCESS")) is None:
-            compute().write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def apply(
-        self,
-        batch_id: int,
-        customers: DataFrame | None = None,
-        orders: DataFrame | None = None,
-        tickets: DataFrame | None = None,
-        events: DataFrame | None = None,
-    ) -> None:
-        """Merge one batch of raw source rows. Batch ids must grow from batch to
-        batch; retrying a failed batch with the same id, or applying a batch again,
-        changes nothing twice."""
-        spark, b = self.spark, self.buckets
-        affected = []
-        if customers is not None:
-            affected.append(clean.standardise_customers(customers).select("customer_id"))
-            upsert_customers(spark, self.path("accounts"), customers, b)
-        if orders is not None:
-            valid = clean.valid_orders(orders)
-
-            def order_delta() -> DataFrame:
-                stored = read_touched(spark, self.path("orders"), ORDERS, ["order_id"], valid)
-                return order_changes(stored, valid)
-
-            changes = self._changes(batch_id, "orders", order_delta)
-            upsert_orders(spark, self.path("orders"), orders, b)
-            apply_order_changes(spark, self.root, changes, batch_id, b)
-            affected.append(changes.select("customer_id"))
-        for name, rows, id_col, flags, facts_of, standardise, gold in (
-            ("tickets", tickets, "ticket_id", TICKET_FLAGS, ticket_facts, clean.standardise_tickets, SUPPORT_TOTALS),
-            ("events", events, "event_id", EVENT_FLAGS, event_facts, clean.standardise_web_events, ENGAGEMENT_TOTALS),
-        ):
-            if rows is None:
-                continue
-            batch_facts = facts_of(standardise(rows))
-            facts_path = self.path(f"{name}_facts")
-            total, first, last = (f.name for f in gold.fields[1:4])
-
-            def facts_change(batch_facts=batch_facts, facts_path=facts_path, id_col=id_col, flags=flags,
-                             total=total, first=first, last=last) -> DataFrame:
-                stored = read_touched(spark, facts_path, facts_schema(id_col, flags), ["customer_id", id_col], batch_facts)
-                return facts_delta(stored, batch_facts, id_col, flags, total, first, last)
-
-            delta = self._changes(batch_id, name, facts_change)
-            merge_facts(spark, facts_path, id_col, flags, batch_facts, b)
-            apply_delta(spark, self.path(f"{name}_totals"), gold, delta, batch_id, total, first, last, flags, b)
-            affected.append(delta.select("customer_id"))
-        if affected:
-            ids = affected[0]
-            for a in affected[1:]:
-                ids = ids.unionByName(a)
-            label = current_version(spark, self.path("customer_overview")).label
-            if label not in (None, str(self.as_of)):  # another day: every status may have changed
-                ids = ids.unionByName(read_customers(spark, self.path("accounts")).select("customer_id"))
-            require_checkpoint_dir(spark)
-            self._rewrite(ids.distinct().checkpoint(eager=True))
-
-    def _rewrite(self, ids: DataFrame) -> None:
-        spark, b = self.spark, self.buckets
-
-        def touched(name: str, schema: T.StructType) -> DataFrame:
-            return _matching(read_touched(spark, self.path(name), schema, ["customer_id"], ids), ids, "left_semi")
-
-        rows = product.customer_overview(
-            touched("accounts", CUSTOMERS),
-            read_order_metrics(spark, self.root, ids),
-            touched("tickets_totals", SUPPORT_TOTALS),
-            touched("events_totals", ENGAGEMENT_TOTALS),
-            as_of=self.as_of,
-        )
-        replace_rows(spark, self.path("customer_overview"), _overview_schema(spark), ids, rows, b, str(self.as_of))
-
-
-SUPPORT_TOTALS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("ticket_counts", T.LongType()),
-        T.StructField("first_ticket_date", T.DateType()),
-        T.StructField("last_ticket_date", T.DateType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
-    ]
-)
-ENGAGEMENT_TOTALS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("web_events", T.LongType()),
-        T.StructField("first_event_date", T.DateType()),
-        T.StructField("last_event_date", T.DateType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.EVENT_TYPE_COLUMNS.values()],
-        *[T.StructField(c, T.LongType()) for c in metrics.CHANNEL_COLUMNS.values()],
-    ]
-)
-
-
-def replace_rows(
+def update_overview(
     spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    ids: DataFrame,
-    rows: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-    label: str | None = None,
-) -> None:
-    """Make the rows of the customers in `ids` exactly `rows` in the keyed table at
-    `path` (keyed by customer_id): customers of `ids` without a row in `rows` are
-    deleted, other stored customers stay as they are."""
-    names = [f.name for f in schema.fields]
-    marked = rows.select(*names).withColumn("_has", F.lit(True))
-    wanted = ids.select(F.col("customer_id").alias("_id")).distinct()
-    joined = wanted.join(marked, wanted["_id"].eqNullSafe(marked["customer_id"]), "left")
-    batch = joined.select(
-        *[F.col("_id").alias(n) if n == "customer_id" else F.col(n) for n in names],
-        "_has",
-    )
-
-    def resolve(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        kept = _matching(stored, changed.select("customer_id"), "left_anti")
-        return kept.unionByName(changed.where("_has").drop("_has"))
-
-    merge_keyed(spark, path, schema, ["customer_id"], batch, resolve, buckets, label)
-
-
-def _matching(df: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join on customer_id where a null id matches a null id (the
-    deduplicated accounts hold one row for all null ids)."""
-    other = ids.select(F.col("customer_id").alias("_id"))
-    return df.join(other, df["customer_id"].eqNullSafe(other["_id"]), how)
-
-
-def _overview_schema(spark: SparkSession) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("customer_id", T.StringType()),
-            T.StructField("first_name", T.StringType()),
-            T.StructField("last_name", T.StringType()),
-            T.StructField("email", T.StringType()),
-            T.StructField("phone", T.StringType()),
-            T.StructField("customer_status", T.StringType()),
-            T.StructField("total_orders", T.LongType()),
-            T.StructField("total_spend", T.DoubleType()),
-            T.StructField("average_order_value", T.DoubleType()),
-            T.StructField("first_order_date", T.DateType()),
-            T.StructField("last_order_date", T.DateType()),
-            T.StructField("open_tickets_count", T.LongType()),
-            T.StructField("resolved_tickets_count", T.LongType()),
-            T.StructField("closed_tickets_count", T.LongType()),
-            T.StructField("web_events", T.LongType()),
-            T.StructField("customer_segment", T.StringType()),
-            T.StructField("customer_activity_status", T.StringType()),
-        ]
+    database: str,
+    as_of: dt.date | str | None = None,
+    customers: DataFrame | None = None,
+    orders: DataFrame | None = None,
+    tickets: DataFrame | None = None,
+    events: DataFrame | None = None,
+) -> DataFrame:
+    """Merge one batch of raw source rows, of any of the four sources, and return the
+    customer_overview of everything merged so far.
+
+    Only customers named in the batch, or who own an order of it, are computed anew, and
+    with another reporting day than at the last update all others too. Tickets and events
+    are only appended: their metrics count distinct ids, so rows that come again change
+    nothing. The product is published first and its accounts and orders after it (see
+    `update_order_metrics`)."""
+    create_database(spark, database)
+    day = product.resolve_as_of(as_of)
+    changed, versions = [], {}
+    if customers is not None:
+        changed.append(clean.standardise_customers(customers))
+        versions[ACCOUNTS_VIEW] = _merged_accounts(spark, database, customers)
+    if orders is not None:
+        changed.append(_order_owners(spark, database, orders))
+        versions[ORDERS_VIEW] = _merged_orders(spark, database, orders)
+    for name, rows, standardise in (
+        (TICKETS_TABLE, tickets, clean.standardise_tickets),
+        (EVENTS_TABLE, events, clean.standardise_web_events),
+    ):
+        if rows is not None:
+            changed.append(rows)
+            standardise(rows).write.mode("append").format("parquet").saveAsTable(qualified(name, database))
+    if spark.catalog.tableExists(qualified(PRODUCT_TABLE, database)):
+        changed.append(read_table(spark, PRODUCT_TABLE, database).where(F.col("as_of") != F.lit(day)))
+    ids = spark.createDataFrame([], "customer_id string")
+    for df in changed:
+        ids = ids.unionByName(df.select("customer_id"))
+    ids = materialize(ids.distinct())
+
+    def theirs(name: str, schema: T.StructType) -> DataFrame:
+        return of_customers(stored(spark, versions.get(name, name), database, schema), ids)
+
+    rows = product.customer_overview(
+        theirs(ACCOUNTS_VIEW, CUSTOMERS),
+        metrics.order_metrics(clean.active_orders(theirs(ORDERS_VIEW, ORDERS))),
+        metrics.support_metrics(theirs(TICKETS_TABLE, TICKETS)),
+        metrics.engagement_metrics(theirs(EVENTS_TABLE, WEB_EVENTS)),
+        as_of=day,
     )
+    new = replace_customers(spark, PRODUCT_TABLE, database, ids, rows.withColumn("as_of", F.lit(day)))
+    for name, version in {PRODUCT_TABLE: new, **versions}.items():
+        point_view(spark, name, version, database)
+    return read_table(spark, PRODUCT_TABLE, database).drop("as_of")

@@ -7,14 +7,10 @@ left off.
 * The bronze ingest appends to a Parquet file sink, which commits each micro-batch
   exactly once through its metadata log: every delivered row lands once, whatever
   the batch sizes and restarts.
-* The engagement job deduplicates events and keeps per-customer totals in Spark's
-  state store, writing changed customers' rows in `foreachBatch`.
-* The support job keeps a small state per (customer, ticket) with
-  `applyInPandasWithState`, since a ticket can come back under another status, and
-  sums the resulting changes per customer in a streaming aggregation.
+* The engagement and support jobs drop repeats and keep per-customer totals in Spark's
+  state store; `foreachBatch` writes the changed customers' rows over the stored ones.
 * The order job needs to replace an order's previous version, so its `foreachBatch`
-  handler turns each micro-batch into exact per-customer changes, kept under the
-  epoch number, and folds them into keyed tables (see `plans.incremental`).
+  handler merges each micro-batch into stored tables (see `plans.incremental`).
 * No row is dropped for lateness (no watermark), duplicates are folded by key, and a
   micro-batch replayed after a failure changes nothing, so late and redelivered
   rows count exactly as in the batch build.
@@ -22,19 +18,18 @@ left off.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.operators import clean, metrics
 from clientele.plans import incremental
+from clientele.plans.gated import point_view
 from clientele.sources.files import CSV_READ_OPTIONS
 from clientele.sources.schemas import ORDERS, TICKETS, WEB_EVENTS
 
-GOLD_SUPPORT = incremental.SUPPORT_TOTALS
-GOLD_ENGAGEMENT = incremental.ENGAGEMENT_TOTALS
+SUPPORT_VIEW, ENGAGEMENT_VIEW = "support_metrics", "engagement_metrics"
+ORDER_METRICS_VIEW = incremental.ORDER_METRICS_VIEW
 
 
 def read_stream(
@@ -80,46 +75,30 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
     return spark.read.schema(WEB_EVENTS).parquet(bronze_path)
 
 
-def _foreach_batch(
-    spark: SparkSession,
-    source_dir: str,
-    schema: T.StructType,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint_path: str,
-    fmt: str,
-    max_files_per_trigger: int | None,
-) -> None:
-    stream = read_stream(spark, source_dir, schema, fmt, max_files_per_trigger)
-    _run_until_caught_up(stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_path))
-
-
-def _marker_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to `path` committed (its _SUCCESS marker exists)."""
-    return incremental.read_existing(lambda: spark.read.text(f"{path}/_SUCCESS")) is not None
+def _keep_totals(totals: DataFrame, name: str, database: str, checkpoint_path: str) -> None:
+    """Write the customers whose totals a micro-batch changed over their stored rows."""
 
+    def upsert(changed: DataFrame, epoch_id: int) -> None:
+        rows = changed.persist()
+        try:
+            version = incremental.replace_customers(changed.sparkSession, name, database, rows, rows)
+            point_view(changed.sparkSession, name, version, database)
+        finally:
+            rows.unpersist()
 
-def _first_epoch(spark: SparkSession, state_root: str, checkpoint_path: str) -> int:
-    """Added to a stream's batch numbers, which start at 0 in every new checkpoint, so
-    that a table can tell a repeated batch from the first one of another checkpoint."""
-    stream = spark.read.text(f"{checkpoint_path}/metadata").first()[0]  # holds the checkpoint's id
-    path = f"{state_root}/streams"
-    known = {r["stream"]: r["first"] for r in spark.read.parquet(path).collect()} if _marker_exists(spark, path) else {}
-    if stream not in known:
-        known[stream] = len(known) << 40
-        spark.createDataFrame([(stream, known[stream])], "stream string, first long").write.mode("append").parquet(path)
-    return known[stream]
+    incremental.create_database(totals.sparkSession, database)
+    _run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_path))
 
 
 def stream_engagement_metrics(
     spark: SparkSession,
     source_dir: str,
-    state_root: str,
+    database: str,
     checkpoint_path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
-    """Keep per-customer engagement metrics (the gold engagement table) current as
+    """Keep per-customer engagement metrics (`ENGAGEMENT_VIEW` in `database`) current as
     web event files arrive.
 
     Built on Spark's state store: a stateful `dropDuplicates` on (customer_id,
@@ -127,10 +106,9 @@ def stream_engagement_metrics(
     (rows with the same event_id are copies of one event, so the first one seen
     carries its type, channel and day), and a streaming aggregation keeps each
     customer's totals. In update mode every micro-batch emits the customers whose
-    totals changed, with their complete current values, which `foreachBatch`
-    writes over the stored rows; replaying an epoch writes the same values again.
-    There is no watermark, so the state keeps every event id: on a cluster use the
-    RocksDB state store provider (`spark.sql.streaming.stateStore.providerClass`).
+    totals changed, with their complete current values, so replaying one writes the same
+    values again. There is no watermark, so the state keeps every event id: on a cluster
+    use the RocksDB state store provider (`spark.sql.streaming.stateStore.providerClass`).
     """
     events = clean.standardise_web_events(read_stream(spark, source_dir, WEB_EVENTS, fmt, max_files_per_trigger))
     first_seen = events.where(F.col("customer_id").isNotNull()).dropDuplicates(["customer_id", "event_id"])
@@ -141,174 +119,65 @@ def stream_engagement_metrics(
         *[F.count_if(F.col("event_type") == v).alias(c) for v, c in metrics.EVENT_TYPE_COLUMNS.items()],
         *[F.count_if(F.col("channel") == v).alias(c) for v, c in metrics.CHANNEL_COLUMNS.items()],
     )
-    gold_path = f"{state_root}/gold"
-
-    def upsert(changed: DataFrame, epoch_id: int) -> None:
-        rows = changed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_ENGAGEMENT.fields]).persist()
-        try:
-            incremental.replace_rows(changed.sparkSession, gold_path, GOLD_ENGAGEMENT, rows, rows, buckets)
-        finally:
-            rows.unpersist()
-
-    _run_until_caught_up(
-        totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
-    )
-
-
-# Per-ticket state and per-ticket change rows of the support stream.
-_TICKET_STATE = T.StructType(
-    [
-        T.StructField("first_day", T.LongType()),
-        T.StructField("last_day", T.LongType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
-    ]
-)
-_TICKET_CHANGE = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("new_tickets", T.LongType()),
-        T.StructField("first_ticket_date", T.DateType()),
-        T.StructField("last_ticket_date", T.DateType()),
-        *[T.StructField(c, T.LongType()) for c in metrics.TICKET_STATUS_COLUMNS.values()],
-    ]
-)
-
-
-def ticket_change_function(status_columns: dict[str, str]):
-    """The per-(customer, ticket) function of the support stream. It folds the new
-    rows into the ticket's state (date range as day numbers, statuses seen) and
-    emits the change to the customer's totals: 1 for a ticket not seen before, 1 for
-    each status seen for the first time, and the ticket's date range so far.
-
-    It is a closure over plain values that imports only pandas and datetime, so it
-    is shipped to the executors by value."""
-    columns = list(status_columns.values())
-
-    def changes(key, batches, state):
-        import datetime
-        import pandas as pd
-
-        epoch_day = datetime.date(1970, 1, 1)
-        customer_id, ticket_id = key
-        rows = pd.concat(list(batches), ignore_index=True)
-        days = [(d.date() - epoch_day).days for d in pd.to_datetime(rows["ticket_date"]).dropna()]
-        statuses = set(rows["ticket_status"].dropna())
-        seen = {c: int(s in statuses) for s, c in status_columns.items()}
-        existed = state.exists
-        if existed:
-            old_first, old_last, *old_flags = state.get
-            old = dict(zip(columns, old_flags))
-        else:
-            old_first = old_last = None
-            old = {c: 0 for c in columns}
-        known = [d for d in [old_first, old_last, *days] if d is not None]
-        first = min(known) if known else None
-        last = max(known) if known else None
-        merged = {c: max(old[c], seen[c]) for c in columns}
-        state.update((first, last, *[merged[c] for c in columns]))
-        counted = ticket_id is not None
-        yield pd.DataFrame(
-            {
-                "customer_id": [customer_id],
-                "new_tickets": [int(counted and not existed)],
-                "first_ticket_date": [None if first is None else epoch_day + datetime.timedelta(days=first)],
-                "last_ticket_date": [None if last is None else epoch_day + datetime.timedelta(days=last)],
-                **{c: [int(counted) * (merged[c] - old[c])] for c in columns},
-            }
-        )
-
-    return changes
+    _keep_totals(totals, ENGAGEMENT_VIEW, database, checkpoint_path)
 
 
 def stream_support_metrics(
     spark: SparkSession,
     source_dir: str,
-    state_root: str,
+    database: str,
     checkpoint_path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
-    """Keep per-customer support metrics (the gold support table) current as ticket
+    """Keep per-customer support metrics (`SUPPORT_VIEW` in `database`) current as ticket
     files arrive.
 
-    A ticket can come back later under another status, so a first-seen rule is not
-    enough: `applyInPandasWithState`, keyed by (customer, ticket), keeps each
-    ticket's date range and the statuses it has been seen with in Spark's state
-    store and emits only what changes the customer's totals. A streaming
-    aggregation sums those changes per customer, and in update mode `foreachBatch`
-    writes the changed customers' complete rows over the stored ones, so a
-    replayed epoch writes the same values again. State is one small row per
-    ticket, so a customer with very many tickets is spread over many keys.
+    A ticket can come back later under another status or day, so each row is split into
+    the facts it states: the ticket exists, it was seen under a status, it was seen on a
+    day. A stateful `dropDuplicates` lets each fact of a ticket through once, and a
+    streaming aggregation counts them per customer. The state holds a few short rows for
+    each ticket, spread by ticket, however many tickets a customer has.
     """
     tickets = clean.standardise_tickets(read_stream(spark, source_dir, TICKETS, fmt, max_files_per_trigger))
-    changes = (
-        tickets.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "ticket_id")
-        .applyInPandasWithState(
-            ticket_change_function(dict(metrics.TICKET_STATUS_COLUMNS)), _TICKET_CHANGE, _TICKET_STATE, "append", "NoTimeout"
-        )
-    )
-    totals = changes.groupBy("customer_id").agg(
-        F.sum("new_tickets").alias("ticket_counts"),
-        F.min("first_ticket_date").alias("first_ticket_date"),
-        F.max("last_ticket_date").alias("last_ticket_date"),
-        *[F.sum(c).alias(c) for c in metrics.TICKET_STATUS_COLUMNS.values()],
-    )
-    gold_path = f"{state_root}/gold"
-
-    def upsert(changed: DataFrame, epoch_id: int) -> None:
-        rows = changed.select(*[F.col(f.name).cast(f.dataType) for f in GOLD_SUPPORT.fields]).persist()
-        try:
-            incremental.replace_rows(changed.sparkSession, gold_path, GOLD_SUPPORT, rows, rows, buckets)
-        finally:
-            rows.unpersist()
-
-    _run_until_caught_up(
-        totals.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint_path)
+    no_status, no_day = F.lit(None).cast("string"), F.lit(None).cast("date")
+    facts = F.stack(
+        F.lit(3),
+        *(F.lit("ticket"), no_status, no_day),
+        *(F.lit("status"), F.col("ticket_status"), no_day),
+        *(F.lit("day"), no_status, F.col("ticket_date")),
+    ).alias("fact", "status", "day")
+    once = tickets.where(F.col("customer_id").isNotNull()).select("customer_id", "ticket_id", facts).dropDuplicates()
+    has_id = F.col("ticket_id").isNotNull()
+    totals = once.groupBy("customer_id").agg(
+        F.count_if(has_id & (F.col("fact") == "ticket")).alias("ticket_counts"),
+        F.min("day").alias("first_ticket_date"),
+        F.max("day").alias("last_ticket_date"),
+        *[F.count_if(has_id & (F.col("status") == s)).alias(c) for s, c in metrics.TICKET_STATUS_COLUMNS.items()],
     )
+    _keep_totals(totals, SUPPORT_VIEW, database, checkpoint_path)
 
 
 def stream_order_metrics(
     spark: SparkSession,
     source_dir: str,
-    state_root: str,
+    database: str,
     checkpoint_path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
-    buckets: int = incremental.DEFAULT_BUCKETS,
 ) -> None:
-    """Keep per-customer order metrics (the gold order table) current as order
-    versions arrive. The latest valid version of each order is kept by the
-    silver_orders rule whatever the arrival order. Each micro-batch turns into
-    signed changes of active versions (computed against the stored versions of its
-    order ids, kept under the epoch number), which move the customers' exact totals
-    and per-day counts; a customer left without an active order drops out. Read the
-    result with `read_order_metrics`."""
+    """Keep per-customer order metrics (`ORDER_METRICS_VIEW` in `database`) current as
+    order versions arrive. The latest valid version of each order is kept by the
+    silver_orders rule whatever the arrival order, and the metrics of the customers
+    concerned are computed anew from their versions; a customer left without an active
+    order drops out. A new checkpoint folder reads all files again, which changes nothing."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        epoch_id += _first_epoch(spark, state_root, checkpoint_path)
-        valid = clean.valid_orders(batch).persist()
+        rows = batch.persist()
         try:
-            changes_path = f"{state_root}/changes/epoch={epoch_id}"
-            if not _marker_exists(spark, changes_path):
-                stored = incremental.read_touched(spark, f"{state_root}/orders", ORDERS, ["order_id"], valid)
-                incremental.order_changes(stored, valid).write.mode("overwrite").parquet(changes_path)
-            changes = spark.read.parquet(changes_path)
-            incremental.upsert_orders(spark, f"{state_root}/orders", valid, buckets)
-            incremental.apply_order_changes(spark, state_root, changes, epoch_id, buckets)
+            incremental.update_order_metrics(batch.sparkSession, database, rows)
         finally:
-            valid.unpersist()
-
-    _foreach_batch(spark, source_dir, ORDERS, handle, checkpoint_path, fmt, max_files_per_trigger)
-
-
-def read_order_metrics(spark: SparkSession, state_root: str) -> DataFrame:
-    """The current gold order table kept by `stream_order_metrics`."""
-    return incremental.read_order_metrics(spark, state_root)
-
+            rows.unpersist()
 
-def read_gold(spark: SparkSession, state_root: str, schema: T.StructType) -> DataFrame:
-    """The current gold table kept by the engagement or support stream."""
-    return incremental.read_keyed(spark, f"{state_root}/gold", schema)
+    stream = read_stream(spark, source_dir, ORDERS, fmt, max_files_per_trigger)
+    _run_until_caught_up(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_path))

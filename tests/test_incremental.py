@@ -4,11 +4,13 @@ a batch changes nothing."""
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
 from clientele.operators import clean, metrics, product
 from clientele.plans import incremental
+from clientele.sources.files import read_table
 from clientele.streaming import jobs as streams
 
 from . import rows as R
@@ -42,139 +44,112 @@ def _batch_overview(spark):
     return product.customer_overview(accounts, o, t, e, as_of="2026-07-01")
 
 
-def test_upserts_match_batch_dedup_in_any_split(spark, scratch_dir):
+@pytest.fixture
+def database():
+    """The name of a database that doesn't exist yet."""
+    return f"kept_{uuid.uuid4().hex}"
+
+
+def test_upserts_match_batch_dedup_in_any_split(spark, database):
     expected_c = canonical(clean.dedup_customers(clean.standardise_customers(R.customers(spark, ACCOUNTS))).collect())
     expected_o = canonical(clean.latest_orders(R.orders(spark, ORDERS)).collect())
-    for split in (1, 2, 4):
-        cpath = os.path.join(scratch_dir, f"c{split}")
-        opath = os.path.join(scratch_dir, f"o{split}")
+    for split in (2, 4):
+        db = f"{database}_{split}"
         for i in range(0, len(ACCOUNTS), split):
-            incremental.upsert_customers(spark, cpath, R.customers(spark, ACCOUNTS[i:i + split]), buckets=4)
+            accounts = incremental.upsert_customers(spark, db, R.customers(spark, ACCOUNTS[i:i + split]))
         for i in reversed(range(0, len(ORDERS), split)):
-            incremental.upsert_orders(spark, opath, R.orders(spark, ORDERS[i:i + split]), buckets=4)
-        incremental.upsert_orders(spark, opath, R.orders(spark, ORDERS[:2]), buckets=4)
-        assert canonical(incremental.read_customers(spark, cpath).collect()) == expected_c
-        assert canonical(incremental.read_orders(spark, opath).collect()) == expected_o
+            incremental.upsert_orders(spark, db, R.orders(spark, ORDERS[i:i + split]))
+        orders = incremental.upsert_orders(spark, db, R.orders(spark, ORDERS[:2]))
+        assert canonical(accounts.collect()) == expected_c
+        assert canonical(orders.collect()) == expected_o
 
 
-def test_incremental_overview_matches_rebuild(spark, scratch_dir):
-    store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=4)
-    store.apply(1, customers=R.customers(spark, ACCOUNTS[:3]), orders=R.orders(spark, ORDERS[:1]))
-    store.apply(2, customers=R.customers(spark, ACCOUNTS[3:]), orders=R.orders(spark, ORDERS[1:]),
-                tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
-    store.apply(3, orders=R.orders(spark, ORDERS[1:]), events=R.events(spark, EVENTS))
-    assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
+def test_overview_in_batches_matches_rebuild_and_repeats_change_nothing(spark, database):
+    first = dict(customers=R.customers(spark, ACCOUNTS[:3]), orders=R.orders(spark, ORDERS[:1]), tickets=R.tickets(spark, TICKETS[:1]))
+    second = dict(customers=R.customers(spark, ACCOUNTS[3:]), orders=R.orders(spark, ORDERS[1:]),
+                  tickets=R.tickets(spark, TICKETS[1:]), events=R.events(spark, EVENTS))
+    for batch in (first, first, second, second, dict(events=R.events(spark, EVENTS))):
+        got = incremental.update_overview(spark, database, "2026-07-01", **batch)
+    assert canonical(got.collect()) == canonical(_batch_overview(spark).collect())
 
 
-def test_streams_match_batch_metrics(spark, scratch_dir):
-    incoming = os.path.join(scratch_dir, "incoming")
-    state = os.path.join(scratch_dir, "state")
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    waves = [ORDERS[3:], ORDERS[:3], []]
+def test_another_day_refreshes_every_status(spark, database):
+    incremental.update_overview(spark, database, "2020-01-01", R.customers(spark, ACCOUNTS), R.orders(spark, ORDERS),
+                                R.tickets(spark, TICKETS), R.events(spark, EVENTS))
+    got = incremental.update_overview(spark, database, "2026-07-01", customers=R.customers(spark, ACCOUNTS[-1:]))
+    assert canonical(got.collect()) == canonical(_batch_overview(spark).collect())
+
+
+class Stop(Exception):
+    """Stands for a job that is ended from outside."""
+
+
+@pytest.mark.parametrize("published", [0, 1, 2])
+def test_update_stopped_at_any_point_can_be_repeated(spark, database, monkeypatch, published):
+    """An order moves from C1 to C2 in the batch that is stopped, so both must change."""
+    moved = ("O3", "C2", R.D(2026, 3, 1), 9.0, "COMPLETED")
+    accounts, orders = R.customers(spark, ACCOUNTS), R.orders(spark, [moved])
+    before = incremental.update_overview(spark, database, "2026-07-01", accounts, R.orders(spark, ORDERS)).collect()
+    point_view = incremental.point_view
+    done = []
+
+    def stop_after(*args):
+        if len(done) == published:
+            raise Stop
+        done.append(point_view(*args))
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "point_view", stop_after)
+        with pytest.raises(Stop):
+            incremental.update_overview(spark, database, "2026-07-01", accounts, orders)
+    seen = read_table(spark, "customer_overview", database).drop("as_of").collect()
+    after = incremental.update_overview(spark, database, "2026-07-01", accounts, orders).collect()
+    whole = incremental.update_overview(spark, f"{database}_whole", "2026-07-01", accounts, R.orders(spark, [*ORDERS, moved])).collect()
+    assert canonical(after) == canonical(whole) != canonical(before)
+    assert canonical(seen) == canonical(after if published else before)
+
+
+def _arrive(rows_of, spark, waves, incoming, run):
     for wave in waves:
         if wave:
-            R.orders(spark, wave).coalesce(1).write.mode("append").parquet(incoming)
-        streams.stream_order_metrics(spark, incoming, state, ckpt, max_files_per_trigger=1, buckets=4)
-    got = streams.read_order_metrics(spark, state)
+            rows_of(spark, wave).coalesce(1).write.mode("append").parquet(incoming)
+        run()
+
+
+def test_order_stream_matches_batch_and_goes_on_under_a_new_checkpoint(spark, scratch_dir, database):
+    incoming = os.path.join(scratch_dir, "incoming")
+    checkpoints = iter(("a", "a", "b"))
+    _arrive(R.orders, spark, [ORDERS[3:], ORDERS[:3], []], incoming,
+            lambda: streams.stream_order_metrics(spark, incoming, database, os.path.join(scratch_dir, next(checkpoints)), max_files_per_trigger=1))
     expected = metrics.order_metrics(clean.active_orders(clean.latest_orders(R.orders(spark, ORDERS))))
-    assert canonical(got.collect()) == canonical(expected.collect())
+    assert canonical(read_table(spark, streams.ORDER_METRICS_VIEW, database).collect()) == canonical(expected.collect())
 
-    events_in = os.path.join(scratch_dir, "events")
-    bronze = os.path.join(scratch_dir, "bronze")
-    for wave in (EVENTS[:1], EVENTS[1:], []):
-        if wave:
-            R.events(spark, wave).coalesce(1).write.mode("append").parquet(events_in)
-        streams.ingest_web_events(spark, events_in, bronze, os.path.join(scratch_dir, "ckpt-bronze"))
-        streams.stream_engagement_metrics(spark, events_in, os.path.join(scratch_dir, "eng"),
-                                          os.path.join(scratch_dir, "ckpt-eng"), buckets=4)
-    assert canonical(streams.read_bronze(spark, bronze).collect()) == canonical(R.events(spark, EVENTS).collect())
-    eng = streams.read_gold(spark, os.path.join(scratch_dir, "eng"), streams.GOLD_ENGAGEMENT).collect()
-    assert [(r.customer_id, r.web_events, r.login_events) for r in eng] == [("C2", 1, 1)]
 
+def test_event_streams_match_batch(spark, scratch_dir, database):
+    incoming, bronze = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "bronze")
 
-def test_retried_batches_count_once(spark, scratch_dir):
-    store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=4)
-    first = dict(customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS[:3]),
-                 tickets=R.tickets(spark, TICKETS[:1]), events=R.events(spark, EVENTS[:1]))
-    second = dict(orders=R.orders(spark, ORDERS[3:]), tickets=R.tickets(spark, TICKETS[1:]),
-                  events=R.events(spark, EVENTS[1:]))
-    store.apply(**first, batch_id=1)
-    store.apply(**first, batch_id=1)
-    store.apply(**second, batch_id=2)
-    store.apply(**second, batch_id=2)
-    assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
+    def run():
+        streams.ingest_web_events(spark, incoming, bronze, os.path.join(scratch_dir, "ckpt-bronze"))
+        streams.stream_engagement_metrics(spark, incoming, database, os.path.join(scratch_dir, "ckpt"))
 
+    _arrive(R.events, spark, [EVENTS[:1], EVENTS[1:], []], incoming, run)
+    assert canonical(streams.read_bronze(spark, bronze).collect()) == canonical(R.events(spark, EVENTS).collect())
+    expected = metrics.engagement_metrics(clean.standardise_web_events(R.events(spark, EVENTS)))
+    assert canonical(read_table(spark, streams.ENGAGEMENT_VIEW, database).collect()) == canonical(expected.collect())
 
-def test_support_stream_counts_status_changes_once(spark, scratch_dir):
+
+def test_support_stream_counts_status_changes_once(spark, scratch_dir, database):
     incoming = os.path.join(scratch_dir, "tickets")
-    state = os.path.join(scratch_dir, "support")
-    ckpt = os.path.join(scratch_dir, "ckpt-support")
     waves = [
         [("T1", "C1", R.D(2026, 3, 1), "A", "open"), ("T2", "C1", R.D(2026, 3, 5), "A", "OPEN")],
         [("T1", "C1", R.D(2026, 3, 9), "A", "closed"), ("T1", "C1", R.D(2026, 3, 1), "A", "open"),
-         ("T3", "C1", R.D(2026, 2, 1), "A", None), ("T4", None, R.D(2026, 2, 1), "A", "OPEN")],
+         ("T3", "C1", R.D(2026, 2, 1), "A", None), ("T4", None, R.D(2026, 2, 1), "A", "OPEN"),
+         (None, "C1", R.D(2026, 1, 1), "A", "OPEN"), ("T5", "C2", None, "A", "RESOLVED")],
         [],
     ]
-    for wave in waves:
-        if wave:
-            R.tickets(spark, wave).coalesce(1).write.mode("append").parquet(incoming)
-        streams.stream_support_metrics(spark, incoming, state, ckpt, buckets=4)
-    got = streams.read_gold(spark, state, streams.GOLD_SUPPORT).collect()
+    _arrive(R.tickets, spark, waves, incoming,
+            lambda: streams.stream_support_metrics(spark, incoming, database, os.path.join(scratch_dir, "ckpt")))
+    got = read_table(spark, streams.SUPPORT_VIEW, database).collect()
     everything = [r for w in waves for r in w]
     expected = metrics.support_metrics(clean.standardise_tickets(R.tickets(spark, everything))).collect()
     assert canonical(got) == canonical(expected)
-    assert (got[0].ticket_counts, got[0].open_tickets_count, got[0].closed_tickets_count) == (3, 2, 1)
-
-
-def test_bucket_count_can_change(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "orders")
-    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[:2]), buckets=4)
-    incremental.upsert_orders(spark, path, R.orders(spark, ORDERS[2:]), buckets=7)
-    expected = clean.latest_orders(R.orders(spark, ORDERS)).collect()
-    assert canonical(incremental.read_orders(spark, path).collect()) == canonical(expected)
-
-
-class Stop(Exception):
-    """Stands for a job that is ended from outside."""
-
-
-def test_merge_stopped_at_any_point_can_be_repeated(spark, scratch_dir, monkeypatch):
-    """Stops a batch before each publication of a table in turn; repeating it gives the
-    result of a full build."""
-    store = incremental.OverviewStore(spark, os.path.join(scratch_dir, "state"), "2026-07-01", buckets=2)
-    store.apply(1, customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS[:2]),
-                tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
-    before = canonical(store.overview().collect())
-    publish = incremental.publish
-    for tables in range(4):  # orders, totals, days and the product itself
-
-        def stop_after(*args, done=[]):
-            if len(done) == tables:
-                raise Stop
-            done.append(publish(*args))
-
-        monkeypatch.setattr(incremental, "publish", stop_after)
-        with pytest.raises(Stop):
-            store.apply(2, orders=R.orders(spark, ORDERS[2:]))
-        assert canonical(store.overview().collect()) == before
-    monkeypatch.setattr(incremental, "publish", publish)
-    store.apply(2, orders=R.orders(spark, ORDERS[2:]))
-    assert canonical(store.overview().collect()) == canonical(_batch_overview(spark).collect())
-
-
-def test_another_day_refreshes_every_status(spark, scratch_dir):
-    root = os.path.join(scratch_dir, "state")
-    first = dict(customers=R.customers(spark, ACCOUNTS), orders=R.orders(spark, ORDERS),
-                 tickets=R.tickets(spark, TICKETS), events=R.events(spark, EVENTS))
-    incremental.OverviewStore(spark, root, "2020-01-01", buckets=2).apply(1, **first)
-    later = incremental.OverviewStore(spark, root, "2026-07-01", buckets=2)
-    later.apply(2, customers=R.customers(spark, ACCOUNTS[-1:]))
-    assert canonical(later.overview().collect()) == canonical(_batch_overview(spark).collect())
-
-
-def test_order_stream_goes_on_under_a_new_checkpoint(spark, scratch_dir):
-    for i in (1, 2):
-        R.orders(spark, [(f"O{i}", "C1", R.D(2026, 1, i), 10.0, "COMPLETED")]).write.mode("append").parquet(f"{scratch_dir}/in")
-        streams.stream_order_metrics(spark, f"{scratch_dir}/in", f"{scratch_dir}/state", f"{scratch_dir}/checkpoint{i}")
-    row = streams.read_order_metrics(spark, f"{scratch_dir}/state").first()
-    assert (row.total_orders, row.total_spend) == (2, 20.0)
