@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clientele.functions.status import RECENCY_STATUSES
 from clientele.operators import activity as activity_ops
 from clientele.operators import explore as explore_ops
+from clientele.operators import management
 from clientele.operators import metrics as metrics_ops
 from clientele.operators import product as product_ops
 from clientele.operators import profile as profile_ops
@@ -435,6 +436,20 @@ def order_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity_ops.order_cohort_retention(_layers(spark, source_dir)["silver_orders_active"])
 
 
+# Management and finance ---------------------------------------------------------
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each order costs against what was paid for it."""
+    tables = _layers(spark, source_dir)
+    return management.payment_reconciliation(tables["silver_orders"], tables["silver_payments"])
+
+
+def regional_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts, active customers, orders, spend, tickets and events by month and region."""
+    return management.regional_monthly_report(_layers(spark, source_dir))
+
+
 # Exports ----------------------------------------------------------------------
 
 

@@ -217,6 +217,10 @@ def customer_search_list(
     segments: Sequence[str] | None = None,
     statuses: Sequence[str] | None = None,
     k: int | None = None,
+    status_col: str = "customer_activity_status",
 ) -> DataFrame:
-    """The search page's list: searched and filtered rows ranked by spend, top k."""
-    return rank_by_spend(filter_customers(search_customers(df, term), segments, statuses), k)
+    """The search page's list: searched and filtered rows ranked by spend, top k. Pass
+    `status_col="customer_status"` for the product with the recency status."""
+    columns = [status_col if c == "customer_activity_status" else c for c in LIST_COLUMNS]
+    found = filter_customers(search_customers(df, term), segments, statuses, status_col)
+    return rank_by_spend(found, k, list(dict.fromkeys(columns)))

@@ -32,6 +32,8 @@ CORE = [
     "check_unique_keys",
     "orphan_orders",
     "orphan_payments",
+    "payment_reconciliation",
+    "regional_monthly_report",
 ]
 
 
