@@ -40,32 +40,33 @@ def regional_monthly_report(silver: Mapping[str, DataFrame]) -> DataFrame:
 
     Each row counts in the month of its own date, so a ticket with rows in two months
     counts in both. Rows without a date have a null month; those of unknown customers a
-    null region. Repeats are folded by customer before the region is looked up, so a very
-    active customer reaches the join as few rows."""
-    accounts = silver["silver_customers_dedup"]
-    kinds = {
-        "orders": ("silver_orders_active", "order_id", "order_date", F.col("order_amount")),
-        "tickets": ("silver_customer_support", "ticket_id", "ticket_date", F.lit(None)),
-        "web_events": ("silver_web_events", "event_id", "event_date", F.lit(None)),
-    }
+    null region. Expects the silver tables: an order has one row, and web events with one id
+    are copies. So both are counted by customer and month before the region is looked up,
+    and a very active customer reaches the join as few rows. Only tickets, which can name
+    several customers, keep their ids until then."""
     month = lambda date: F.trunc(date, "month").alias("month")
-    activity = None
-    for kind, (table, key, date, amount) in kinds.items():
-        rows = silver[table].select("customer_id", month(date), F.lit(kind).alias("kind"), F.col(key).alias("id"), amount.cast(EXACT_MONEY).alias("spend"))
-        activity = rows if activity is None else activity.unionByName(rows)
-    once = activity.groupBy("customer_id", "month", "kind", "id").agg(F.sum("spend").cast(EXACT_MONEY).alias("spend"))
-    located = once.join(accounts.select("customer_id", F.col("state").alias("region")), "customer_id", "left")
-    both = F.stack(  # each row stands for its own id and for its customer
-        F.lit(2), F.col("kind"), F.col("id"), F.col("spend"), F.lit("active_customers"), F.col("customer_id"), F.lit(None).cast(EXACT_MONEY)
-    ).alias("kind", "id", "spend")
-    found = located.select("month", "region", both).groupBy("month", "region", "kind", "id").agg(F.sum("spend").cast(EXACT_MONEY).alias("spend"))
-    new = accounts.groupBy(month("registration_date"), F.col("state").alias("region")).agg(F.count("*").alias("new_accounts"))
-    has = lambda kind: F.count_if((F.col("kind") == kind) & F.col("id").isNotNull()).alias(kind)
-    return found.unionByName(new, allowMissingColumns=True).groupBy("month", "region").agg(
-        F.coalesce(F.sum("new_accounts"), F.lit(0)).alias("new_accounts"),
-        has("active_customers"),
-        has("orders"),
+    one = lambda key: F.col(key).isNotNull().cast("long")
+    accounts = silver["silver_customers_dedup"].withColumnRenamed("state", "region")
+    orders = silver["silver_orders_active"].select(
+        "customer_id", month("order_date"), one("order_id").alias("orders"), F.col("order_amount").cast(EXACT_MONEY).alias("spend")
+    )
+    tickets = silver["silver_customer_support"].select("customer_id", month("ticket_date"), "ticket_id").distinct()
+    events = silver["silver_web_events"].select("customer_id", month("event_date"), "event_id").distinct()
+    activity = orders.unionByName(tickets.drop("ticket_id"), allowMissingColumns=True).unionByName(
+        events.select("customer_id", "month", one("event_id").alias("web_events")), allowMissingColumns=True
+    )
+    sums = lambda *names: [F.sum(name).alias(name) for name in names]
+    monthly = activity.groupBy("customer_id", "month").agg(*sums("orders", "spend", "web_events")).withColumn("active_customers", one("customer_id"))
+    located = monthly.unionByName(tickets, allowMissingColumns=True).join(accounts.select("customer_id", "region"), "customer_id", "left")
+    new = accounts.select(month("registration_date"), "region", F.lit(1).cast("long").alias("new_accounts"))
+    once = located.drop("customer_id").unionByName(new, allowMissingColumns=True).groupBy("month", "region", "ticket_id")
+    once = once.agg(*sums("new_accounts", "active_customers", "orders", "spend", "web_events"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
+    return once.groupBy("month", "region").agg(
+        total("new_accounts"),
+        total("active_customers"),
+        total("orders"),
         F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("spend"),
-        has("tickets"),
-        has("web_events"),
+        F.count("ticket_id").alias("tickets"),
+        total("web_events"),
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from clientele.operators import clean, management
 
 from . import rows as R
@@ -42,3 +44,12 @@ def test_regional_monthly_report(spark):
         (feb, "TARSK"): (0, 1, 0, 0.0, 1, 0),
         (feb, None): (0, 0, 0, 0.0, 0, 1),
     }
+
+
+def test_activity_is_counted_by_customer_and_month_before_the_region_is_looked_up(spark, capsys):
+    silver = clean.build_silver({
+        "bronze_customers": R.customers(spark, []), "bronze_orders": R.orders(spark, []), "bronze_payments": R.payments(spark, []),
+        "bronze_customer_support": R.tickets(spark, []), "bronze_web_events": R.events(spark, [("E1", "C1", R.D(2026, 1, 1), "LOGIN", "WEB")]),
+    })
+    management.regional_monthly_report(silver).explain()
+    assert re.search(r"keys=\[customer_id#\d+, month#\d+\]", capsys.readouterr().out)
