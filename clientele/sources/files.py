@@ -71,13 +71,15 @@ def with_declared_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([(df[f.name] if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none", rows_per_file: int = 0) -> None:
     """Write headed CSV (a folder of part files) that `read_csv` reads back unchanged.
 
     Empty text is written in quotes; it reads back as null unless `keep_empty` is set. By default an existing `path` is an error;
-    pass `mode="overwrite"` to replace it.
+    pass `mode="overwrite"` to replace it. With a `compression` such as gzip or lz4 a file is
+    read by a single task, so limit `rows_per_file` then; 0 is no limit.
     """
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    options = CSV_WRITE_OPTIONS | {"compression": compression, "maxRecordsPerFile": str(rows_per_file)}
+    df.write.mode(mode).options(**options).csv(path)
 
 
 def source_path(source_dir: str, name: str, fmt: str) -> str:

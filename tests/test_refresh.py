@@ -77,3 +77,10 @@ def test_export_keeps_empty_text_apart_from_null(spark, scratch_dir):
     df = spark.createDataFrame([("a", "", None), ("b", " x ", "NA")], "id string, first string, last string")
     back = refresh.export_csv(df, f"{scratch_dir}/out")
     assert sorted(map(tuple, back.collect())) == [("a", "", None), ("b", " x ", "NA")]
+
+
+def test_compressed_csv_is_split_into_files_and_reads_back(spark, scratch_dir):
+    rows = R.orders(spark, [(f"O{i}", "C1", R.D(2026, 1, 1), 1.5, "PENDING") for i in range(10)]).coalesce(1)
+    files.write_csv(rows, f"{scratch_dir}/orders", compression="lz4", rows_per_file=4)
+    assert len([f for f in os.listdir(f"{scratch_dir}/orders") if f.endswith(".csv.lz4")]) == 3
+    assert canonical(files.read_csv(spark, f"{scratch_dir}/orders", rows.schema).collect()) == canonical(rows.collect())
