@@ -13,6 +13,7 @@ Use a database of their own for these views. It is created when the catalog lack
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from clientele.operators import clean, metrics, product
 from clientele.plans.gated import point_view, write_version
-from clientele.session import materialize
+from clientele.session import materialize, run_concurrently
 from clientele.sources.files import qualified, read_table
 from clientele.sources.schemas import CUSTOMERS, ORDERS, PRODUCT_TABLE, TICKETS, WEB_EVENTS
 
@@ -48,6 +49,13 @@ def of_customers(df: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataF
     return df.join(other, df["customer_id"].eqNullSafe(other["_id"]), how)
 
 
+def rows_of(df: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows for the metrics of the customers in `ids`. Metrics leave out rows without a
+    customer, so ids are compared plainly; that deals the rows by customer_id, as the
+    aggregations and joins after it need them, and they are shuffled once."""
+    return df.join(ids.where(F.col("customer_id").isNotNull()), "customer_id", "left_semi").select(df.columns)
+
+
 def replace_customers(spark: SparkSession, name: str, database: str, ids: DataFrame, rows: DataFrame) -> str:
     """Write the rows kept under `name` with those of the customers in `ids` replaced by
     `rows`; a customer without a new row goes. Returns the table for `point_view`."""
@@ -55,6 +63,24 @@ def replace_customers(spark: SparkSession, name: str, database: str, ids: DataFr
     return write_version(others.unionByName(rows), name, database)
 
 
+def append(rows: DataFrame, name: str, database: str) -> None:
+    rows.write.mode("append").format("parquet").saveAsTable(qualified(name, database))
+
+
+def update_metrics(rows: DataFrame, name: str, view: str, database: str, metrics_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Append standardised rows to the table `name`, compute the metrics kept under `view`
+    anew for the customers that they name, and return all metrics.
+
+    `metrics_of` must count distinct ids, so that rows that come again change nothing. All
+    rows seen are read from storage and nothing of them has to stay in memory."""
+    spark = rows.sparkSession
+    create_database(spark, database)
+    named = rows.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ids = run_concurrently({"rows": lambda: append(rows, name, database), "ids": lambda: materialize(named)})["ids"]
+    new = metrics_of(rows_of(read_table(spark, name, database), ids))
+    return point_view(spark, view, replace_customers(spark, view, database, ids, new), database)
+
+
 def upsert_customers(spark: SparkSession, database: str, raw_batch: DataFrame) -> DataFrame:
     """Merge raw account rows into the deduplicated accounts and return these: a
     standardised row replaces the stored row of its customer id when it wins under the
@@ -100,7 +126,7 @@ def update_order_metrics(spark: SparkSession, database: str, raw_batch: DataFram
     create_database(spark, database)
     ids = materialize(_order_owners(spark, database, raw_batch).distinct())
     versions = _merged_orders(spark, database, raw_batch)
-    active = clean.active_orders(of_customers(read_table(spark, versions, database), ids))
+    active = clean.active_orders(rows_of(read_table(spark, versions, database), ids))
     out = point_view(spark, ORDER_METRICS_VIEW, replace_customers(spark, ORDER_METRICS_VIEW, database, ids, metrics.order_metrics(active)), database)
     point_view(spark, ORDERS_VIEW, versions, database)
     return out

@@ -138,6 +138,18 @@ def test_event_streams_match_batch(spark, scratch_dir, database):
     assert canonical(read_table(spark, streams.ENGAGEMENT_VIEW, database).collect()) == canonical(expected.collect())
 
 
+def _held_in_memory(checkpoint: str) -> bool:
+    """Whether a stream keeps a state store, whose rows stay in memory by default."""
+    return any(os.scandir(os.path.join(checkpoint, "state"))) if os.path.isdir(os.path.join(checkpoint, "state")) else False
+
+
+def test_engagement_stream_holds_no_event_ids_in_memory(spark, scratch_dir, database):
+    incoming, checkpoint = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "ckpt")
+    _arrive(R.events, spark, [EVENTS], incoming, lambda: streams.stream_engagement_metrics(spark, incoming, database, checkpoint))
+    assert read_table(spark, streams.ENGAGEMENT_VIEW, database).first().web_events == 1
+    assert not _held_in_memory(checkpoint)
+
+
 def test_support_stream_counts_status_changes_once(spark, scratch_dir, database):
     incoming = os.path.join(scratch_dir, "tickets")
     waves = [
