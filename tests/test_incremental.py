@@ -150,6 +150,13 @@ def test_engagement_stream_holds_no_event_ids_in_memory(spark, scratch_dir, data
     assert not _held_in_memory(checkpoint)
 
 
+def test_support_stream_holds_no_ticket_ids_in_memory(spark, scratch_dir, database):
+    incoming, checkpoint = os.path.join(scratch_dir, "tickets"), os.path.join(scratch_dir, "ckpt")
+    _arrive(R.tickets, spark, [TICKETS], incoming, lambda: streams.stream_support_metrics(spark, incoming, database, checkpoint))
+    assert read_table(spark, streams.SUPPORT_VIEW, database).first().ticket_counts == 1
+    assert not _held_in_memory(checkpoint)
+
+
 def test_support_stream_counts_status_changes_once(spark, scratch_dir, database):
     incoming = os.path.join(scratch_dir, "tickets")
     waves = [
