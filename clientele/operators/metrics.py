@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.functions.money import exact_sum
@@ -70,29 +70,47 @@ def order_metrics(active_orders: DataFrame) -> DataFrame:
     )
 
 
-def id_facts(df: DataFrame, id_col: str, date_col: str, flags: Mapping[str, object]) -> DataFrame:
+def _flag_place(i: int) -> tuple[str, Column]:
+    """The column and the bit that hold the flag of number `i`."""
+    return f"_flags{i // 63}", F.lit(1 << i % 63).cast("long")
+
+
+def id_facts(df: DataFrame, id_col: str, date_col: str, flags: Mapping[str, Column]) -> DataFrame:
     """First aggregation step: one row per (customer_id, id) with the id's first and
-    last date and, for each flag, whether any of its rows matched."""
+    last date and, for each flag, whether any of its rows matched.
+
+    Flags are bits of one number, so that a row stays small: nearly every id has a row of
+    its own here, and all of them are shuffled."""
+    held: dict[str, Column] = {}
+    for i, cond in enumerate(flags.values()):
+        name, bit = _flag_place(i)
+        found = F.when(cond, bit).otherwise(F.lit(0).cast("long"))
+        held[name] = held[name].bitwiseOR(found) if name in held else found
     return (
         df.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", id_col)
         .agg(
             F.min(date_col).alias("_first"),
             F.max(date_col).alias("_last"),
-            *[F.max(F.when(cond, 1).otherwise(0)).alias(name) for name, cond in flags.items()],
+            *[F.bit_or(bits).alias(name) for name, bits in held.items()],
         )
     )
 
 
-def customer_totals(per_id: DataFrame, id_col: str, total: str, first: str, last: str, flags) -> DataFrame:
+def customer_totals(per_id: DataFrame, id_col: str, total: str, first: str, last: str, flags: Mapping[str, Column]) -> DataFrame:
     """Second aggregation step: distinct ids, date range and flagged ids per customer.
     A null id keeps its dates but is not counted."""
     has_id = F.col(id_col).isNotNull()
+
+    def flagged(i: int) -> Column:
+        name, bit = _flag_place(i)
+        return F.count_if(has_id & (F.col(name).bitwiseAND(bit) != 0))
+
     return per_id.groupBy("customer_id").agg(
         F.count(id_col).alias(total),
         F.min("_first").alias(first),
         F.max("_last").alias(last),
-        *[F.count_if(has_id & (F.col(name) == 1)).alias(name) for name in flags],
+        *[flagged(i).alias(name) for i, name in enumerate(flags)],
     )
 
 

@@ -13,7 +13,7 @@ Use a database of their own for these views. It is created when the catalog lack
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,38 +151,44 @@ def update_overview(
     `update_order_metrics`)."""
     create_database(spark, database)
     day = product.resolve_as_of(as_of)
-    changed, versions = [], {}
+    changed, merges, appends = [], {}, {}
     if customers is not None:
         changed.append(clean.standardise_customers(customers))
-        versions[ACCOUNTS_VIEW] = _merged_accounts(spark, database, customers)
+        merges[ACCOUNTS_VIEW] = lambda: _merged_accounts(spark, database, customers)
     if orders is not None:
         changed.append(_order_owners(spark, database, orders))
-        versions[ORDERS_VIEW] = _merged_orders(spark, database, orders)
-    for name, rows, standardise in (
-        (TICKETS_TABLE, tickets, clean.standardise_tickets),
-        (EVENTS_TABLE, events, clean.standardise_web_events),
-    ):
-        if rows is not None:
-            changed.append(rows)
-            standardise(rows).write.mode("append").format("parquet").saveAsTable(qualified(name, database))
+        merges[ORDERS_VIEW] = lambda: _merged_orders(spark, database, orders)
+    if tickets is not None:
+        changed.append(tickets)
+        appends[TICKETS_TABLE] = lambda: append(clean.standardise_tickets(tickets), TICKETS_TABLE, database)
+    if events is not None:
+        changed.append(events)
+        appends[EVENTS_TABLE] = lambda: append(clean.standardise_web_events(events), EVENTS_TABLE, database)
     if spark.catalog.tableExists(qualified(PRODUCT_TABLE, database)):
         changed.append(read_table(spark, PRODUCT_TABLE, database).where(F.col("as_of") != F.lit(day)))
-    ids = spark.createDataFrame([], "customer_id string")
+    named = spark.createDataFrame([], "customer_id string")
     for df in changed:
-        ids = ids.unionByName(df.select("customer_id"))
-    ids = materialize(ids.distinct())
-
-    def theirs(name: str, schema: T.StructType) -> DataFrame:
-        return of_customers(stored(spark, versions.get(name, name), database, schema), ids)
-
-    rows = product.customer_overview(
-        theirs(ACCOUNTS_VIEW, CUSTOMERS),
-        metrics.order_metrics(clean.active_orders(theirs(ORDERS_VIEW, ORDERS))),
-        metrics.support_metrics(theirs(TICKETS_TABLE, TICKETS)),
-        metrics.engagement_metrics(theirs(EVENTS_TABLE, WEB_EVENTS)),
-        as_of=day,
-    )
+        named = named.unionByName(df.select("customer_id"))
+    done = run_concurrently({**merges, **appends, "ids": lambda: materialize(named.distinct())})
+    ids, versions = done["ids"], {name: done[name] for name in merges}
+    rows = _overview_of(spark, database, ids, day, versions)
     new = replace_customers(spark, PRODUCT_TABLE, database, ids, rows.withColumn("as_of", F.lit(day)))
     for name, version in {PRODUCT_TABLE: new, **versions}.items():
         point_view(spark, name, version, database)
     return read_table(spark, PRODUCT_TABLE, database).drop("as_of")
+
+
+def _overview_of(spark: SparkSession, database: str, ids: DataFrame, day: dt.date, versions: Mapping[str, str]) -> DataFrame:
+    """customer_overview of the customers in `ids`, from the stored rows; `versions` names
+    the tables that their views don't show yet."""
+
+    def kept(name: str, schema: T.StructType) -> DataFrame:
+        return stored(spark, versions.get(name, name), database, schema)
+
+    return product.customer_overview(
+        of_customers(kept(ACCOUNTS_VIEW, CUSTOMERS), ids),
+        metrics.order_metrics(clean.active_orders(rows_of(kept(ORDERS_VIEW, ORDERS), ids))),
+        metrics.support_metrics(rows_of(kept(TICKETS_TABLE, TICKETS), ids)),
+        metrics.engagement_metrics(rows_of(kept(EVENTS_TABLE, WEB_EVENTS), ids)),
+        as_of=day,
+    )

@@ -4,6 +4,7 @@ a batch changes nothing."""
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pytest
@@ -109,6 +110,27 @@ def test_update_stopped_at_any_point_can_be_repeated(spark, database, monkeypatc
     assert canonical(seen) == canonical(after if published else before)
 
 
+def test_update_shuffles_events_and_tickets_once(spark, database, monkeypatch):
+    plans, replace = [], incremental.replace_customers
+
+    def planned(spark, name, database, ids, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(spark, name, database, ids, rows)
+
+    monkeypatch.setattr(incremental, "replace_customers", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        made = (R.customers(spark, ACCOUNTS), R.orders(spark, ORDERS), R.tickets(spark, TICKETS), R.events(spark, EVENTS))
+        out = incremental.update_overview(spark, database, "2026-07-01", *made)
+        assert canonical(out.collect()) == canonical(_batch_overview(spark).collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plans[0])
+    assert any("customer_id" in keys for keys in dealt)
+    assert not any("event_id" in keys or "ticket_id" in keys for keys in dealt)
+
+
 def _arrive(rows_of, spark, waves, incoming, run):
     for wave in waves:
         if wave:

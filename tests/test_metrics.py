@@ -120,3 +120,20 @@ def test_gold_plans_have_no_expand_or_join(spark):
         assert "Expand" not in plan
         assert "Join" not in plan
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_flags_of_an_event_take_one_number(spark):
+    e = R.events(spark, [("E1", "C1", R.D(2025, 1, 1), "LOGIN", "WEB"), ("E1", "C1", R.D(2025, 1, 2), "CART", "WEB")])
+    flags = {"login": e["event_type"] == "LOGIN", "search": e["event_type"] == "SEARCH", "cart": e["event_type"] == "CART"}
+    facts = metrics.id_facts(e, "event_id", "event_date", flags)
+    assert len(facts.columns) == 5
+    r = metrics.customer_totals(facts, "event_id", "n", "first", "last", flags).first()
+    assert (r.n, r.login, r.search, r.cart) == (1, 1, 0, 1)
+
+
+def test_pivot_of_more_values_than_a_number_has_bits(spark):
+    types = [f"T{i:03d}" for i in range(130)]
+    e = R.events(spark, [(f"E{i}", "C1", R.D(2025, 1, 1), t, "WEB") for i, t in enumerate(types) for _ in range(2)])
+    r = metrics.engagement_pivot(e, types, ["WEB", "EMAIL"]).first()
+    assert r.web_events == 130 and all(r[f"type_{t}"] == 1 for t in types)
+    assert (r.channel_WEB, r.channel_EMAIL) == (130, 0)
