@@ -64,7 +64,7 @@ def replace_customers(spark: SparkSession, name: str, database: str, ids: DataFr
 
 
 def append(rows: DataFrame, name: str, database: str) -> None:
-    rows.write.mode("append").format("parquet").saveAsTable(qualified(name, database))
+    rows.write.mode("append").option("compression", "zstd").format("parquet").saveAsTable(qualified(name, database))
 
 
 def update_metrics(rows: DataFrame, name: str, view: str, database: str, metrics_of: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -132,7 +132,8 @@ def save_table(df: DataFrame, name: str, database: str | None = None) -> DataFra
     """Create or replace a catalog table with `df`, then return the stored table.
 
     Reruns are idempotent: the table is replaced whole. The returned DataFrame reads
-    the written files, so later steps start from storage rather than recomputing.
+    the written files, so later steps start from storage rather than recomputing. Files
+    are compressed with Zstandard, as a refresh mostly writes and reads tables.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified(name, database))
+    df.write.mode("overwrite").option("compression", "zstd").format("parquet").saveAsTable(qualified(name, database))
     return read_table(df.sparkSession, name, database)

@@ -84,3 +84,11 @@ def test_compressed_csv_is_split_into_files_and_reads_back(spark, scratch_dir):
     files.write_csv(rows, f"{scratch_dir}/orders", compression="lz4", rows_per_file=4)
     assert len([f for f in os.listdir(f"{scratch_dir}/orders") if f.endswith(".csv.lz4")]) == 3
     assert canonical(files.read_csv(spark, f"{scratch_dir}/orders", rows.schema).collect()) == canonical(rows.collect())
+
+
+def test_stored_tables_are_compressed_small(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS small_files LOCATION '{scratch_dir}/small'")
+    rows = R.orders(spark, [("O1", "C1", R.D(2026, 1, 1), 1.5, "PENDING")])
+    stored = files.save_table(rows, "orders", "small_files")
+    assert canonical(stored.collect()) == canonical(rows.collect())
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
