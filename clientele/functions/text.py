@@ -17,8 +17,13 @@ SPACE_SEPARATORS = (
 
 def strip_spaces(col: Column | str) -> Column:
     """Remove leading and trailing Unicode space separators; tabs and other control
-    characters stay. Null stays null."""
-    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(SPACE_SEPARATORS))
+    characters stay. Null stays null.
+
+    Text with one byte for each character can only have plain spaces, which are removed
+    much faster than a set of characters."""
+    text = F.col(col) if isinstance(col, str) else col
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def norm(col: Column | str) -> Column:

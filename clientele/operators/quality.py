@@ -168,11 +168,12 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row, n = orphan child rows. The child is folded to one row per key first,
-    so only distinct keys reach the join."""
-    keys = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    unmatched = keys.join(_parent_keys(parent, key, None), on=key, how="left_anti")
-    return unmatched.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n"))
+    """One row, n = orphan child rows. Child rows and parent keys are folded to one row per
+    key in the same aggregation, so only distinct keys are shuffled and no join sorts them."""
+    rows = child.select(key, F.lit(1).alias("_rows"), F.lit(False).alias("_known"))
+    parents = parent.where(F.col(key).isNotNull()).select(key, F.lit(0).alias("_rows"), F.lit(True).alias("_known"))
+    keys = rows.unionByName(parents).groupBy(key).agg(F.sum("_rows").alias("_rows"), F.bool_or("_known").alias("_known"))
+    return keys.where(~F.col("_known")).agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("n"))
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, table: str, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from clientele.functions.text import strip_spaces
 from clientele.operators import clean
 
 from . import rows as R
@@ -104,3 +105,10 @@ def test_dedup_does_not_depend_on_partitioning(spark):
         lambda s: clean.latest_orders(s["customer_orders"]),
     ):
         assert canonical(build(sources).collect()) == canonical(build(shuffled).collect())
+
+
+def test_strip_spaces_of_plain_and_other_text(spark):
+    values = [" a b ", " a　 ", " é ", "\ta ", "  ", " ", "", None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r.v for r in df.select("i", strip_spaces("v").alias("v")).orderBy("i").collect()]
+    assert got == ["a b", "a", "é", "\ta", "", "", "", None]

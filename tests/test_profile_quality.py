@@ -146,3 +146,12 @@ def test_every_row_check_can_fail(spark):
         quality.implies("x", F.col("orders") == 0, F.col("spend") == 0, ["spend"]),
     ]
     assert [r.violations for r in quality.run_row_checks(t, checks).collect()] == [2, 1, 1, 2, 1]
+
+
+def test_orphans_are_counted_without_a_join(spark):
+    parent = R.customers(spark, [R.account("C1"), R.account("C1"), R.account(None)])
+    child = R.orders(spark, [("O1", "C1", None, 1.0, "X")] * 3 + [("O2", None, None, 1.0, "X")] * 2 + [("O3", "C1 ", None, 1.0, "X")])
+    counted = quality.orphan_count(child, parent, "customer_id")
+    assert counted.first().n == 3
+    assert quality.orphan_count(child.limit(0), parent, "customer_id").first().n == 0
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
